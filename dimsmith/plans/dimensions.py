@@ -69,51 +69,72 @@ def conform_ac_ar(t: Tables, d: _dt.date) -> DataFrame:
     return _snap(t, "ar", d).select("ar_id", F.col("unq_id_in_src_stm").alias("ac_nbr"), "ar_tp", "ar_st")
 
 
-def primary_unit_links(bridge: DataFrame, d: _dt.date, subject: str, target: str, type_col: str, classification: str) -> DataFrame:
-    """Party-to-unit links of one classification valid on ``d``: (party, unit id)."""
-    links = as_of(bridge.where(F.col(type_col) == F.lit(codes.type_id(classification))), d)
-    return links.select(F.col(subject).alias("__party"), F.col(target).alias("__unit"))
+def primary_unit_links(bridge: DataFrame, subject: str, target: str, type_col: str, classification: str) -> DataFrame:
+    """Party-to-unit links of one classification: (party, unit id, period)."""
+    links = bridge.where(F.col(type_col) == F.lit(codes.type_id(classification)))
+    return links.select(F.col(subject).alias("__party"), F.col(target).alias("__unit"), "eff_dt", "end_dt")
 
 
-def customer_source(
+def customer_rows(
     cst: DataFrame,
     ip: DataFrame,
-    units: DataFrame,
+    links: DataFrame,
+    ou: DataFrame,
+    unit_value: str,
     type_col: str,
 ) -> DataFrame:
-    """Join a day's customers to their party row and to the per-party unit
-    value (already one row per party). A customer without a party row gets a
-    NULL name and a NULL unit, as the unit is reached through the party."""
-    party = ip.select(F.col("ip_id").alias("__ip"), F.col("ip_nm").alias("cst_nm")).dropDuplicates()
-    out = cst.join(party, cst["cst_id"] == party["__ip"], "left")
-    out = out.join(units, out["cst_id"] == units["__party"], "left")
+    """Customer source rows for every ``snap_dt`` in ``cst``: party name of the
+    same day, and the smallest ``unit_value`` (``ou_code`` or ``ou_id``) of the
+    day's units reached by links valid that day. A customer without a party
+    row gets a NULL name and unit, as the unit is reached through the party.
+    All joins are keyed by (customer, day), so one plan serves a single run
+    date or every date at once."""
+    days = cst.select("cst_id", "snap_dt").distinct()
+    reached = days.join(
+        links,
+        (days["cst_id"] == links["__party"]) & (links["eff_dt"] <= days["snap_dt"]) & (days["snap_dt"] < links["end_dt"]),
+        "inner",
+    ).select("cst_id", "snap_dt", "__unit")
+    unit = ou.select(F.col("ou_id").alias("__unit"), F.col(unit_value).alias("__value"), "snap_dt")
+    units = reached.join(unit, ["__unit", "snap_dt"], "inner").groupBy("cst_id", "snap_dt").agg(
+        F.min("__value").alias("__prim")
+    )
+    party = ip.select(F.col("ip_id").alias("cst_id"), "snap_dt", F.col("ip_nm").alias("cst_nm"), F.lit(True).alias("__has_ip"))
+    out = cst.join(party.dropDuplicates(), ["cst_id", "snap_dt"], "left").join(units, ["cst_id", "snap_dt"], "left")
     return out.select(
         "cst_id",
         F.col("unq_id_in_src_stm").alias("cst_code"),
         "cst_nm",
         F.col(type_col).alias("cst_tp"),
         F.col("cst_lcs_tp_id").alias("cst_lc_st_tp"),
-        F.when(F.col("__ip").isNotNull(), F.col("prim_ou_code")).alias("prim_ou_code"),
+        F.when(F.col("__has_ip"), F.col("__prim")).alias("prim_ou_code"),
         "eff_cst_dt",
         "end_cst_dt",
+        "snap_dt",
     )
 
 
-def conform_cst(t: Tables, d: _dt.date) -> DataFrame:
-    """Customer source of a run date: party name, the smallest code of the
-    units the customer's primary-unit links reach on ``d``, parsed lifecycle
-    dates (NULL when the text is not a yyyy-MM-dd date)."""
-    links = primary_unit_links(t.table("ipx_ip_rltnp"), d, "sbj_ip_id", "obj_ip_id", "ipx_ip_rltnp_tp_id", codes.IP_X_OU)
-    ou = _snap(t, "ou", d).select(F.col("ou_id").alias("__unit"), "ou_code")
-    units = links.join(ou, "__unit", "inner").groupBy("__party").agg(F.min("ou_code").alias("prim_ou_code"))
-    src = customer_source(_snap(t, "cst", d), _snap(t, "ip", d), units, "cst_tp_id")
-    return src.select(
-        *[c for c in src.columns if c not in ("eff_cst_dt", "end_cst_dt")],
+def customer_sources(cst: DataFrame, ip: DataFrame, ipx: DataFrame, ou: DataFrame) -> DataFrame:
+    """Conformed customer rows (dimension columns plus ``snap_dt``): party
+    name, smallest primary unit code, and lifecycle dates parsed as
+    yyyy-MM-dd (NULL when the text is not such a date)."""
+    links = primary_unit_links(ipx, "sbj_ip_id", "obj_ip_id", "ipx_ip_rltnp_tp_id", codes.IP_X_OU)
+    rows = customer_rows(cst, ip, links, ou, "ou_code", "cst_tp_id")
+    return rows.select(
+        *[c for c in rows.columns if c not in ("eff_cst_dt", "end_cst_dt", "snap_dt")],
         parse_date("eff_cst_dt").alias("eff_cst_date"),
         parse_date("end_cst_dt").alias("end_cst_date"),
+        "snap_dt",
     )
 
 
+def conform_cst(t: Tables, d: _dt.date) -> DataFrame:
+    """Customer source of a run date (see :func:`customer_sources`)."""
+    ipx = as_of(t.table("ipx_ip_rltnp"), d)
+    rows = customer_sources(_snap(t, "cst", d), _snap(t, "ip", d), ipx, _snap(t, "ou", d))
+    return rows.drop("snap_dt")
+
+
 def conform_ccy_dated(t: Tables, d: _dt.date) -> DataFrame:
     return conform_ccy(t, d)
 
@@ -127,13 +148,11 @@ def conform_cst_dated(t: Tables, d: _dt.date, location_links: DataFrame) -> Data
     """Dated customer source: the unit comes from a party-to-location
     classification bridge ``(ip_id, cl_id, ipx_cl_rltnp_tp_id, eff_dt, end_dt)``
     and is stored as the smallest reached unit *id*; the type comes from the
-    ``cst_tp`` column; lifecycle dates are the load's own period."""
-    links = primary_unit_links(location_links, d, "ip_id", "cl_id", "ipx_cl_rltnp_tp_id", codes.IP_X_LO)
-    ou = _snap(t, "ou", d).select(F.col("ou_id").alias("__unit")).distinct()
-    units = links.join(ou, "__unit", "inner").groupBy("__party").agg(F.min("__unit").alias("prim_ou_code"))
-    src = customer_source(_snap(t, "cst", d), _snap(t, "ip", d), units, "cst_tp")
-    return src.select(
-        *[c for c in src.columns if c not in ("eff_cst_dt", "end_cst_dt")],
+    ``cst_tp`` column; the lifecycle dates are the load's own period."""
+    links = primary_unit_links(as_of(location_links, d), "ip_id", "cl_id", "ipx_cl_rltnp_tp_id", codes.IP_X_LO)
+    rows = customer_rows(_snap(t, "cst", d), _snap(t, "ip", d), links, _snap(t, "ou", d), "ou_id", "cst_tp")
+    return rows.select(
+        *[c for c in rows.columns if c not in ("eff_cst_dt", "end_cst_dt", "snap_dt")],
         F.lit(d).alias("eff_cst_dt"),
         F.lit(MAX_DATE).alias("end_cst_dt"),
     )

@@ -13,12 +13,16 @@ import datetime as _dt
 import hashlib
 import os
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimsmith.operators.runlog import upsert_log
 from dimsmith.operators.scd2 import scd2_changes, scd2_expire
+from dimsmith.plans import audits
 from dimsmith.plans import dimensions as dims
+from dimsmith.plans.fact import FACT_DDL
 from dimsmith.plans.warehouse import Warehouse
 from dimsmith.session import work_dir
 from dimsmith.sources.tables import Tables
@@ -154,3 +158,171 @@ def load_balance_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def backfill_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact table after loading every extract date in order."""
     return warehouse(spark, source_dir).fact()
+
+
+def rerun_balance_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Into an empty fact table, load the day before the last extract date,
+    then the last date, then the first of them again (a restart whose outcome
+    was unknown). Each date is replaced as a unit, so nothing is duplicated."""
+    wh = warehouse(spark, source_dir)
+    days = _dates(spark, source_dir)
+    path = f"{_root(spark, source_dir, 'rerun-fact')}/{uuid.uuid4().hex[:8]}"
+    for d in (days[-2], days[-1], days[-2]):
+        wh.load_fact(d, "columns", path)
+    return spark.read.schema(FACT_DDL).parquet(path)
+
+
+def rerun_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the customer dimension through the day before the last extract
+    date, then load that day again: the rerun detects no change."""
+    days = _dates(spark, source_dir)
+    root = f"{_root(spark, source_dir, 'rerun-dim')}/{uuid.uuid4().hex[:8]}"
+    wh = Warehouse(spark, Tables(spark, source_dir), root, {"cst_dim": dims.FAMILY_A["cst_dim"]})
+    for d in days[:-1]:
+        wh.load_dimension("cst_dim", d)
+    return wh.load_dimension("cst_dim", days[-2])
+
+
+def daily_batch_run(spark: SparkSession, source_dir: str, d: _dt.date | None = None) -> DataFrame:
+    """Run the batch of one business date (default: the last extract date):
+    every dimension load, then the fact load, each logged; returns the run
+    log rows of that date."""
+    wh = warehouse(spark, source_dir)
+    day = d or last_date(spark, source_dir)
+    wh.run_day(day, rerun=True)
+    obs = wh.job_observations().where(F.col("etl_dt") == F.lit(day))
+    return upsert_log(None, obs).drop("obs_id")
+
+
+def replay_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Version counts of every dimension rebuilt over all extract dates."""
+    wh = warehouse(spark, source_dir)
+    last = last_date(spark, source_dir)
+    out = None
+    for name in dims.FAMILY_A:
+        dim = wh.dimension(name)
+        part = dim.agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.count_if(F.col("end_dt") == F.lit(dims.MAX_DATE)).alias("open_versions"),
+            F.count_distinct(wh.spec(name).key).alias("keys"),
+            F.count_if(F.col("end_dt") == F.lit(last)).alias("closed_on_last"),
+        ).select(F.lit(name).alias("dim_nm"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def surrogate_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surrogate keys held by more than one version in any dimension."""
+    wh = warehouse(spark, source_dir)
+    return audits.surrogate_key_check({n: (wh.dimension(n), wh.spec(n).surrogate) for n in dims.FAMILY_A})
+
+
+def vanished_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open account versions whose arrangement is missing from the last extract."""
+    wh = warehouse(spark, source_dir)
+    t = Tables(spark, source_dir)
+    return audits.vanished_keys(wh.dimension("ac_ar_dim"), t.table("ar"), "ar_id", "ac_ar_dim_id", last_date(spark, source_dir))
+
+
+def customer_history_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: versions, first and last version start, changes, open."""
+    return audits.history_timeline(warehouse(spark, source_dir).dimension("cst_dim"), "cst_id")
+
+
+def dim_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose versions overlap, leave gaps, are empty or not once open."""
+    return audits.dim_integrity_check(warehouse(spark, source_dir).dimension("cst_dim"), "cst_id")
+
+
+def attribute_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column-level changes between consecutive customer versions."""
+    return audits.attribute_change_log(
+        warehouse(spark, source_dir).dimension("cst_dim"), "cst_id", list(dims.CST_DIM.tracked)
+    )
+
+
+def resolve_account_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account key of each arrangement of the last extract date."""
+    d = last_date(spark, source_dir)
+    ar_day = Tables(spark, source_dir).snapshot("ar", d)
+    return audits.resolve_account_keys(ar_day, warehouse(spark, source_dir).dimension("ac_ar_dim"), d)
+
+
+def balance_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every balance line with the account version valid on its own date."""
+    lines = Tables(spark, source_dir).table("ar_tvr_smy")
+    return audits.balance_point_in_time(lines, warehouse(spark, source_dir).dimension("ac_ar_dim"))
+
+
+def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Control totals of summary lines against the loaded fact, per date."""
+    t = Tables(spark, source_dir)
+    return audits.fact_reconciliation(t.table("ar_tvr_smy"), t.table("ar"), warehouse(spark, source_dir).fact())
+
+
+def unresolved_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows missing each dimension key, per report date."""
+    return audits.unresolved_fact_keys(warehouse(spark, source_dir).fact())
+
+
+def balance_by_unit_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact totals per report date, unit key and currency key."""
+    return audits.balance_by_unit_currency(warehouse(spark, source_dir).fact())
+
+
+def balance_by_customer_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact totals per report date and customer type."""
+    wh = warehouse(spark, source_dir)
+    return audits.balance_by_customer_type(wh.fact(), wh.dimension("cst_dim"))
+
+
+def audit_sample_fact(spark: SparkSession, source_dir: str, seed: int = 17) -> DataFrame:
+    """A repeatable random sample of up to five fact rows per date and unit key."""
+    return audits.audit_sample(warehouse(spark, source_dir).fact(), 5, seed)
+
+
+def row_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint of each conformed customer row, for every extract date."""
+    t = Tables(spark, source_dir)
+    rows = dims.customer_sources(t.table("cst"), t.table("ip"), t.table("ipx_ip_rltnp"), t.table("ou")).distinct()
+    return audits.row_fingerprints(rows, "cst_id", list(dims.CST_DIM.tracked))
+
+
+# ---- dated family ------------------------------------------------------------------
+def dated_dimension(
+    spark: SparkSession, source_dir: str, name: str, location_links: DataFrame | None = None
+) -> DataFrame:
+    """A dated-family dimension loaded over every extract date from empty.
+    The customer variant needs the party-to-location bridge."""
+    if name == "cst_dim_dated":
+        if location_links is None:
+            raise ValueError("the dated customer load needs the party-to-location bridge")
+        job = dims.DimensionJob(dims.CST_DIM_DATED, lambda t, d: dims.conform_cst_dated(t, d, location_links))
+    else:
+        job = dims.DATED[name]
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), name)
+    with _BUILD_LOCK:
+        wh = _BUILT.get(key) if location_links is None else None
+        if wh is None:
+            root = f"{_root(spark, source_dir, 'dated')}/{name}-{uuid.uuid4().hex[:8]}"
+            wh = Warehouse(spark, Tables(spark, source_dir), root, {name: job})
+            for d in _dates(spark, source_dir):
+                wh.load_dimension(name, d)
+            if location_links is None:
+                _BUILT[key] = wh
+    return wh.dimension(name)
+
+
+def load_ccy_dim_dated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated currency dimension over every extract date."""
+    return dated_dimension(spark, source_dir, "ccy_dim_dated")
+
+
+def load_ou_dim_dated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated unit dimension (code from org_code) over every extract date."""
+    return dated_dimension(spark, source_dir, "ou_dim_dated")
+
+
+def version_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated unit versions merged where only the validity dates differ."""
+    return audits.version_compaction(load_ou_dim_dated(spark, source_dir), "ou_id", ["ou_code", "src_stm_id"])

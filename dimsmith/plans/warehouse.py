@@ -124,11 +124,12 @@ class Warehouse:
             ccy_dim=self.dimension("ccy_dim"),
         )
 
-    def load_fact(self, d: _dt.date, layout: str = "columns") -> None:
-        """Replace the fact rows of report date ``d`` (other dates untouched)."""
+    def load_fact(self, d: _dt.date, layout: str = "columns", path: str | None = None) -> None:
+        """Replace the fact rows of report date ``d`` (other dates untouched),
+        in the warehouse's fact table or in the fact table at ``path``."""
         d = check_run_date(d)
         rows = balance_fact(self.fact_inputs(), d, layout)
-        replace_partition(rows, self.fact_path(layout), "rpt_dt_dim_id", _yyyymmdd(d))
+        replace_partition(rows, path or self.fact_path(layout), "rpt_dt_dim_id", _yyyymmdd(d))
 
     def fact_rows_of(self, d: _dt.date, layout: str = "columns") -> DataFrame:
         d = check_run_date(d)
@@ -157,11 +158,14 @@ class Warehouse:
             raise
         self._observe(job_nm, d, run_id, start, "SUCCEEDED")
 
-    def run_day(self, d: _dt.date, layouts: tuple[str, ...] = ("columns",), parallel: bool = True) -> None:
+    def run_day(
+        self, d: _dt.date, layouts: tuple[str, ...] = ("columns",), parallel: bool = True, rerun: bool = False
+    ) -> None:
         """Load every dimension for ``d`` (independent loads run concurrently),
-        then the fact. Jobs that already finished for ``d`` are skipped."""
+        then the fact. Jobs that already finished for ``d`` are skipped unless
+        ``rerun`` is set; a rerun of a finished load changes nothing."""
         d = check_run_date(d)
-        done = self._finished_jobs(d)
+        done = set() if rerun else self._finished_jobs(d)
         todo = [n for n in self.jobs if f"ld_{n}" not in done]
 
         def dim_job(name: str) -> None:
