@@ -200,8 +200,12 @@ def unit_reassignments(ipx: DataFrame, first: _dt.date, last: _dt.date) -> DataF
     lo, hi = F.lit(first), F.lit(last)
     start = F.greatest(F.col("eff_dt"), lo)
     stop = F.least(F.date_sub(F.col("end_dt"), 1), hi)
-    days = links.where(start <= stop).select("__s", "__t", F.explode(F.sequence(start, stop)).alias("day"))
-    sets = days.groupBy("__s", "day").agg(F.array_join(F.array_sort(F.collect_set("__t")), ",").alias("units"))
+    # NULL ends are never valid (least() would skip them, so filter first).
+    days = links.where(F.col("end_dt").isNotNull() & (start <= stop)).select(
+        "__s", "__t", F.explode(F.sequence(start, stop)).alias("day")
+    )
+    units = F.array_sort(F.collect_set("__t"))
+    sets = days.groupBy("__s", "day").agg(F.when(F.size(units) > 0, F.array_join(units, ",")).alias("units"))
     today = sets.select("__s", F.col("day").alias("chg_dt"), F.col("units").alias("new_units"))
     before = sets.select("__s", F.date_add("day", 1).alias("chg_dt"), F.col("units").alias("old_units"))
     j = today.join(before, ["__s", "chg_dt"], "full")

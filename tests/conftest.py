@@ -26,9 +26,10 @@ def spark(tmp_path_factory):
     s.stop()
 
 
-@pytest.fixture(scope="session")
-def small_dir() -> str:
-    return data_dir("sf0.001")
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def small_dir(request) -> str:
+    """The smallest tables, and a copy with NULLs, repeated rows and keys."""
+    return data_dir(request.param)
 
 
 @pytest.fixture
