@@ -143,14 +143,13 @@ def arrangement_keys(src: FactInputs, day: _dt.date | None = None, layout: str =
     return out.select(*keys, "acg_ar_dim_id", "pd_dim_id", "cst_dim_id", "ou_dim_id")
 
 
-def balance_fact(src: FactInputs, day: _dt.date | None = None, layout: str = "columns") -> DataFrame:
-    """Fact rows for the balance lines of ``day`` (or of every line's own date
-    when ``day`` is None). Lines whose arrangement is missing from that day's
-    arrangement extract are dropped. Balances are truncated toward zero."""
-    lines = _day_slice(src.lines, day).select("ar_id", "ccy_id", "cls_bal_fcy", "cls_bal_lcy", "snap_dt")
-    ccy_keys = _dim_keys(src.ccy_dim, "ccy_id", "ccy_dim_id", day)
-    lines = _code_to_key(lines, "ccy_id", ccy_keys, "ccy_dim_id")
-    keyed = lines.join(arrangement_keys(src, day, layout), ["ar_id", "snap_dt"], "inner")
+def fact_from_keys(lines: DataFrame, keys: DataFrame, ccy_dim: DataFrame, day: _dt.date | None = None) -> DataFrame:
+    """Fact rows of balance lines given the per-arrangement-day key rows
+    (:func:`arrangement_keys`) and the currency dimension. ``lines`` may be a
+    stream: the other inputs are static tables."""
+    lines = lines.select("ar_id", "ccy_id", "cls_bal_fcy", "cls_bal_lcy", "snap_dt")
+    lines = _code_to_key(lines, "ccy_id", _dim_keys(ccy_dim, "ccy_id", "ccy_dim_id", day), "ccy_dim_id")
+    keyed = lines.join(keys, ["ar_id", "snap_dt"], "inner")
     return keyed.select(
         "acg_ar_dim_id",
         "cst_dim_id",
@@ -161,3 +160,11 @@ def balance_fact(src: FactInputs, day: _dt.date | None = None, layout: str = "co
         whole_units("cls_bal_lcy").alias("cls_bal_lcy"),
         date_key("snap_dt").alias("rpt_dt_dim_id"),
     )
+
+
+def balance_fact(src: FactInputs, day: _dt.date | None = None, layout: str = "columns") -> DataFrame:
+    """Fact rows for the balance lines of ``day`` (or of every line's own date
+    when ``day`` is None). Lines whose arrangement is missing from that day's
+    arrangement extract are dropped. Balances are truncated toward zero."""
+    lines = _day_slice(src.lines, day)
+    return fact_from_keys(lines, arrangement_keys(src, day, layout), src.ccy_dim, day)

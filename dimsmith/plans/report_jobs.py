@@ -169,3 +169,17 @@ def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts per column and extract date of the seven extracts."""
     t = _t(spark, source_dir)
     return quality.source_quality({n: t.table(n) for n in EXTRACTS})
+
+
+def land_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the seven extracts into curated date-partitioned tables under the
+    shared work folder; returns rows read, kept, repeated and keys per date."""
+    import hashlib
+    import os
+    import uuid
+
+    from dimsmith.session import work_dir
+    from dimsmith.sources.landing import land_snapshots as land
+
+    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    return land(_t(spark, source_dir), f"{work_dir(spark)}/curated-{tag}/{uuid.uuid4().hex[:8]}")

@@ -9,6 +9,7 @@ extracts are stored partitioned by ``snap_dt``).
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,22 @@ class Tables:
     def path(self, name: str) -> str:
         return self.layout.format(root=self.root, name=name)
 
+    def stream_path(self, name: str) -> str:
+        """Path a file stream can watch: the table's folder, or for a table
+        stored as one file a glob that matches exactly that file (file streams
+        watch folders or globs, not single files)."""
+        p = self.path(name)
+        if os.path.isfile(p):
+            return f"{p[:-1]}[{p[-1]}]"
+        return p
+
+    def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The table as a stream of arriving files, with its declared schema."""
+        reader = self.spark.readStream.format(self.fmt).schema(schema_of(name))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.load(self.stream_path(name))
+
     def table(self, name: str) -> DataFrame:
         """The whole table, with its declared schema when it has one."""
         reader = self.spark.read.format(self.fmt)
