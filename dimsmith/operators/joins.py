@@ -34,6 +34,11 @@ def _cond(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):
     return cond
 
 
+def conform(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select and rename source columns to target columns (``{source: target}``)."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
 def require_match(left: DataFrame, right: DataFrame, on) -> DataFrame:
     """Inner join: rows of ``left`` without a match in ``right`` are dropped."""
     pairs = _pairs(on)

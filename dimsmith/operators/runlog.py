@@ -44,6 +44,15 @@ def is_finished(state: str | Column = "state") -> Column:
     return F.coalesce(s.isin(*FAILED_STATES, *SUCCESS_STATES), F.lit(False))
 
 
+def classify_state(state: str | Column = "state") -> Column:
+    """``struct(status_code, logged, finished)`` of a job state."""
+    return F.struct(
+        status_code(state).alias("status_code"),
+        F.coalesce(is_logged(state), F.lit(False)).alias("logged"),
+        is_finished(state).alias("finished"),
+    )
+
+
 def unique_observations(obs: DataFrame) -> DataFrame:
     """One row per observation id (a redelivered observation repeats its row)."""
     return obs.dropDuplicates(["obs_id"])

@@ -118,6 +118,35 @@ def _differs(new: list[Column], old: list[Column]) -> Column:
     return ~same
 
 
+def differs(new_cols: list[str | Column], old_cols: list[str | Column], compare: str = "value") -> Column:
+    """True where old and new values differ: null-safely and exactly by value,
+    or by row fingerprint (``compare="hash"``, where NULL equals ``'$'``)."""
+    new = [F.col(c) if isinstance(c, str) else c for c in new_cols]
+    old = [F.col(c) if isinstance(c, str) else c for c in old_cols]
+    if compare == "hash":
+        return fingerprint(new) != fingerprint(old)
+    return _differs(new, old)
+
+
+def record_indicator(matched_key: str | Column) -> Column:
+    """``I`` when the source row matched no current version, else ``U``."""
+    k = F.col(matched_key) if isinstance(matched_key, str) else matched_key
+    return F.when(k.isNull(), F.lit("I")).otherwise(F.lit("U"))
+
+
+def match_current(source: DataFrame, dim: DataFrame, key: str, d: DateLike, prefix: str = "cur_") -> DataFrame:
+    """Each source row with its dimension version open on ``d`` (columns of
+    the version prefixed), or NULLs when the key has none."""
+    cur = open_versions(dim, d).select(*[F.col(c).alias(prefix + c) for c in dim.columns])
+    return source.join(cur, source[key] == cur[prefix + key], "left")
+
+
+def versions_with_update(dim: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Dimension rows whose key has a U change (a semi join, no duplicates)."""
+    updated = changes.where(F.col(REC_IND) == "U").select(key)
+    return dim.join(updated, key, "left_semi")
+
+
 def scd2_changes(
     source: DataFrame,
     dim: DataFrame,
@@ -151,6 +180,14 @@ def scd2_changes(
     return out.select(*cols)
 
 
+def scd2_changes_dated(source: DataFrame, dim: DataFrame, spec: DimensionSpec, d: DateLike) -> DataFrame:
+    """Change set of the dated family: validity dates are compared too, so
+    every present key whose version valid on ``d`` started earlier changes."""
+    from dataclasses import replace
+
+    return scd2_changes(source, dim, replace(spec, dated=True), d)
+
+
 def _guard_history(rows: DataFrame, spec: DimensionSpec, d: DateLike) -> DataFrame:
     """Fail a back-dated load: no version may start after ``d`` and no closed
     version may end after it, or the new versions would overlap later ones."""

@@ -82,6 +82,7 @@ def customer_rows(
     ou: DataFrame,
     unit_value: str,
     type_col: str,
+    day: _dt.date | None = None,
 ) -> DataFrame:
     """Customer source rows for every ``snap_dt`` in ``cst``: party name of the
     same day, and the smallest ``unit_value`` (``ou_code`` or ``ou_id``) of the
@@ -89,12 +90,16 @@ def customer_rows(
     row gets a NULL name and unit, as the unit is reached through the party.
     All joins are keyed by (customer, day), so one plan serves a single run
     date or every date at once."""
-    days = cst.select("cst_id", "snap_dt").distinct()
-    reached = days.join(
-        links,
-        (days["cst_id"] == links["__party"]) & (links["eff_dt"] <= days["snap_dt"]) & (days["snap_dt"] < links["end_dt"]),
-        "inner",
-    ).select("cst_id", "snap_dt", "__unit")
+    if day is not None:
+        # One run date: links are valid on it; the final left join restricts them.
+        reached = as_of(links, day).select(F.col("__party").alias("cst_id"), F.lit(day).alias("snap_dt"), "__unit")
+    else:
+        days = cst.select("cst_id", "snap_dt").distinct()
+        reached = days.join(
+            links,
+            (days["cst_id"] == links["__party"]) & (links["eff_dt"] <= days["snap_dt"]) & (days["snap_dt"] < links["end_dt"]),
+            "inner",
+        ).select("cst_id", "snap_dt", "__unit")
     unit = ou.select(F.col("ou_id").alias("__unit"), F.col(unit_value).alias("__value"), "snap_dt")
     units = reached.join(unit, ["__unit", "snap_dt"], "inner").groupBy("cst_id", "snap_dt").agg(
         F.min("__value").alias("__prim")
@@ -114,12 +119,14 @@ def customer_rows(
     )
 
 
-def customer_sources(cst: DataFrame, ip: DataFrame, ipx: DataFrame, ou: DataFrame) -> DataFrame:
+def customer_sources(
+    cst: DataFrame, ip: DataFrame, ipx: DataFrame, ou: DataFrame, day: _dt.date | None = None
+) -> DataFrame:
     """Conformed customer rows (dimension columns plus ``snap_dt``): party
     name, smallest primary unit code, and lifecycle dates parsed as
     yyyy-MM-dd (NULL when the text is not such a date)."""
     links = primary_unit_links(ipx, "sbj_ip_id", "obj_ip_id", "ipx_ip_rltnp_tp_id", codes.IP_X_OU)
-    rows = customer_rows(cst, ip, links, ou, "ou_code", "cst_tp_id")
+    rows = customer_rows(cst, ip, links, ou, "ou_code", "cst_tp_id", day)
     return rows.select(
         *[c for c in rows.columns if c not in ("eff_cst_dt", "end_cst_dt", "snap_dt")],
         parse_date("eff_cst_dt").alias("eff_cst_date"),
@@ -130,8 +137,7 @@ def customer_sources(cst: DataFrame, ip: DataFrame, ipx: DataFrame, ou: DataFram
 
 def conform_cst(t: Tables, d: _dt.date) -> DataFrame:
     """Customer source of a run date (see :func:`customer_sources`)."""
-    ipx = as_of(t.table("ipx_ip_rltnp"), d)
-    rows = customer_sources(_snap(t, "cst", d), _snap(t, "ip", d), ipx, _snap(t, "ou", d))
+    rows = customer_sources(_snap(t, "cst", d), _snap(t, "ip", d), t.table("ipx_ip_rltnp"), _snap(t, "ou", d), d)
     return rows.drop("snap_dt")
 
 
@@ -150,7 +156,7 @@ def conform_cst_dated(t: Tables, d: _dt.date, location_links: DataFrame) -> Data
     and is stored as the smallest reached unit *id*; the type comes from the
     ``cst_tp`` column; the lifecycle dates are the load's own period."""
     links = primary_unit_links(as_of(location_links, d), "ip_id", "cl_id", "ipx_cl_rltnp_tp_id", codes.IP_X_LO)
-    rows = customer_rows(_snap(t, "cst", d), _snap(t, "ip", d), links, _snap(t, "ou", d), "ou_id", "cst_tp")
+    rows = customer_rows(_snap(t, "cst", d), _snap(t, "ip", d), links, _snap(t, "ou", d), "ou_id", "cst_tp", d)
     return rows.select(
         *[c for c in rows.columns if c not in ("eff_cst_dt", "end_cst_dt", "snap_dt")],
         F.lit(d).alias("eff_cst_dt"),

@@ -72,8 +72,12 @@ def _links(bridge: DataFrame, type_col: str, classification: str | list[str], ta
     return rows.select(F.col("ar_id").alias("__l_ar"), F.col(target).alias("__target"), "eff_dt", "end_dt")
 
 
-def _link_days(arr: DataFrame, links: DataFrame) -> DataFrame:
-    """Link rows of each arrangement-day that are valid on that day (inner)."""
+def _link_days(arr: DataFrame, links: DataFrame, day) -> DataFrame:
+    """Link rows of each arrangement-day that are valid on that day. For one
+    run date the links are already filtered to it, and the later left join
+    to the arrangement-days restricts them, so no join is needed here."""
+    if day is not None:
+        return links.select(F.col("__l_ar").alias("ar_id"), F.lit(day).alias("snap_dt"), "__target")
     j = arr.join(links, (arr["ar_id"] == links["__l_ar"]) & _valid(arr["snap_dt"]), "inner")
     return j.select("ar_id", "snap_dt", "__target")
 
@@ -121,22 +125,22 @@ def arrangement_keys(src: FactInputs, day: _dt.date | None = None, layout: str =
     acg = acg.drop("unq_id_in_src_stm")
     ad = arr.select(*keys)
 
-    pd_links = _link_days(ad, _links(src.arx_pd, "arx_pd_rltnp_tp_id", codes.MASTER_PRODUCT, "pd_id", day))
+    pd_links = _link_days(ad, _links(src.arx_pd, "arx_pd_rltnp_tp_id", codes.MASTER_PRODUCT, "pd_id", day), day)
     pd_keys = _entity_path(pd_links, pd, "pd_id", "unq_id_in_src_stm", _dim_keys(src.pd_dim, "pd_code", "pd_dim_id", day), "pd_dim_id")
     out = acg.join(pd_keys.drop("__target"), keys, "left")
 
     cst_dim = _dim_keys(src.cst_dim, "cst_code", "cst_dim_id", day)
     ou_dim = _dim_keys(src.ou_dim, "ou_code", "ou_dim_id", day)
     if layout == "columns":
-        c_links = _link_days(ad, _links(src.arx_ip, "arx_ip_rltnp_tp_id", codes.AR_X_CST, "ip_id", day))
+        c_links = _link_days(ad, _links(src.arx_ip, "arx_ip_rltnp_tp_id", codes.AR_X_CST, "ip_id", day), day)
         c_keys = _entity_path(c_links, cst, "cst_id", "unq_id_in_src_stm", cst_dim, "cst_dim_id").drop("__target")
-        o_links = _link_days(ad, _links(src.arx_ip, "arx_ip_rltnp_tp_id", codes.AR_X_OU, "ip_id", day))
+        o_links = _link_days(ad, _links(src.arx_ip, "arx_ip_rltnp_tp_id", codes.AR_X_OU, "ip_id", day), day)
         o_keys = _entity_path(o_links, ou, "ou_id", "ou_code", ou_dim, "ou_dim_id").drop("__target")
         out = out.join(c_keys, keys, "left").join(o_keys, keys, "left")
     else:
         # Each customer or unit link is matched to both the customer and the
         # unit tables, so a customer link has no unit key and the reverse.
-        r_links = _link_days(ad, _links(src.arx_ip, "arx_ip_rltnp_tp_id", [codes.AR_X_CST, codes.AR_X_OU], "ip_id", day))
+        r_links = _link_days(ad, _links(src.arx_ip, "arx_ip_rltnp_tp_id", [codes.AR_X_CST, codes.AR_X_OU], "ip_id", day), day)
         with_cst = _entity_path(r_links, cst, "cst_id", "unq_id_in_src_stm", cst_dim, "cst_dim_id")
         roles = _entity_path(with_cst, ou, "ou_id", "ou_code", ou_dim, "ou_dim_id").drop("__target")
         out = out.join(roles, keys, "left")

@@ -177,9 +177,9 @@ def rerun_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
     date, then load that day again: the rerun detects no change."""
     days = _dates(spark, source_dir)
     root = f"{_root(spark, source_dir, 'rerun-dim')}/{uuid.uuid4().hex[:8]}"
-    wh = Warehouse(spark, Tables(spark, source_dir), root, {"cst_dim": dims.FAMILY_A["cst_dim"]})
-    for d in days[:-1]:
-        wh.load_dimension("cst_dim", d)
+    # The warehouse's own history holds the dimension as committed by each
+    # date's load; the rerun starts from the one of the day before the last.
+    wh = warehouse(spark, source_dir).fork("cst_dim", days[-2], root)
     return wh.load_dimension("cst_dim", days[-2])
 
 

@@ -136,27 +136,44 @@ class Warehouse:
         return self.fact(layout).where(F.col("rpt_dt_dim_id") == _yyyymmdd(d))
 
     # ---- job log -------------------------------------------------------
-    def _observe(self, job_nm: str, d: _dt.date, run_id: str, start: _dt.datetime, state: str) -> None:
+    def _observe(self, rows: list[tuple[str, _dt.date, str, _dt.datetime, str]]) -> None:
+        """Append job observations ``(job_nm, etl_dt, run_id, start, state)``
+        in one write."""
+        if not rows:
+            return
         now = _dt.datetime.now().replace(microsecond=0)
-        row = [(uuid.uuid4().int >> 65, job_nm, d, run_id, start, now, state, now)]
+        data = [(uuid.uuid4().int >> 65, j, d, r, st, now, state, now) for j, d, r, st, state in rows]
         with self._lock:
-            self.spark.createDataFrame(row, OTHER["job_obs"]).coalesce(1).write.mode("append").parquet(self._obs_path)
+            self.spark.createDataFrame(data, OTHER["job_obs"]).coalesce(1).write.mode("append").parquet(self._obs_path)
 
     def _finished_jobs(self, d: _dt.date) -> set[str]:
         obs = self.job_observations().where(F.col("etl_dt") == F.lit(d))
         latest = obs.groupBy("job_nm").agg(F.max_by("state", F.struct("observed_at", "obs_id")).alias("state"))
         return {r.job_nm for r in latest.where(F.col("state") == "SUCCEEDED").collect()}
 
-    def _run_job(self, job_nm: str, d: _dt.date, work) -> None:
-        run_id = f"jr_{uuid.uuid4().hex}"
+    def _run_jobs(self, d: _dt.date, work: dict[str, object], parallel: bool) -> None:
+        """Run independent jobs, logging their starts in one write and their
+        ends (SUCCEEDED or FAILED) in another; re-raise the first failure."""
         start = _dt.datetime.now().replace(microsecond=0)
-        self._observe(job_nm, d, run_id, start, "RUNNING")
-        try:
-            work()
-        except BaseException:
-            self._observe(job_nm, d, run_id, start, "FAILED")
-            raise
-        self._observe(job_nm, d, run_id, start, "SUCCEEDED")
+        runs = {job: f"jr_{uuid.uuid4().hex}" for job in work}
+        self._observe([(job, d, runs[job], start, "RUNNING") for job in work])
+        errors: dict[str, BaseException] = {}
+
+        def one(job: str) -> None:
+            try:
+                work[job]()
+            except BaseException as exc:  # recorded, then re-raised below
+                errors[job] = exc
+
+        if parallel and len(work) > 1:
+            with ThreadPoolExecutor(max_workers=len(work)) as pool:
+                list(pool.map(one, list(work)))
+        else:
+            for job in work:
+                one(job)
+        self._observe([(job, d, runs[job], start, "FAILED" if job in errors else "SUCCEEDED") for job in work])
+        if errors:
+            raise next(iter(errors.values()))
 
     def run_day(
         self, d: _dt.date, layouts: tuple[str, ...] = ("columns",), parallel: bool = True, rerun: bool = False
@@ -166,22 +183,23 @@ class Warehouse:
         ``rerun`` is set; a rerun of a finished load changes nothing."""
         d = check_run_date(d)
         done = set() if rerun else self._finished_jobs(d)
-        todo = [n for n in self.jobs if f"ld_{n}" not in done]
-
-        def dim_job(name: str) -> None:
-            self._run_job(f"ld_{name}", d, lambda: self.load_dimension(name, d))
-
-        if parallel and len(todo) > 1:
-            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-                for f in [pool.submit(dim_job, n) for n in todo]:
-                    f.result()
-        else:
-            for n in todo:
-                dim_job(n)
+        dims = {f"ld_{n}": (lambda n=n: self.load_dimension(n, d)) for n in self.jobs if f"ld_{n}" not in done}
+        self._run_jobs(d, dims, parallel)
+        facts = {}
         for layout in layouts:
             job_nm = FACT_JOB if layout == "columns" else f"{FACT_JOB}_{layout}"
             if job_nm not in done:
-                self._run_job(job_nm, d, lambda layout=layout: self.load_fact(d, layout))
+                facts[job_nm] = lambda layout=layout: self.load_fact(d, layout)
+        self._run_jobs(d, facts, parallel)
+
+    def fork(self, name: str, d: _dt.date, root: str) -> "Warehouse":
+        """A new warehouse under ``root`` whose ``name`` dimension starts from
+        the version committed by the load of ``d`` here (shared, not copied:
+        committed locations are never modified)."""
+        other = Warehouse(self.spark, self.tables, root, {name: self.jobs[name]})
+        commit = [c for c in self._dims[name].commits() if c.label == check_run_date(d).isoformat()][-1]
+        other._dims[name].adopt(commit)
+        return other
 
     def backfill(self, dates: list[_dt.date] | None = None, layouts: tuple[str, ...] = ("columns",)) -> "Warehouse":
         """Load every extract date in ascending order, dimensions before facts."""

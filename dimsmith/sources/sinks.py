@@ -63,6 +63,15 @@ class VersionedTable:
         """Write ``df`` as the next version and publish it."""
         location = f"{self.root}/{self.name}/{label}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(location)
+        return self._append_commit(label, location)
+
+    def adopt(self, commit: Commit) -> Commit:
+        """Publish an existing committed location of another table as this
+        table's next version (locations are immutable, so it is shared)."""
+        self._append_commit(commit.label, commit.location)
+        return self.commits()[-1]
+
+    def _append_commit(self, label: str, location: str) -> Commit:
         seq = time.time_ns()
         if self.commits() and seq <= self.commits()[-1].seq:
             seq = self.commits()[-1].seq + 1
