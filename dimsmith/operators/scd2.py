@@ -242,6 +242,28 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, spec: DimensionSpec, d: DateL
     return _expire(dim, changes, spec, d, drop_empty=True).unionByName(new_versions(changes, spec))
 
 
+FINAL = "__final"
+
+
+def scd2_apply_open(open_part: DataFrame, changes: DataFrame, spec: DimensionSpec, d: DateLike) -> DataFrame:
+    """Apply a change set to the versions that can still change (the open
+    part of a dimension), flagging each output row with ``__final``: true for
+    versions closed by this load (they never change again), false for the
+    next open part (unchanged open versions plus the new versions). Versions
+    closed earlier are not needed, so a load's work does not grow with the
+    dimension's history."""
+    day = _d(d)
+    live = _guard_history(open_part, spec, d)
+    updated = changes.where(F.col(REC_IND) == "U").select(spec.key).dropDuplicates().withColumn("__u", F.lit(True))
+    j = live.join(updated, spec.key, "left")
+    hit = F.coalesce(F.col("__u"), F.lit(False)) & touching(d, spec.eff, spec.end)
+    # A version opened on d itself is replaced, not closed into [d, d).
+    j = j.where(~(hit & (F.col(spec.eff) == day)))
+    j = j.withColumn(spec.end, F.when(hit, day.cast("date")).otherwise(F.col(spec.end))).withColumn(FINAL, hit)
+    inserted = new_versions(changes, spec).withColumn(FINAL, F.lit(False))
+    return j.select(*spec.columns, FINAL).unionByName(inserted)
+
+
 def scd2_merge(
     source: DataFrame, dim: DataFrame, spec: DimensionSpec, d: DateLike, compare: str = "value"
 ) -> DataFrame:

@@ -113,13 +113,18 @@ def row_fingerprints(sources: DataFrame, key: str, columns: list[str]) -> DataFr
 def fact_reconciliation(lines: DataFrame, ar: DataFrame, fact: DataFrame) -> DataFrame:
     """Control totals per report date: summary lines, lines with an
     arrangement, their local balance, and the fact's rows and balance."""
+    # Lines are reduced per arrangement-day before the join (map-side), so a
+    # hot arrangement never meets the join as many rows.
+    per = lines.groupBy("ar_id", "snap_dt").agg(
+        F.count(F.lit(1)).alias("__n"), F.sum(whole_units("cls_bal_lcy")).alias("__lcy")
+    )
     known = ar.select("ar_id", "snap_dt").distinct().withColumn("__known", F.lit(True))
-    tagged = lines.join(known, ["ar_id", "snap_dt"], "left")
+    tagged = per.join(known, ["ar_id", "snap_dt"], "left")
     matched = F.col("__known").isNotNull()
     smy = tagged.groupBy(date_key("snap_dt").alias("rpt_dt_dim_id")).agg(
-        F.count(F.lit(1)).alias("smy_lines"),
-        F.count_if(matched).alias("matched_lines"),
-        F.sum(F.when(matched, whole_units("cls_bal_lcy"))).alias("smy_lcy"),
+        F.sum("__n").alias("smy_lines"),
+        F.coalesce(F.sum(F.when(matched, F.col("__n"))), F.lit(0)).cast("long").alias("matched_lines"),
+        F.sum(F.when(matched, F.col("__lcy"))).alias("smy_lcy"),
     )
     fct = fact.groupBy("rpt_dt_dim_id").agg(F.count(F.lit(1)).alias("fct_rows"), F.sum("cls_bal_lcy").alias("fct_lcy"))
     j = smy.join(fct, "rpt_dt_dim_id", "left").na.fill(0, ["fct_rows"])

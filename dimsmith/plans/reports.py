@@ -67,22 +67,20 @@ def currency_exposure(lines: DataFrame) -> DataFrame:
     )
 
 
-def _matched_lines(lines: DataFrame, ar: DataFrame) -> DataFrame:
-    return lines.join(ar.select("ar_id", "snap_dt").distinct(), ["ar_id", "snap_dt"], "left_semi")
-
-
-def _per_arrangement_day(lines: DataFrame) -> DataFrame:
-    """Pre-aggregate lines per arrangement-day (line count and exact sum)."""
-    return lines.groupBy("ar_id", "snap_dt").agg(
-        F.count(F.lit(1)).alias("__n"), F.sum("cls_bal_lcy").alias("__bal")
-    )
+def _per_arrangement_day(lines: DataFrame, ar: DataFrame) -> DataFrame:
+    """Line count and exact local balance per arrangement-day, for days whose
+    arrangement extract holds the arrangement. Lines are aggregated first (map
+    side), so an arrangement with a large share of lines is one row per task
+    before anything is shuffled or joined."""
+    per = lines.groupBy("ar_id", "snap_dt").agg(F.count(F.lit(1)).alias("__n"), F.sum("cls_bal_lcy").alias("__bal"))
+    return per.join(ar.select("ar_id", "snap_dt").distinct(), ["ar_id", "snap_dt"], "left_semi")
 
 
 def balance_by_product(lines: DataFrame, ar: DataFrame, arx_pd: DataFrame, pd: DataFrame) -> DataFrame:
     """Per date and master product code: lines and local balance. A line counts
     once under each distinct code its arrangement reaches that day, or under
     NULL if none."""
-    per_ad = _per_arrangement_day(_matched_lines(lines, ar))
+    per_ad = _per_arrangement_day(lines, ar)
     days = per_ad.select("ar_id", "snap_dt")
     links = _typed_links(arx_pd, "arx_pd_rltnp_tp_id", codes.MASTER_PRODUCT, "ar_id", "pd_id")
     reached = links_on_days(days, links, "ar_id")
@@ -105,7 +103,7 @@ def holder_links(days: DataFrame, arx_ip: DataFrame) -> DataFrame:
 def customer_balance_daily(lines: DataFrame, ar: DataFrame, arx_ip: DataFrame) -> DataFrame:
     """Per holder and date: arrangements held, their lines and total local
     balance (each holder credited the full balance of a shared arrangement)."""
-    per_ad = _per_arrangement_day(_matched_lines(lines, ar))
+    per_ad = _per_arrangement_day(lines, ar)
     holders = holder_links(per_ad.select("ar_id", "snap_dt"), arx_ip)
     j = per_ad.join(holders, ["ar_id", "snap_dt"], "inner")
     return j.groupBy("ip_id", "snap_dt").agg(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith.functions.expr import date_key
-from dimsmith.operators.scd2 import DimensionSpec, check_run_date, scd2_apply, scd2_changes
+from dimsmith.operators.scd2 import FINAL, DimensionSpec, check_run_date, scd2_apply_open, scd2_changes
 from dimsmith.plans.dimensions import FAMILY_A, DimensionJob
 from dimsmith.plans.fact import FACT_DDL, FactInputs, balance_fact
 from dimsmith.sources.schemas import OTHER
@@ -94,21 +94,32 @@ class Warehouse:
 
     def load_dimension(self, name: str, d: _dt.date) -> DataFrame:
         """Type-2 load of one dimension for ``d``: stage the change set, then
-        commit the closed and inserted versions as the next version."""
+        commit the closed and inserted versions as the next version. Only the
+        open versions are read and rewritten; versions this load closes are
+        appended as a final segment, and earlier history is never copied."""
         d = check_run_date(d)
         job = self.jobs[name]
         table = self._dims[name]
         later = [lbl for lbl in table.labels() if lbl > d.isoformat()]
         if later:
             raise ValueError(f"{name}: already loaded for {later[-1]}, cannot load {d} before it")
-        prior = table.current()
-        changes = scd2_changes(job.conform(self.tables, d), prior, job.spec, d)
+        open_part = table.snapshot()
+        changes = scd2_changes(job.conform(self.tables, d), open_part, job.spec, d)
         staged = truncate_load(changes, self.staging_path(name))
-        table.commit(scd2_apply(prior, staged, job.spec, d), d.isoformat())
+        table.commit(scd2_apply_open(open_part, staged, job.spec, d), d.isoformat(), final_col=FINAL)
         return table.current()
 
-    def fact_inputs(self) -> FactInputs:
+    def dimension_for(self, name: str, d: _dt.date) -> DataFrame:
+        """Versions of a dimension that can be valid on or after ``d``: the
+        open versions and those closed after ``d`` (for a load of the latest
+        date, just the open versions)."""
+        return self._dims[name].current_after(check_run_date(d).isoformat())
+
+    def fact_inputs(self, d: _dt.date | None = None) -> FactInputs:
+        """Inputs of the fact; for one report date ``d`` the dimensions are
+        limited to the versions that can be valid on it."""
         t = self.tables
+        dim = self.dimension if d is None else (lambda n: self.dimension_for(n, d))
         return FactInputs(
             lines=t.table("ar_tvr_smy"),
             ar=t.table("ar"),
@@ -117,18 +128,18 @@ class Warehouse:
             ou=t.table("ou"),
             arx_pd=t.table("arx_pd_rltnp"),
             arx_ip=t.table("arx_ip_rltnp"),
-            ac_ar_dim=self.dimension("ac_ar_dim"),
-            pd_dim=self.dimension("pd_dim"),
-            cst_dim=self.dimension("cst_dim"),
-            ou_dim=self.dimension("ou_dim"),
-            ccy_dim=self.dimension("ccy_dim"),
+            ac_ar_dim=dim("ac_ar_dim"),
+            pd_dim=dim("pd_dim"),
+            cst_dim=dim("cst_dim"),
+            ou_dim=dim("ou_dim"),
+            ccy_dim=dim("ccy_dim"),
         )
 
     def load_fact(self, d: _dt.date, layout: str = "columns", path: str | None = None) -> None:
         """Replace the fact rows of report date ``d`` (other dates untouched),
         in the warehouse's fact table or in the fact table at ``path``."""
         d = check_run_date(d)
-        rows = balance_fact(self.fact_inputs(), d, layout)
+        rows = balance_fact(self.fact_inputs(d), d, layout)
         replace_partition(rows, path or self.fact_path(layout), "rpt_dt_dim_id", _yyyymmdd(d))
 
     def fact_rows_of(self, d: _dt.date, layout: str = "columns") -> DataFrame:
@@ -197,8 +208,8 @@ class Warehouse:
         the version committed by the load of ``d`` here (shared, not copied:
         committed locations are never modified)."""
         other = Warehouse(self.spark, self.tables, root, {name: self.jobs[name]})
-        commit = [c for c in self._dims[name].commits() if c.label == check_run_date(d).isoformat()][-1]
-        other._dims[name].adopt(commit)
+        mine = self._dims[name]
+        other._dims[name].adopt(mine.latest_commit(check_run_date(d).isoformat()), mine)
         return other
 
     def backfill(self, dates: list[_dt.date] | None = None, layouts: tuple[str, ...] = ("columns",)) -> "Warehouse":

@@ -19,7 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "tbl_nm string, label string, location string, seq bigint, committed_at timestamp_ntz"
+COMMIT_SCHEMA = (
+    "tbl_nm string, label string, location string, segment string, seq bigint, committed_at timestamp_ntz"
+)
 
 
 def truncate_load(df: DataFrame, path: str) -> DataFrame:
@@ -34,10 +36,18 @@ class Commit:
     label: str
     location: str
     seq: int
+    segment: str | None = None
 
 
 class VersionedTable:
-    """A table published through an append-only commit log."""
+    """A table published through an append-only commit log.
+
+    Each commit names a snapshot location (the rows that may still change)
+    and optionally a segment location (rows that are final: written once,
+    never rewritten). A version of the table is its snapshot plus the segments
+    of every commit up to it, so rows that became final are not copied again
+    by later loads.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name: str, ddl: str):
         self.spark = spark
@@ -56,47 +66,91 @@ class VersionedTable:
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                     raise
                 rows = []
-            self._commits = sorted((Commit(r.label, r.location, r.seq) for r in rows), key=lambda c: c.seq)
+            self._commits = sorted((Commit(r.label, r.location, r.seq, r.segment) for r in rows), key=lambda c: c.seq)
         return list(self._commits)
 
-    def commit(self, df: DataFrame, label: str) -> Commit:
-        """Write ``df`` as the next version and publish it."""
-        location = f"{self.root}/{self.name}/{label}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(location)
-        return self._append_commit(label, location)
-
-    def adopt(self, commit: Commit) -> Commit:
-        """Publish an existing committed location of another table as this
-        table's next version (locations are immutable, so it is shared)."""
-        self._append_commit(commit.label, commit.location)
-        return self.commits()[-1]
+    def commit(self, df: DataFrame, label: str, final_col: str | None = None) -> Commit:
+        """Write ``df`` and publish it with one commit-log row, written last.
 
-    def _append_commit(self, label: str, location: str) -> Commit:
+        With ``final_col``, ``df`` carries a boolean flag: rows flagged true
+        become a final segment, the others the next snapshot. Both come from
+        one write job (partitioned by the flag), so the plan runs once."""
+        location = f"{self.root}/{self.name}/{label}-{uuid.uuid4().hex[:12]}"
+        if final_col is None:
+            df.write.mode("errorifexists").parquet(location)
+            return self._append_commits([(label, location, None)])[-1]
+        df.write.mode("errorifexists").partitionBy(final_col).parquet(location)
+        try:
+            files = self.spark.read.parquet(location).inputFiles()
+        except Exception as exc:  # nothing was written: no rows at all
+            if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "Unable to infer" not in str(exc):
+                raise
+            files = []
+        snap = f"{location}/{final_col}=false"
+        seg = f"{location}/{final_col}=true"
+        return self._append_commits(
+            [(label, snap if any(f"/{final_col}=false/" in f for f in files) else None,
+              seg if any(f"/{final_col}=true/" in f for f in files) else None)]
+        )[-1]
+
+    def adopt(self, upto: Commit, source: "VersionedTable") -> Commit:
+        """Publish another table's history up to version ``upto`` as this
+        table's history. Locations are immutable, so they are shared, not
+        copied."""
+        history = [c for c in source.commits() if c.seq <= upto.seq]
+        return self._append_commits([(c.label, c.location, c.segment) for c in history])[-1]
+
+    def _append_commits(self, entries: list[tuple[str, str | None, str | None]]) -> list[Commit]:
         seq = time.time_ns()
         if self.commits() and seq <= self.commits()[-1].seq:
             seq = self.commits()[-1].seq + 1
-        row = [(self.name, label, location, seq, _dt.datetime.now().replace(microsecond=0))]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
-        c = Commit(label, location, seq)
-        self._commits = [*self.commits(), c]
-        return c
+        now = _dt.datetime.now().replace(microsecond=0)
+        new = [Commit(label, loc, seq + i, seg) for i, (label, loc, seg) in enumerate(entries)]
+        rows = [(self.name, c.label, c.location, c.segment, c.seq, now) for c in new]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        self._commits = [*self.commits(), *new]
+        return new
+
+    def _read_paths(self, paths: list[str | None]) -> DataFrame:
+        paths = [p for p in paths if p]
+        if not paths:
+            return self.spark.createDataFrame([], self.ddl)
+        return self.spark.read.schema(self.ddl).parquet(*paths)
 
-    def read(self, commit: Commit | None) -> DataFrame:
+    def read(self, commit: Commit | None, final_after: str | None = None) -> DataFrame:
+        """The version published by ``commit``; with ``final_after``, only the
+        final segments committed under a later label are included."""
         if commit is None:
             return self.spark.createDataFrame([], self.ddl)
-        return self.spark.read.schema(self.ddl).parquet(commit.location)
+        upto = [c for c in self.commits() if c.seq <= commit.seq]
+        segs = [c.segment for c in upto if c.segment and (final_after is None or c.label > final_after)]
+        return self._read_paths([commit.location, *segs])
 
     def current(self) -> DataFrame:
         """The latest committed version (empty before the first commit)."""
         cs = self.commits()
         return self.read(cs[-1] if cs else None)
 
-    def as_of_label(self, label: str) -> DataFrame:
-        """The latest version committed under ``label`` (e.g. a load date)."""
+    def snapshot(self) -> DataFrame:
+        """Only the latest snapshot (the rows that may still change)."""
+        cs = self.commits()
+        return self._read_paths([cs[-1].location] if cs else [])
+
+    def current_after(self, label: str) -> DataFrame:
+        """The latest version without final rows committed up to ``label``:
+        for a dimension, the rows that can still be valid after that date."""
+        cs = self.commits()
+        return self.read(cs[-1] if cs else None, final_after=label)
+
+    def latest_commit(self, label: str) -> Commit:
         cs = [c for c in self.commits() if c.label == label]
         if not cs:
             raise KeyError(f"{self.name}: no version committed for {label}")
-        return self.read(cs[-1])
+        return cs[-1]
+
+    def as_of_label(self, label: str) -> DataFrame:
+        """The latest version committed under ``label`` (e.g. a load date)."""
+        return self.read(self.latest_commit(label))
 
     def labels(self) -> list[str]:
         return [c.label for c in self.commits()]
