@@ -180,7 +180,8 @@ def rerun_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
     # The warehouse's own history holds the dimension as committed by each
     # date's load; the rerun starts from the one of the day before the last.
     wh = warehouse(spark, source_dir).fork("cst_dim", days[-2], root)
-    return wh.load_dimension("cst_dim", days[-2])
+    wh.load_dimension("cst_dim", days[-2])
+    return wh.dimension("cst_dim")
 
 
 def daily_batch_run(spark: SparkSession, source_dir: str, d: _dt.date | None = None) -> DataFrame:

@@ -92,7 +92,7 @@ class Warehouse:
         job = self.jobs[name]
         return scd2_changes(job.conform(self.tables, d), self.dimension(name), job.spec, d, compare)
 
-    def load_dimension(self, name: str, d: _dt.date) -> DataFrame:
+    def load_dimension(self, name: str, d: _dt.date) -> None:
         """Type-2 load of one dimension for ``d``: stage the change set, then
         commit the closed and inserted versions as the next version. Only the
         open versions are read and rewritten; versions this load closes are
@@ -107,7 +107,6 @@ class Warehouse:
         changes = scd2_changes(job.conform(self.tables, d), open_part, job.spec, d)
         staged = truncate_load(changes, self.staging_path(name))
         table.commit(scd2_apply_open(open_part, staged, job.spec, d), d.isoformat(), final_col=FINAL)
-        return table.current()
 
     def dimension_for(self, name: str, d: _dt.date) -> DataFrame:
         """Versions of a dimension that can be valid on or after ``d``: the
@@ -187,11 +186,19 @@ class Warehouse:
             raise next(iter(errors.values()))
 
     def run_day(
-        self, d: _dt.date, layouts: tuple[str, ...] = ("columns",), parallel: bool = True, rerun: bool = False
-    ) -> None:
+        self,
+        d: _dt.date,
+        layouts: tuple[str, ...] = ("columns",),
+        parallel: bool = True,
+        rerun: bool = False,
+        fact_runner: ThreadPoolExecutor | None = None,
+    ):
         """Load every dimension for ``d`` (independent loads run concurrently),
         then the fact. Jobs that already finished for ``d`` are skipped unless
-        ``rerun`` is set; a rerun of a finished load changes nothing."""
+        ``rerun`` is set; a rerun of a finished load changes nothing. With a
+        ``fact_runner`` the fact load is submitted to it and its future
+        returned, so the next date's dimensions can load meanwhile (the fact
+        looks versions up as of ``d``, which later loads do not change)."""
         d = check_run_date(d)
         done = set() if rerun else self._finished_jobs(d)
         dims = {f"ld_{n}": (lambda n=n: self.load_dimension(n, d)) for n in self.jobs if f"ld_{n}" not in done}
@@ -201,7 +208,10 @@ class Warehouse:
             job_nm = FACT_JOB if layout == "columns" else f"{FACT_JOB}_{layout}"
             if job_nm not in done:
                 facts[job_nm] = lambda layout=layout: self.load_fact(d, layout)
+        if fact_runner is not None:
+            return fact_runner.submit(self._run_jobs, d, facts, parallel)
         self._run_jobs(d, facts, parallel)
+        return None
 
     def fork(self, name: str, d: _dt.date, root: str) -> "Warehouse":
         """A new warehouse under ``root`` whose ``name`` dimension starts from
@@ -215,8 +225,11 @@ class Warehouse:
     def backfill(self, dates: list[_dt.date] | None = None, layouts: tuple[str, ...] = ("columns",)) -> "Warehouse":
         """Load every extract date in ascending order, dimensions before facts."""
         days = sorted(self.tables.snap_dates() if dates is None else [check_run_date(x) for x in dates])
-        for d in days:
-            self.run_day(d, layouts)
+        with ThreadPoolExecutor(max_workers=1) as facts:
+            pending = [self.run_day(d, layouts, fact_runner=facts) for d in days]
+            for f in pending:
+                if f is not None:
+                    f.result()
         return self
 
 

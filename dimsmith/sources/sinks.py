@@ -80,12 +80,9 @@ class VersionedTable:
             df.write.mode("errorifexists").parquet(location)
             return self._append_commits([(label, location, None)])[-1]
         df.write.mode("errorifexists").partitionBy(final_col).parquet(location)
-        try:
-            files = self.spark.read.parquet(location).inputFiles()
-        except Exception as exc:  # nothing was written: no rows at all
-            if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "Unable to infer" not in str(exc):
-                raise
-            files = []
+        # A listing with the known schema (no footers are read) tells which of
+        # the two parts received rows.
+        files = self.spark.read.schema(f"{self.ddl}, {final_col} boolean").parquet(location).inputFiles()
         snap = f"{location}/{final_col}=false"
         seg = f"{location}/{final_col}=true"
         return self._append_commits(
