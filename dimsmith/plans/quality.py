@@ -14,11 +14,12 @@ from dimsmith.sources.schemas import BRIDGE_SUBJECT
 
 
 def _prev_dates(df: DataFrame) -> DataFrame:
-    """(snap_dt, prev_dt) for each extract date after the first (one row per day)."""
-    dates = df.select("snap_dt").distinct()
-    return dates.withColumn("prev_dt", F.lag("snap_dt").over(Window.orderBy("snap_dt"))).where(
-        F.col("prev_dt").isNotNull()
-    )
+    """(snap_dt, prev_dt) for each extract date after the first. The distinct
+    dates (one row per day) are paired on the driver, so no window has to
+    gather them into a single partition."""
+    days = sorted(r[0] for r in df.select("snap_dt").distinct().collect() if r[0] is not None)
+    pairs = list(zip(days[1:], days[:-1]))
+    return df.sparkSession.createDataFrame(pairs, "snap_dt date, prev_dt date")
 
 
 def _pair_with_previous(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -1,44 +1,56 @@
 """Balance fact loaded continuously as summary lines arrive.
 
-The per-arrangement-day key rows are resolved once from the warehouse (every
-dimension version and relationship, valid on each day) and written as a table;
-each micro-batch of lines then needs only a join to that table and to the
-currency dimension. Lines are keyed as of their own business date. The file
-sink's commit log makes each micro-batch's output appear exactly once, also
-when a batch is replayed after a restart.
+Each micro-batch resolves the key rows of the arrangement-days its lines fall
+on (only those dates: the date filter reaches the extract scans) from the
+warehouse's current dimensions, whose versions keep every line's own date
+answerable, and appends the fact rows partitioned by report date and batch
+id. A replayed batch overwrites exactly its own partitions (dynamic partition
+overwrite), so every batch's rows appear once; readers drop the batch column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dimsmith.plans.fact import arrangement_keys, fact_from_keys
+from dimsmith.plans.fact import FACT_COLUMNS, arrangement_keys, fact_from_keys
 from dimsmith.plans.warehouse import Warehouse
 
+BATCH = "batch_id"
 
-def materialize_keys(wh: Warehouse, path: str, layout: str = "columns") -> DataFrame:
-    """Write the key rows of every arrangement-day and read them back."""
-    arrangement_keys(wh.fact_inputs(), None, layout).write.mode("overwrite").parquet(path)
-    return wh.spark.read.parquet(path)
+
+class FactSink:
+    def __init__(self, wh: Warehouse, out: str, layout: str = "columns"):
+        self.wh = wh
+        self.out = out
+        self.layout = layout
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        days = [r[0] for r in lines.select("snap_dt").distinct().collect() if r[0] is not None]
+        if not days:
+            return
+        src = self.wh.fact_inputs()
+        keys = arrangement_keys(src, None, self.layout).where(F.col("snap_dt").isin(days))
+        rows = fact_from_keys(lines.where(F.col("snap_dt").isin(days)), keys, src.ccy_dim)
+        (
+            rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("rpt_dt_dim_id", BATCH)
+            .parquet(self.out)
+        )
+
+
+def read_fact(spark: SparkSession, out: str) -> DataFrame:
+    """The streamed fact table without its batch column."""
+    return spark.read.parquet(out).select(*FACT_COLUMNS)
 
 
 def stream_balance_fact(
-    lines: DataFrame,
-    keys: DataFrame,
-    ccy_dim: DataFrame,
-    out: str,
-    checkpoint: str,
-    available_now: bool = True,
+    lines: DataFrame, wh: Warehouse, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start appending fact rows of arriving lines to ``out`` (partitioned by
-    report date)."""
-    fact = fact_from_keys(lines, keys, ccy_dim)
-    w = (
-        fact.writeStream.format("parquet")
-        .partitionBy("rpt_dt_dim_id")
-        .option("checkpointLocation", checkpoint)
-        .option("path", out)
-    )
+    """Start appending fact rows of arriving lines to ``out``."""
+    w = lines.writeStream.foreachBatch(FactSink(wh, out)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()

@@ -10,7 +10,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimsmith.plans.fact import FACT_DDL
 from dimsmith.plans.jobs import warehouse
 from dimsmith.session import work_dir
 from dimsmith.sources.schemas import EXTRACTS
@@ -53,11 +52,10 @@ def stream_balance_fact(spark: SparkSession, source_dir: str, max_files_per_trig
     """Balance fact appended as summary lines arrive, keyed as of each line's date."""
     wh = warehouse(spark, source_dir)
     root = _fresh(spark, source_dir, "stream-fact")
-    keys = fact_stream.materialize_keys(wh, f"{root}/arrangement_keys")
     lines = Tables(spark, source_dir).stream("ar_tvr_smy", max_files_per_trigger)
     out = f"{root}/ar_analyis_fct"
-    fact_stream.stream_balance_fact(lines, keys, wh.dimension("ccy_dim"), out, f"{root}/_checkpoint").awaitTermination()
-    return spark.read.schema(FACT_DDL).parquet(out)
+    fact_stream.stream_balance_fact(lines, wh, out, f"{root}/_checkpoint").awaitTermination()
+    return fact_stream.read_fact(spark, out)
 
 
 def stream_snapshot_landing(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

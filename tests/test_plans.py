@@ -13,7 +13,8 @@ FORBIDDEN = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def executed(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
+    """The final adaptive plan, after running the query (test data is small)."""
+    df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -51,3 +52,30 @@ def test_daily_fact_pushes_date_and_type_filters(spark):
 def test_top_k_limits_before_shuffle(spark):
     plan = executed(report_jobs.top_customers_by_balance(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_hot_arrangement_partition_is_split(spark):
+    """The clearing arrangement holds about a tenth of the lines. With the
+    skew thresholds scaled down to the test's size (and broadcasts off, as for
+    large sides), adaptive execution splits its partition in the fact join."""
+    wh = jobs.warehouse(spark, data_dir("sf0.01"))
+    d = wh.tables.snap_dates()[-1]
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.shuffle.partitions": "64",
+        # Splitting works on map outputs; keep them apart as many map tasks would.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        plan = executed(balance_fact(wh.fact_inputs(d), d))
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "skew=true" in plan

@@ -107,14 +107,15 @@ def test_fact_stream_equals_backfill(spark, scratch):
     lines = Tables(spark, src).table("ar_tvr_smy")
     staged = _feed(lines, f"{scratch}/staged", 4, "smy_id")
     watched, out, cp = f"{scratch}/lines", f"{scratch}/fact", f"{scratch}/cp"
-    keys = fact_stream.materialize_keys(wh, f"{scratch}/keys")
-    ccy = wh.dimension("ccy_dim")
     _arrive(staged[:2], watched)
-    fact_stream.stream_balance_fact(_stream(spark, watched, "ar_tvr_smy"), keys, ccy, out, cp).awaitTermination()
+    fact_stream.stream_balance_fact(_stream(spark, watched, "ar_tvr_smy"), wh, out, cp).awaitTermination()
     _arrive(staged[2:], watched)
-    fact_stream.stream_balance_fact(_stream(spark, watched, "ar_tvr_smy"), keys, ccy, out, cp).awaitTermination()
-    got = spark.read.parquet(out).select(*wh.fact().columns)
-    assert rows_of(got) == rows_of(wh.fact())
+    fact_stream.stream_balance_fact(_stream(spark, watched, "ar_tvr_smy"), wh, out, cp).awaitTermination()
+    assert rows_of(fact_stream.read_fact(spark, out)) == rows_of(wh.fact())
+    # A replayed batch rewrites its own rows only (batch 0 read the first file).
+    first = sorted(f for f in os.listdir(watched) if f.startswith("part1-"))[0]
+    fact_stream.FactSink(wh, out)(spark.read.parquet(f"{watched}/{first}"), 0)
+    assert rows_of(fact_stream.read_fact(spark, out)) == rows_of(wh.fact())
 
 
 def test_landing_stream_equals_batch_landing(spark, scratch):
