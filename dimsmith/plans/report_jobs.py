@@ -5,10 +5,15 @@ last extract date (or the days before it, where stated)."""
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dimsmith.plans import quality, reports
+from dimsmith.session import work_dir
+from dimsmith.sources import landing
 from dimsmith.sources.schemas import BRIDGES, EXTRACTS
 from dimsmith.sources.tables import Tables
 
@@ -174,12 +179,5 @@ def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def land_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the seven extracts into curated date-partitioned tables under the
     shared work folder; returns rows read, kept, repeated and keys per date."""
-    import hashlib
-    import os
-    import uuid
-
-    from dimsmith.session import work_dir
-    from dimsmith.sources.landing import land_snapshots as land
-
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return land(_t(spark, source_dir), f"{work_dir(spark)}/curated-{tag}/{uuid.uuid4().hex[:8]}")
+    return landing.land_snapshots(_t(spark, source_dir), f"{work_dir(spark)}/curated-{tag}/{uuid.uuid4().hex[:8]}")
