@@ -34,6 +34,16 @@ def _cond(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):
     return cond
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows
+    (checked by a count that stops after ``max_rows + 1``); beyond that it is
+    left to a shuffle join. Use for lookups on low-cardinality codes, where a
+    shuffle join would put each code's rows in one task."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def conform(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Select and rename source columns to target columns (``{source: target}``)."""
     return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from dimsmith.functions import codes
 from dimsmith.functions.expr import date_key, whole_units
+from dimsmith.operators.joins import broadcast_if_small
 from dimsmith.operators.temporal import as_of
 
 FACT_COLUMNS = [
@@ -152,7 +153,10 @@ def fact_from_keys(lines: DataFrame, keys: DataFrame, ccy_dim: DataFrame, day: _
     (:func:`arrangement_keys`) and the currency dimension. ``lines`` may be a
     stream: the other inputs are static tables."""
     lines = lines.select("ar_id", "ccy_id", "cls_bal_fcy", "cls_bal_lcy", "snap_dt")
-    lines = _code_to_key(lines, "ccy_id", _dim_keys(ccy_dim, "ccy_id", "ccy_dim_id", day), "ccy_dim_id")
+    # Few currencies hold all lines: the currency versions are broadcast when
+    # their count is checked small, never shuffle-joined on the currency id.
+    ccy = broadcast_if_small(_dim_keys(ccy_dim, "ccy_id", "ccy_dim_id", day))
+    lines = _code_to_key(lines, "ccy_id", ccy, "ccy_dim_id")
     keyed = lines.join(keys, ["ar_id", "snap_dt"], "inner")
     return keyed.select(
         "acg_ar_dim_id",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimsmith.functions import codes
-from dimsmith.operators.joins import follow_roles
+from dimsmith.operators.joins import broadcast_if_small, follow_roles
 from dimsmith.operators.temporal import as_of
 
 DEC = "decimal(38,2)"
@@ -49,7 +49,7 @@ def orphan_lines(lines: DataFrame, ar: DataFrame) -> DataFrame:
 def unknown_currency_lines(lines: DataFrame, ccy: DataFrame) -> DataFrame:
     """Lines without a currency, or whose currency is not in that day's extract."""
     cols = ["smy_id", "snap_dt", "ar_id", "ccy_id", "cls_bal_lcy"]
-    known = ccy.select("ccy_id", "snap_dt").distinct()
+    known = broadcast_if_small(ccy.select("ccy_id", "snap_dt").distinct())
     unknown = lines.where(F.col("ccy_id").isNotNull()).join(known, ["ccy_id", "snap_dt"], "left_anti")
     return (
         lines.where(F.col("ccy_id").isNull()).select(*cols, F.lit("NULL").alias("reason"))
