@@ -171,25 +171,6 @@ def source_quality(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], key: str, k: int) -> Iterator[pd.DataFrame]:
-    """Per-partition frequent-items summary with at most ``k`` counters: every
-    count is under-estimated by at most (rows of the partition) / (k + 1)."""
-    counts = pd.Series(dtype="int64")
-    n = 0
-    for b in batches:
-        n += len(b)
-        counts = counts.add(b[key].value_counts(dropna=False), fill_value=0)
-        if len(counts) > 2 * k:
-            cut = counts.nlargest(k + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-    if len(counts) > k:
-        cut = counts.nlargest(k + 1).iloc[-1]
-        counts = counts[counts > cut] - cut
-    out = pd.DataFrame({key: counts.index.astype(object), "est": counts.values.astype("int64"), "rows": 0, "total": False})
-    total = pd.DataFrame({key: [None], "est": [0], "rows": [n], "total": [True]})
-    yield pd.concat([out, total], ignore_index=True)
-
-
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, max_share_below: float = 0.005, k: int = 1000) -> DataFrame:
     """Keys holding a large share of the rows, without counting every key.
 
@@ -202,10 +183,29 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, max_share_be
     """
     if 1.0 / (k + 1) >= (min_share - max_share_below) / 2:
         raise ValueError("k too small for the requested share separation")
+
+    # Defined here so it travels to the executors by value (it needs pandas
+    # there, not this package).
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """At most ``k`` counters per partition; each count is under-estimated
+        by at most (rows of the partition) / (k + 1)."""
+        counts = pd.Series(dtype="int64")
+        n = 0
+        for b in batches:
+            n += len(b)
+            counts = counts.add(b[key].value_counts(dropna=False), fill_value=0)
+            if len(counts) > 2 * k:
+                cut = counts.nlargest(k + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        if len(counts) > k:
+            cut = counts.nlargest(k + 1).iloc[-1]
+            counts = counts[counts > cut] - cut
+        out = pd.DataFrame({key: counts.index.astype(object), "est": counts.values.astype("int64"), "rows": 0, "total": False})
+        total = pd.DataFrame({key: [None], "est": [0], "rows": [n], "total": [True]})
+        yield pd.concat([out, total], ignore_index=True)
+
     schema = f"{key} string, est long, rows long, total boolean"
-    summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
-        lambda it: _misra_gries(it, key, k), schema
-    )
+    summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(summarise, schema)
     n = summaries.where(F.col("total")).select(F.sum("rows")).scalar()
     totals = summaries.where(~F.col("total")).groupBy(key).agg(F.sum("est").alias("est"))
     cut = (min_share + max_share_below) / 2
