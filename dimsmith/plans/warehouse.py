@@ -19,7 +19,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimsmith.functions.expr import date_key
 from dimsmith.operators.scd2 import FINAL, DimensionSpec, check_run_date, scd2_apply_open, scd2_changes
 from dimsmith.plans.dimensions import FAMILY_A, DimensionJob
 from dimsmith.plans.fact import FACT_DDL, FactInputs, balance_fact
@@ -233,4 +232,4 @@ class Warehouse:
         return self
 
 
-__all__ = ["Warehouse", "FACT_TABLES", "date_key"]
+__all__ = ["Warehouse", "FACT_TABLES"]
