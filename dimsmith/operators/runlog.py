@@ -141,15 +141,37 @@ def batch_done(obs: DataFrame, by: tuple[str, ...] = ("etl_dt",)) -> DataFrame:
     ).withColumn("done", F.col("jobs") == F.col("finished_jobs"))
 
 
-def run_state_transitions(obs: DataFrame) -> DataFrame:
-    """Each change of state of a run, in observation order, numbered from 1."""
+def run_state_transitions(obs: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Each change of state of a run, in observation order, numbered from 1.
+
+    A run's observations are cut into time buckets: the previous state is
+    found inside the bucket, or for a bucket's first observation from the
+    last state of the run's previous bucket (one row per bucket), and the
+    sequence number adds the changes of earlier buckets. No window ever holds
+    more than one bucket of one run."""
     from pyspark.sql import Window
 
-    w = Window.partitionBy("run_id").orderBy("observed_at", "obs_id")
-    o = unique_observations(obs).withColumn("__prev", F.lag("state").over(w)).withColumn("__n", F.row_number().over(w))
-    changed = o.where((F.col("__n") == 1) | ~F.col("state").eqNullSafe(F.col("__prev")))
-    return changed.select(
-        "run_id", F.row_number().over(w).cast("int").alias("seq"), "obs_id", "state", "observed_at"
+    o = unique_observations(obs).withColumn("__b", F.date_trunc(bucket, "observed_at"))
+    order = ["observed_at", "obs_id"]
+    w = Window.partitionBy("run_id", "__b").orderBy(*order)
+    rows = o.withColumn("__prev", F.lag("state").over(w)).withColumn("__n", F.row_number().over(w))
+    buckets = o.groupBy("run_id", "__b").agg(F.max_by("state", _order(*order)).alias("__last"))
+    wb = Window.partitionBy("run_id").orderBy("__b")
+    buckets = buckets.select(
+        "run_id", "__b", F.lag("__last").over(wb).alias("__carry"), F.lag("__b").over(wb).isNotNull().alias("__has_prev")
+    )
+    rows = rows.join(buckets, ["run_id", "__b"])
+    first_in_bucket = F.col("__n") == 1
+    prev = F.when(first_in_bucket, F.col("__carry")).otherwise(F.col("__prev"))
+    starts_run = first_in_bucket & ~F.col("__has_prev")
+    changed = rows.where(starts_run | ~F.col("state").eqNullSafe(prev)).select("run_id", "__b", "obs_id", "state", "observed_at")
+    per_bucket = changed.groupBy("run_id", "__b").agg(F.count(F.lit(1)).alias("__c"))
+    offsets = per_bucket.select(
+        "run_id", "__b", F.coalesce(F.sum("__c").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off")
+    )
+    numbered = changed.join(offsets, ["run_id", "__b"]).withColumn("__k", F.row_number().over(w))
+    return numbered.select(
+        "run_id", (F.col("__off") + F.col("__k")).cast("int").alias("seq"), "obs_id", "state", "observed_at"
     )
 
 
@@ -238,17 +260,27 @@ def stuck_runs(obs: DataFrame, silence_hours: int = 2) -> DataFrame:
     )
 
 
-def late_observations(obs: DataFrame) -> DataFrame:
+def late_observations(obs: DataFrame, bucket: str = "hour") -> DataFrame:
     """Observations that arrived after a newer observation of the same run had
-    already arrived. Per run and arrival time the newest observation time is
-    taken; a running maximum over strictly earlier arrivals tells, for each
-    observation, the newest one already known when it came in."""
+    already arrived. For each arrival, the newest observation time among the
+    run's strictly earlier arrivals is a running maximum: inside the arrival's
+    time bucket by a window, and over earlier buckets from one row per
+    bucket, so no window holds more than one bucket of one run."""
     from pyspark.sql import Window
 
     o = unique_observations(obs)
-    per_arrival = o.groupBy("run_id", "ingested_at").agg(F.max("observed_at").alias("__mo"))
-    w = Window.partitionBy("run_id").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-    seen = per_arrival.withColumn("__seen", F.max("__mo").over(w)).drop("__mo")
+    per_arrival = o.groupBy("run_id", "ingested_at").agg(F.max("observed_at").alias("__mo")).withColumn(
+        "__b", F.date_trunc(bucket, "ingested_at")
+    )
+    w = Window.partitionBy("run_id", "__b").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
+    inside = per_arrival.withColumn("__in", F.max("__mo").over(w))
+    wb = Window.partitionBy("run_id").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_arrival.groupBy("run_id", "__b").agg(F.max("__mo").alias("__bm")).select(
+        "run_id", "__b", F.max("__bm").over(wb).alias("__before")
+    )
+    seen = inside.join(before, ["run_id", "__b"]).select(
+        "run_id", "ingested_at", F.greatest("__in", "__before").alias("__seen")
+    )
     j = o.join(seen, ["run_id", "ingested_at"])
     return j.where(F.col("__seen") > F.col("observed_at")).select(
         "obs_id",

@@ -51,3 +51,14 @@ def test_redelivered_observation_counts_once(spark):
     twice = o.unionAll(o)
     assert runlog.classify_states(twice).count() == 2
     assert runlog.log_launches(twice).count() == 1
+
+
+@pytest.mark.parametrize("bucket", ["minute", "day"])
+def test_bucketed_windows_do_not_change_results(spark, small_dir, bucket):
+    from dimsmith.plans.reference_sql import load
+    from dimsmith.sources.tables import Tables
+    from tests.oracle import assert_same
+
+    o = Tables(spark, small_dir).table("job_obs")
+    assert_same(runlog.run_state_transitions(o, bucket), small_dir, load("run_state_transitions"))
+    assert_same(runlog.late_observations(o, bucket), small_dir, load("late_observations"))
