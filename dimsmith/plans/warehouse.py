@@ -83,8 +83,10 @@ class Warehouse:
             return self.spark.createDataFrame([], OTHER["job_obs"])
 
     # ---- loading -------------------------------------------------------
-    def staging_path(self, name: str) -> str:
-        return f"{self.root}/staging/twt_{name}"
+    def staging_path(self, name: str, d: _dt.date) -> str:
+        """A fresh staging location for one load (earlier ones are kept, so a
+        load never deletes files another run wrote)."""
+        return f"{self.root}/staging/twt_{name}/{d.isoformat()}-{uuid.uuid4().hex[:12]}"
 
     def change_set(self, name: str, d: _dt.date, compare: str = "value") -> DataFrame:
         """Change set a load of ``d`` would stage, against the current version."""
@@ -104,7 +106,7 @@ class Warehouse:
             raise ValueError(f"{name}: already loaded for {later[-1]}, cannot load {d} before it")
         open_part = table.snapshot()
         changes = scd2_changes(job.conform(self.tables, d), open_part, job.spec, d)
-        staged = truncate_load(changes, self.staging_path(name))
+        staged = truncate_load(changes, self.staging_path(name, d))
         table.commit(scd2_apply_open(open_part, staged, job.spec, d), d.isoformat(), final_col=FINAL)
 
     def dimension_for(self, name: str, d: _dt.date) -> DataFrame:
