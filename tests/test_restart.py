@@ -68,3 +68,26 @@ def test_back_dated_load_is_refused(spark, scratch):
         wh.load_dimension("ccy_dim", days[0])
     assert wh.loaded_dates("ccy_dim") == [days[1].isoformat()]
     assert isinstance(days[0], dt.date)
+
+
+def test_warehouse_over_curated_tables(spark, scratch):
+    """Landed extracts (partitioned by date) feed the same warehouse."""
+    from dimsmith.plans import jobs
+    from dimsmith.sources.landing import land_snapshots
+    from dimsmith.sources.schemas import EXTRACTS
+
+    raw = Tables(spark, data_dir("sf0.001"))
+    curated_root = f"{scratch}/curated"
+    land_snapshots(raw, curated_root)
+
+    class Mixed(Tables):
+        """Extracts from the curated tables, everything else from the raw folder."""
+
+        def path(self, name):
+            return f"{curated_root}/{name}" if name in EXTRACTS else raw.path(name)
+
+    wh = Warehouse(spark, Mixed(spark, data_dir("sf0.001")), f"{scratch}/wh").backfill()
+    ref = jobs.warehouse(spark, data_dir("sf0.001"))
+    for name in ("cst_dim", "ac_ar_dim"):
+        assert rows_of(wh.dimension(name)) == rows_of(ref.dimension(name))
+    assert rows_of(wh.fact()) == rows_of(ref.fact())
