@@ -195,6 +195,12 @@ def daily_batch_run(spark: SparkSession, source_dir: str, d: _dt.date | None = N
     return upsert_log(None, obs).drop("obs_id")
 
 
+def warehouse_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run log of the warehouse's own jobs over every loaded date: per job and
+    business date, its latest logged state, status code and times."""
+    return upsert_log(None, warehouse(spark, source_dir).job_observations()).drop("obs_id")
+
+
 def replay_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Version counts of every dimension rebuilt over all extract dates."""
     wh = warehouse(spark, source_dir)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import threading
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -45,6 +46,7 @@ class Warehouse:
         self._dims = {n: VersionedTable(spark, f"{self.root}/dims", n, j.spec.ddl()) for n, j in self.jobs.items()}
         self._obs_path = f"{self.root}/job_obs"
         self._lock = threading.Lock()
+        self._last_obs_id = 0
 
     # ---- reading -------------------------------------------------------
     def spec(self, name: str) -> DimensionSpec:
@@ -153,8 +155,12 @@ class Warehouse:
         if not rows:
             return
         now = _dt.datetime.now().replace(microsecond=0)
-        data = [(uuid.uuid4().int >> 65, j, d, r, st, now, state, now) for j, d, r, st, state in rows]
         with self._lock:
+            # Ids grow with time, so a job's end outranks its start even when
+            # both are observed within the same second.
+            base = max(time.time_ns(), self._last_obs_id + 1)
+            self._last_obs_id = base + len(rows)
+            data = [(base + i, j, d, r, st, now, state, now) for i, (j, d, r, st, state) in enumerate(rows)]
             self.spark.createDataFrame(data, OTHER["job_obs"]).coalesce(1).write.mode("append").parquet(self._obs_path)
 
     def _finished_jobs(self, d: _dt.date) -> set[str]:

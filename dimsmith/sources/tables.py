@@ -23,15 +23,27 @@ class SchemaMismatch(ValueError):
 
 class Tables:
     """Raw tables stored as ``<root>/<name>.parquet`` (file or folder), or by
-    any other ``layout`` with ``{root}`` and ``{name}`` placeholders."""
-
-    def __init__(self, spark: SparkSession, root: str, layout: str = "{root}/{name}.parquet", fmt: str = "parquet"):
+    any other ``layout`` with ``{root}`` and ``{name}`` placeholders;
+    ``overrides`` gives individual tables another path (for example extracts
+    landed into date-partitioned curated tables)."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        layout: str = "{root}/{name}.parquet",
+        fmt: str = "parquet",
+        overrides: dict[str, str] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
         self.fmt = fmt
+        self.overrides = dict(overrides or {})
 
     def path(self, name: str) -> str:
+        if name in self.overrides:
+            return self.overrides[name]
         return self.layout.format(root=self.root, name=name)
 
     def stream_path(self, name: str) -> str:

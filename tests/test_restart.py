@@ -80,14 +80,19 @@ def test_warehouse_over_curated_tables(spark, scratch):
     curated_root = f"{scratch}/curated"
     land_snapshots(raw, curated_root)
 
-    class Mixed(Tables):
-        """Extracts from the curated tables, everything else from the raw folder."""
-
-        def path(self, name):
-            return f"{curated_root}/{name}" if name in EXTRACTS else raw.path(name)
-
-    wh = Warehouse(spark, Mixed(spark, data_dir("sf0.001")), f"{scratch}/wh").backfill()
+    curated = Tables(spark, data_dir("sf0.001"), overrides={n: f"{curated_root}/{n}" for n in EXTRACTS})
+    wh = Warehouse(spark, curated, f"{scratch}/wh").backfill()
     ref = jobs.warehouse(spark, data_dir("sf0.001"))
     for name in ("cst_dim", "ac_ar_dim"):
         assert rows_of(wh.dimension(name)) == rows_of(ref.dimension(name))
     assert rows_of(wh.fact()) == rows_of(ref.fact())
+
+
+def test_daily_batch_run_logs_every_job(spark):
+    from dimsmith.plans import jobs
+
+    log = jobs.daily_batch_run(spark, data_dir("sf0.001")).collect()
+    names = {f"ld_{n}" for n in dims.FAMILY_A} | {"ld_balance_fact"}
+    assert {r.job_nm for r in log} == names
+    assert all(r.state == "SUCCEEDED" and r.status_code == 1 and r.end_time >= r.start_time for r in log)
+    assert len({r.etl_dt for r in log}) == 1
