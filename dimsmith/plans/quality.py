@@ -206,7 +206,7 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, max_share_be
 
     schema = f"{key} string, est long, rows long, total boolean"
     summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(summarise, schema)
-    n = summaries.where(F.col("total")).select(F.sum("rows")).scalar()
+    n = df.select(F.count(F.lit(1))).scalar()
     totals = summaries.where(~F.col("total")).groupBy(key).agg(F.sum("est").alias("est"))
     cut = (min_share + max_share_below) / 2
     est = totals.select(key, (F.col("est") / n).alias("approx_share"))
