@@ -190,24 +190,20 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, max_share_be
         """At most ``k`` counters per partition; each count is under-estimated
         by at most (rows of the partition) / (k + 1)."""
         counts = pd.Series(dtype="int64")
-        n = 0
         for b in batches:
-            n += len(b)
-            counts = counts.add(b[key].value_counts(dropna=False), fill_value=0)
+            counts = counts.add(b[key].value_counts(dropna=True), fill_value=0)
             if len(counts) > 2 * k:
                 cut = counts.nlargest(k + 1).iloc[-1]
                 counts = counts[counts > cut] - cut
         if len(counts) > k:
             cut = counts.nlargest(k + 1).iloc[-1]
             counts = counts[counts > cut] - cut
-        out = pd.DataFrame({key: counts.index.astype(object), "est": counts.values.astype("int64"), "rows": 0, "total": False})
-        total = pd.DataFrame({key: [None], "est": [0], "rows": [n], "total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
+        yield pd.DataFrame({key: counts.index.astype(object), "est": counts.values.astype("int64")})
 
-    schema = f"{key} string, est long, rows long, total boolean"
+    schema = f"{key} string, est long"
     summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(summarise, schema)
     n = df.select(F.count(F.lit(1))).scalar()
-    totals = summaries.where(~F.col("total")).groupBy(key).agg(F.sum("est").alias("est"))
+    totals = summaries.groupBy(key).agg(F.sum("est").alias("est"))
     cut = (min_share + max_share_below) / 2
     est = totals.select(key, (F.col("est") / n).alias("approx_share"))
     return est.where(F.col("approx_share") >= cut)
