@@ -57,7 +57,7 @@ class Warehouse:
         return self._dims[name].current()
 
     def dimension_after(self, name: str, d: _dt.date) -> DataFrame:
-        """The dimension as committed by its latest load of ``d``."""
+        """The dimension as it was after the load of ``d``."""
         return self._dims[name].as_of_label(check_run_date(d).isoformat())
 
     def loaded_dates(self, name: str) -> list[str]:
@@ -109,6 +109,8 @@ class Warehouse:
         open_part = table.snapshot()
         changes = scd2_changes(job.conform(self.tables, d), open_part, job.spec, d)
         staged = truncate_load(changes, self.staging_path(name, d))
+        if staged.isEmpty():
+            return  # nothing changed (e.g. a rerun of a loaded date): no new version
         table.commit(scd2_apply_open(open_part, staged, job.spec, d), d.isoformat(), final_col=FINAL)
 
     def dimension_for(self, name: str, d: _dt.date) -> DataFrame:

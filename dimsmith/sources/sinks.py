@@ -90,10 +90,12 @@ class VersionedTable:
               seg if any(f"/{final_col}=true/" in f for f in files) else None)]
         )[-1]
 
-    def adopt(self, upto: Commit, source: "VersionedTable") -> Commit:
+    def adopt(self, upto: Commit | None, source: "VersionedTable") -> Commit | None:
         """Publish another table's history up to version ``upto`` as this
         table's history. Locations are immutable, so they are shared, not
         copied."""
+        if upto is None:
+            return None
         history = [c for c in source.commits() if c.seq <= upto.seq]
         return self._append_commits([(c.label, c.location, c.segment) for c in history])[-1]
 
@@ -139,14 +141,14 @@ class VersionedTable:
         cs = self.commits()
         return self.read(cs[-1] if cs else None, final_after=label)
 
-    def latest_commit(self, label: str) -> Commit:
-        cs = [c for c in self.commits() if c.label == label]
-        if not cs:
-            raise KeyError(f"{self.name}: no version committed for {label}")
-        return cs[-1]
+    def latest_commit(self, label: str) -> Commit | None:
+        """The latest commit whose label is ``label`` or earlier (labels order
+        like the ISO dates they usually are); None before the first."""
+        cs = [c for c in self.commits() if c.label <= label]
+        return max(cs, key=lambda c: (c.label, c.seq)) if cs else None
 
     def as_of_label(self, label: str) -> DataFrame:
-        """The latest version committed under ``label`` (e.g. a load date)."""
+        """The version current after the loads labelled up to ``label``."""
         return self.read(self.latest_commit(label))
 
     def labels(self) -> list[str]:

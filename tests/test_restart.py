@@ -96,3 +96,16 @@ def test_daily_batch_run_logs_every_job(spark):
     assert {r.job_nm for r in log} == names
     assert all(r.state == "SUCCEEDED" and r.status_code == 1 and r.end_time >= r.start_time for r in log)
     assert len({r.etl_dt for r in log}) == 1
+
+
+def test_rerun_of_loaded_date_writes_no_version(spark, scratch):
+    tables = Tables(spark, data_dir("sf0.001"))
+    days = tables.snap_dates()
+    wh = Warehouse(spark, tables, scratch, {"cst_dim": dims.FAMILY_A["cst_dim"]})
+    for d in days[:2]:
+        wh.load_dimension("cst_dim", d)
+    before = wh.loaded_dates("cst_dim")
+    snapshot = rows_of(wh.dimension("cst_dim"))
+    wh.load_dimension("cst_dim", days[1])
+    assert wh.loaded_dates("cst_dim") == before
+    assert rows_of(wh.dimension("cst_dim")) == snapshot
