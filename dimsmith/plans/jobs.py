@@ -98,7 +98,8 @@ def current_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_as_of(spark: SparkSession, source_dir: str, at: _dt.date | None = None) -> DataFrame:
     """Customer versions valid on ``at`` (default: the third extract date)."""
     wh = warehouse(spark, source_dir)
-    day = at or _dates(spark, source_dir)[min(2, len(_dates(spark, source_dir)) - 1)]
+    days = _dates(spark, source_dir)
+    day = at or days[min(2, len(days) - 1)]
     dim = wh.dimension("cst_dim")
     return dim.where((F.col("eff_dt") <= F.lit(day)) & (F.lit(day) < F.col("end_dt")))
 

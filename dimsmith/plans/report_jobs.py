@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimsmith.plans import quality, reports
 from dimsmith.session import work_dir
 from dimsmith.sources import landing
-from dimsmith.sources.schemas import BRIDGES, EXTRACTS
+from dimsmith.sources.schemas import EXTRACTS
 from dimsmith.sources.tables import Tables
 
 
@@ -27,8 +27,12 @@ def _day(t: Tables, back: int = 0) -> _dt.date:
     return days[max(0, len(days) - 1 - back)]
 
 
+# The relationship tables the warehouse jobs follow.
+RELATIONSHIPS = ("ipx_ip_rltnp", "arx_pd_rltnp", "arx_ip_rltnp")
+
+
 def _bridges(t: Tables) -> dict[str, DataFrame]:
-    return {n: t.table(n) for n in ("ipx_ip_rltnp", "arx_pd_rltnp", "arx_ip_rltnp") if n in BRIDGES}
+    return {n: t.table(n) for n in RELATIONSHIPS}
 
 
 def orphan_balances(spark: SparkSession, source_dir: str) -> DataFrame:
