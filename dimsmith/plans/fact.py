@@ -157,7 +157,14 @@ def fact_from_keys(lines: DataFrame, keys: DataFrame, ccy_dim: DataFrame, day: _
     # their count is checked small, never shuffle-joined on the currency id.
     ccy = broadcast_if_small(_dim_keys(ccy_dim, "ccy_id", "ccy_dim_id", day))
     lines = _code_to_key(lines, "ccy_id", ccy, "ccy_dim_id")
-    keyed = lines.join(keys, ["ar_id", "snap_dt"], "inner")
+    if day is None:
+        keyed = lines.join(keys, ["ar_id", "snap_dt"], "inner")
+    else:
+        # Both sides hold one date: join on the arrangement alone, which keeps
+        # the key rows' existing partitioning (no second shuffle of them).
+        keyed = lines.where(F.col("snap_dt") == F.lit(day)).join(
+            keys.where(F.col("snap_dt") == F.lit(day)).drop("snap_dt"), ["ar_id"], "inner"
+        )
     return keyed.select(
         "acg_ar_dim_id",
         "cst_dim_id",
