@@ -278,3 +278,35 @@ def check_run_date(d: DateLike) -> _dt.date:
     if isinstance(d, _dt.date):
         return d
     return _dt.date.fromisoformat(str(d))
+
+
+def scd2_history(snapshots: DataFrame, spec: DimensionSpec, date_col: str = "snap_dt") -> DataFrame:
+    """A dimension's whole history rebuilt from dated snapshots in one pass,
+    equal to loading every date in ascending order from empty.
+
+    A key opens a version on its first date and whenever a compared value
+    differs from its previous present date (dated family: on every date it is
+    present); a version ends where the key's next version starts. One shuffle
+    on the key; the per-key window is bounded by the number of dates. Meant
+    for initial loads of long histories, where one load per date would repeat
+    the plan thousands of times."""
+    from pyspark.sql import Window
+
+    cols = [c for c in spec.value_columns if c != spec.key]
+    row = F.struct(*cols)
+    per_day = snapshots.groupBy(spec.key, date_col).agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
+    check = (
+        F.when(F.col(spec.key).isNull(), F.raise_error(F.lit(f"NULL business key {spec.key} in source")))
+        .when(~F.col("__lo").eqNullSafe(F.col("__hi")), F.raise_error(F.lit(f"several different source rows for one {spec.key} and date")))
+        .otherwise(F.lit(True))
+    )
+    days = per_day.where(check).select(spec.key, date_col, *[F.col(f"__lo.{c}").alias(c) for c in cols])
+    w = Window.partitionBy(spec.key).orderBy(date_col)
+    if spec.dated:
+        starts = F.lit(True)
+    else:
+        tracked = F.struct(*[F.col(c) for c in spec.tracked])
+        starts = F.lag(date_col).over(w).isNull() | ~tracked.eqNullSafe(F.lag(tracked).over(w))
+    opened = days.withColumn("__start", starts).where(F.col("__start")).withColumn(spec.eff, F.col(date_col))
+    versions = opened.withColumn(spec.end, F.coalesce(F.lead(spec.eff).over(Window.partitionBy(spec.key).orderBy(spec.eff)), F.lit(MAX_DATE)))
+    return new_versions(versions, spec)
