@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith.operators.runlog import upsert_log
-from dimsmith.operators.scd2 import scd2_changes, scd2_expire
+from dimsmith.operators.scd2 import scd2_changes, scd2_expire, scd2_history
 from dimsmith.plans import audits
 from dimsmith.plans import dimensions as dims
 from dimsmith.plans.fact import FACT_DDL
@@ -87,6 +87,14 @@ def load_ac_ar_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse(spark, source_dir).dimension("ac_ar_dim")
 
 
+def rebuild_cst_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension rebuilt from every extract date in one pass
+    (the initial-load path); equal to loading the dates one by one."""
+    t = Tables(spark, source_dir)
+    rows = dims.customer_sources(t.table("cst"), t.table("ip"), t.table("ipx_ip_rltnp"), t.table("ou"))
+    return scd2_history(rows, dims.CST_DIM)
+
+
 def current_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open product versions as the next day's load reads them."""
     wh = warehouse(spark, source_dir)
