@@ -14,7 +14,7 @@ DIMS = ["ou_dim", "ccy_dim", "pd_dim", "rsc_dim", "ac_ar_dim", "cst_dim"]
 
 
 @pytest.mark.parametrize("name", DIMS)
-def test_history_matches_reference(spark, small_dir, name):
+def test_history_matches_statement(spark, small_dir, name):
     dim = jobs.warehouse(spark, small_dir).dimension(name)
     assert_same(dim, small_dir, load(f"{name}_history"))
 
