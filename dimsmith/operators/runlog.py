@@ -141,7 +141,7 @@ def batch_done(obs: DataFrame, by: tuple[str, ...] = ("etl_dt",)) -> DataFrame:
     ).withColumn("done", F.col("jobs") == F.col("finished_jobs"))
 
 
-def run_state_transitions(obs: DataFrame, bucket: str = "hour") -> DataFrame:
+def run_state_transitions(obs: DataFrame, bucket: str = "minute") -> DataFrame:
     """Each change of state of a run, in observation order, numbered from 1.
 
     A run's observations are cut into time buckets: the previous state is
@@ -260,7 +260,7 @@ def stuck_runs(obs: DataFrame, silence_hours: int = 2) -> DataFrame:
     )
 
 
-def late_observations(obs: DataFrame, bucket: str = "hour") -> DataFrame:
+def late_observations(obs: DataFrame, bucket: str = "minute") -> DataFrame:
     """Observations that arrived after a newer observation of the same run had
     already arrived. For each arrival, the newest observation time among the
     run's strictly earlier arrivals is a running maximum: inside the arrival's

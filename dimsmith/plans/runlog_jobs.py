@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimsmith.operators import runlog
 from dimsmith.session import work_dir
-from dimsmith.sources.sinks import VersionedTable
+from dimsmith.sources.sinks import VersionedTable, read_if_exists
 from dimsmith.sources.tables import Tables
 
 LAUNCH_DDL = (
@@ -49,12 +49,8 @@ class RunLog:
         return self.table.current()
 
     def launches(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LAUNCH_DDL).parquet(self.launch_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            return self.spark.createDataFrame([], LAUNCH_DDL)
+        log = read_if_exists(self.spark, self.launch_path, LAUNCH_DDL)
+        return log if log is not None else self.spark.createDataFrame([], LAUNCH_DDL)
 
     def append_launches(self, observations: DataFrame) -> DataFrame:
         """Append a launch row for each run not logged yet; existing rows are

@@ -24,7 +24,7 @@ from dimsmith.operators.scd2 import FINAL, DimensionSpec, check_run_date, scd2_a
 from dimsmith.plans.dimensions import FAMILY_A, DimensionJob
 from dimsmith.plans.fact import FACT_DDL, FactInputs, balance_fact
 from dimsmith.sources.schemas import OTHER
-from dimsmith.sources.sinks import VersionedTable, replace_partition, truncate_load
+from dimsmith.sources.sinks import VersionedTable, read_if_exists, replace_partition, truncate_load
 from dimsmith.sources.tables import Tables
 
 FACT_TABLES = {"columns": "ar_analyis_fct", "rows": "ar_analyis_fct_rows"}
@@ -68,21 +68,13 @@ class Warehouse:
 
     def fact(self, layout: str = "columns") -> DataFrame:
         """The fact table (every loaded report date)."""
-        try:
-            return self.spark.read.schema(FACT_DDL).parquet(self.fact_path(layout))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            return self.spark.createDataFrame([], FACT_DDL)
+        fact = read_if_exists(self.spark, self.fact_path(layout), FACT_DDL)
+        return fact if fact is not None else self.spark.createDataFrame([], FACT_DDL)
 
     def job_observations(self) -> DataFrame:
         """Start and end observations of every job this warehouse ran."""
-        try:
-            return self.spark.read.schema(OTHER["job_obs"]).parquet(self._obs_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            return self.spark.createDataFrame([], OTHER["job_obs"])
+        obs = read_if_exists(self.spark, self._obs_path, OTHER["job_obs"])
+        return obs if obs is not None else self.spark.createDataFrame([], OTHER["job_obs"])
 
     # ---- loading -------------------------------------------------------
     def staging_path(self, name: str, d: _dt.date) -> str:

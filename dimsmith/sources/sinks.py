@@ -12,13 +12,36 @@ simply loads again. Nothing is ever deleted, so earlier versions stay readable
 from __future__ import annotations
 
 import datetime as _dt
+import os
 import time
 import uuid
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+def maybe_exists(path: str) -> bool:
+    """False only when ``path`` is a local (or mounted) path that does not
+    exist; other filesystems are probed by the read itself."""
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        return os.path.exists(parsed.path if parsed.scheme else path)
+    return True
+
+
+def read_if_exists(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
+    """The Parquet table at ``path`` with schema ``ddl``, or None if absent."""
+    if not maybe_exists(path):
+        return None
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return None
+
+
 COMMIT_SCHEMA = (
     "tbl_nm string, label string, location string, segment string, seq bigint, committed_at timestamp_ntz"
 )
@@ -60,12 +83,8 @@ class VersionedTable:
     def commits(self) -> list[Commit]:
         """All commits, oldest first (a few rows of metadata)."""
         if self._commits is None:
-            try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log).collect()
-            except Exception as exc:  # no commit log yet
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                rows = []
+            log = read_if_exists(self.spark, self._log, COMMIT_SCHEMA)
+            rows = log.collect() if log is not None else []
             self._commits = sorted((Commit(r.label, r.location, r.seq, r.segment) for r in rows), key=lambda c: c.seq)
         return list(self._commits)
 

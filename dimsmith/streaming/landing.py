@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimsmith.sources.landing import key_of, landing_summary, read_curated
 from dimsmith.sources.schemas import schema_of
+from dimsmith.sources.sinks import read_if_exists
 
 LOG_DDL = "tbl_nm string, snap_dt date, raw_rows bigint, batch string"
 
@@ -30,12 +31,7 @@ class LandingSink:
         self.log = f"{self.root}/landing_log/{name}"
 
     def _read(self, path: str, ddl) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(ddl).parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            return None
+        return read_if_exists(self.spark, path, ddl)
 
     def recorded(self) -> DataFrame:
         log = self._read(self.log, LOG_DDL)

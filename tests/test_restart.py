@@ -109,3 +109,16 @@ def test_rerun_of_loaded_date_writes_no_version(spark, scratch):
     wh.load_dimension("cst_dim", days[1])
     assert wh.loaded_dates("cst_dim") == before
     assert rows_of(wh.dimension("cst_dim")) == snapshot
+
+
+def test_command_line_run_day_and_resume(spark, scratch):
+    from dimsmith.cli import main
+
+    src = data_dir("sf0.001")
+    day = Tables(spark, src).snap_dates()[0]
+    main(["run-day", "--source", src, "--root", f"{scratch}/wh", "--date", day.isoformat()])
+    wh = Warehouse(spark, Tables(spark, src), f"{scratch}/wh")
+    assert wh.fact().where(F.col("rpt_dt_dim_id") == day.year * 10000 + day.month * 100 + day.day).count() > 0
+    runs = wh.job_observations().count()
+    main(["run-day", "--source", src, "--root", f"{scratch}/wh", "--date", day.isoformat()])
+    assert Warehouse(spark, Tables(spark, src), f"{scratch}/wh").job_observations().count() == runs

@@ -53,7 +53,7 @@ def test_redelivered_observation_counts_once(spark):
     assert runlog.log_launches(twice).count() == 1
 
 
-@pytest.mark.parametrize("bucket", ["minute", "day"])
+@pytest.mark.parametrize("bucket", ["second", "hour", "day"])
 def test_bucketed_windows_do_not_change_results(spark, small_dir, bucket):
     from dimsmith.plans.reference_sql import load
     from dimsmith.sources.tables import Tables
