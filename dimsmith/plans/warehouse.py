@@ -223,14 +223,28 @@ class Warehouse:
         other._dims[name].adopt(mine.latest_commit(check_run_date(d).isoformat()), mine)
         return other
 
+    def verify_surrogate_keys(self) -> None:
+        """Fail if any surrogate key is held by two versions of a dimension
+        (a hash collision), so a build with one is never published."""
+        from dimsmith.plans.audits import surrogate_key_check
+
+        dims = {n: (self.dimension(n), j.spec.surrogate) for n, j in self.jobs.items() if j.spec.surrogate}
+        if not dims:
+            return
+        clashes = surrogate_key_check(dims).limit(10).collect()
+        if clashes:
+            raise ValueError(f"surrogate keys held by several versions: {[tuple(r) for r in clashes]}")
+
     def backfill(self, dates: list[_dt.date] | None = None, layouts: tuple[str, ...] = ("columns",)) -> "Warehouse":
-        """Load every extract date in ascending order, dimensions before facts."""
+        """Load every extract date in ascending order, dimensions before facts,
+        then verify that surrogate keys are unique."""
         days = sorted(self.tables.snap_dates() if dates is None else [check_run_date(x) for x in dates])
         with ThreadPoolExecutor(max_workers=1) as facts:
             pending = [self.run_day(d, layouts, fact_runner=facts) for d in days]
             for f in pending:
                 if f is not None:
                     f.result()
+        self.verify_surrogate_keys()
         return self
 
 

@@ -122,3 +122,19 @@ def test_command_line_run_day_and_resume(spark, scratch):
     runs = wh.job_observations().count()
     main(["run-day", "--source", src, "--root", f"{scratch}/wh", "--date", day.isoformat()])
     assert Warehouse(spark, Tables(spark, src), f"{scratch}/wh").job_observations().count() == runs
+
+
+def test_surrogate_collision_blocks(spark, scratch):
+    from dimsmith.sources.sinks import VersionedTable
+
+    tables = Tables(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, tables, scratch, {"ccy_dim": dims.FAMILY_A["ccy_dim"]})
+    wh.verify_surrogate_keys()
+    table = VersionedTable(spark, f"{scratch}/dims", "ccy_dim", dims.CCY_DIM.ddl())
+    clash = spark.createDataFrame(
+        [(1, "a", "A", None, dt.date(2022, 1, 1), dt.date(9999, 12, 31)), (1, "b", "B", None, dt.date(2022, 1, 1), dt.date(9999, 12, 31))],
+        dims.CCY_DIM.ddl(),
+    )
+    table.commit(clash, "2022-01-01")
+    with pytest.raises(ValueError, match="surrogate"):
+        Warehouse(spark, tables, scratch, {"ccy_dim": dims.FAMILY_A["ccy_dim"]}).verify_surrogate_keys()
