@@ -8,6 +8,8 @@ extract dates being landed are rewritten and a rerun replaces them exactly.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,14 +57,23 @@ def landing_summary(name: str, raw_counts: DataFrame, curated: DataFrame) -> Dat
 
 
 def land_snapshots(tables: Tables, curated_root: str, names: list[str] | None = None) -> DataFrame:
-    """Land every extract and summarise what was read and kept."""
-    out = None
-    for name in names or list(EXTRACTS):
-        raw = tables.checked(name)
+    """Land every extract (the tables concurrently, as independent jobs) and
+    summarise what was read and kept. Every file is checked against its
+    declared schema before anything is written."""
+    names = names or list(EXTRACTS)
+    raws = {name: tables.checked(name) for name in names}
+
+    def land(name: str) -> DataFrame:
+        raw = raws[name]
         path = f"{curated_root.rstrip('/')}/{name}"
         land_extract(raw, path)
         dates = raw.groupBy("snap_dt").agg(F.count(F.lit(1)).alias("raw_rows"))
         landed = read_curated(tables.spark, name, path).join(dates.select("snap_dt"), "snap_dt", "left_semi")
-        part = landing_summary(name, dates, landed)
-        out = part if out is None else out.unionByName(part)
+        return landing_summary(name, dates, landed)
+
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        parts = list(pool.map(land, names))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out

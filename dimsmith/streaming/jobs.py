@@ -62,9 +62,12 @@ def stream_snapshot_landing(spark: SparkSession, source_dir: str, max_files_per_
     """Extract files landed into curated tables; returns the landing summary."""
     root = _fresh(spark, source_dir, "stream-landing")
     t = Tables(spark, source_dir)
+    started = [
+        landing.stream_extract_landing(t.stream(name, max_files_per_trigger), name, root, f"{root}/_checkpoint/{name}")
+        for name in EXTRACTS
+    ]
     out = None
-    for name in EXTRACTS:
-        q, sink = landing.stream_extract_landing(t.stream(name, max_files_per_trigger), name, root, f"{root}/_checkpoint/{name}")
+    for q, sink in started:
         q.awaitTermination()
         part = sink.summary()
         out = part if out is None else out.unionByName(part)
