@@ -155,7 +155,10 @@ class Warehouse:
             base = max(time.time_ns(), self._last_obs_id + 1)
             self._last_obs_id = base + len(rows)
             data = [(base + i, j, d, r, st, now, state, now) for i, (j, d, r, st, state) in enumerate(rows)]
-            self.spark.createDataFrame(data, OTHER["job_obs"]).coalesce(1).write.mode("append").parquet(self._obs_path)
+            # Partitioned by business date: resuming a date reads only its rows.
+            self.spark.createDataFrame(data, OTHER["job_obs"]).coalesce(1).write.mode("append").partitionBy(
+                "etl_dt"
+            ).parquet(self._obs_path)
 
     def _finished_jobs(self, d: _dt.date) -> set[str]:
         obs = self.job_observations().where(F.col("etl_dt") == F.lit(d))
