@@ -8,8 +8,9 @@ Plan shape: the per-arrangement key rows are built first, each path joined on
 its own key, and all of them end keyed by ``(ar_id, snap_dt)``; the balance
 lines are joined to them last, on the same key, so the large line table is
 shuffled once. Adaptive execution splits the partition of an arrangement that
-holds a large share of the lines (the skew-join rule), and turns the join with
-the small currency dimension into a broadcast once its measured size is known.
+holds a large share of the lines (the skew-join rule). The currency lookup,
+where a few codes carry every line, is broadcast after a bounded row count
+and never shuffle-joined on the currency id unless it is too large.
 """
 
 from __future__ import annotations
