@@ -1,6 +1,6 @@
 """Reports over the raw tables: balances, relationships, extract changes.
 
-Each report is a function of DataFrames; ``dimsmith.plans.catalog`` binds
+Each report is a function of DataFrames; ``dimsmith.plans.report_jobs`` binds
 them to a source folder. Balance lines are aggregated per arrangement-day
 before they meet the relationship tables wherever the result allows it, so an
 arrangement holding a large share of the lines is reduced map-side instead of
