@@ -3,8 +3,7 @@ tables and returns its result as a DataFrame.
 
 The warehouse a source folder feeds is built once per application under the
 shared work folder (every extract date, dimensions then fact) and reused by
-the jobs and reports that read it; building it again resumes from what is
-already committed.
+the jobs and reports that read it.
 """
 
 from __future__ import annotations
@@ -32,8 +31,13 @@ _BUILD_LOCK = threading.Lock()
 
 
 def _root(spark: SparkSession, source_dir: str, purpose: str) -> str:
+    """Folder for this application's tables built from ``source_dir``. It is
+    keyed by the application too: a later application builds afresh rather
+    than resuming files another (possibly older) build left behind. A
+    ``Warehouse`` constructed with an explicit root is what resumes."""
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/{purpose}-{tag}"
+    app = spark.sparkContext.applicationId.replace("/", "_")
+    return f"{work_dir(spark)}/{purpose}-{tag}-{app}"
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:

@@ -30,7 +30,9 @@ class FactSink:
         days = [r[0] for r in lines.select("snap_dt").distinct().collect() if r[0] is not None]
         if not days:
             return
-        src = self.wh.fact_inputs()
+        # Versions valid on any of these dates are the open ones plus those
+        # closed after the earliest date: older history is not read.
+        src = self.wh.fact_inputs(min(days))
         keys = arrangement_keys(src, None, self.layout).where(F.col("snap_dt").isin(days))
         rows = fact_from_keys(lines.where(F.col("snap_dt").isin(days)), keys, src.ccy_dim)
         (
