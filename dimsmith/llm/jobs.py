@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimsmith.llm import bpe, warc
+from dimsmith.llm import bpe, quality, url_filters, warc
 from dimsmith.llm.common import new_folder, stored, table
 
 
@@ -20,3 +20,23 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     warc.write_archives(table(spark, source_dir, "pages"), folder)
     records = stored(warc.read_records(spark, folder, with_payload=False), "warc-records")
     return warc.captured_pages(warc.assemble(records))
+
+
+#: Hosts and path beginnings that pages are taken from, or not.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of every page."""
+    return url_filters.judge_urls(table(spark, source_dir, "pages"), url_filters.rule_table(spark, URL_RULES))
+
+
+def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text measures and the verdict of the quality rules for every document."""
+    return quality.judge(table(spark, source_dir, "documents"))
