@@ -4,8 +4,9 @@ takes a session and the folder and returns a DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dimsmith.llm import bpe, quality, url_filters, warc
+from dimsmith.llm import bpe, langid, quality, url_filters, warc
 from dimsmith.llm.common import new_folder, stored, table
 
 
@@ -40,3 +41,11 @@ def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
 def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text measures and the verdict of the quality rules for every document."""
     return quality.judge(table(spark, source_dir, "documents"))
+
+
+def identified_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model, limits = langid.train(docs.where("not held_out"))
+    return langid.identify(docs.select("doc_id", "text", "held_out"), model, limits).drop("text")
