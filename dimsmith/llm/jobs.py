@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimsmith.llm import bpe, langid, quality, url_filters, warc
+from dimsmith.llm import bpe, langid, quality, substring_dedup, url_filters, warc
 from dimsmith.llm.common import new_folder, stored, table
 
 
@@ -49,3 +49,9 @@ def identified_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     model, limits = langid.train(docs.where("not held_out"))
     return langid.identify(docs.select("doc_id", "text", "held_out"), model, limits).drop("text")
+
+
+def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    kept = substring_dedup.remove_repeats(table(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
