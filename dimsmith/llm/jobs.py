@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimsmith.llm import bpe, langid, quality, substring_dedup, url_filters, warc
+from dimsmith.llm import bpe, decontamination, langid, quality, substring_dedup, url_filters, warc
 from dimsmith.llm.common import new_folder, stored, table
 
 
@@ -55,3 +55,8 @@ def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
     kept = substring_dedup.remove_repeats(table(spark, source_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the items."""
+    return decontamination.overlaps(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
