@@ -57,28 +57,23 @@ class WordHasher:
         return mix((sums[n:] - sums[:-n]) * down[: len(words) - n + 1])
 
 
-def _bits(hashes: np.ndarray) -> list[np.ndarray]:
-    """Two bit numbers for each hash."""
-    return [hashes >> np.uint64(64 - FILTER_BITS), hashes & np.uint64((1 << FILTER_BITS) - 1)]
-
-
-def hash_filter(hashes: DataFrame, column: str) -> np.ndarray:
+def hash_filter(hashes: DataFrame, column: str, size: int = FILTER_BITS) -> np.ndarray:
     """A Bloom filter of the 64-bit hashes in a column. Its size never changes;
     more hashes only let more others through, so what passes must be checked by
-    a join. Spark sets the bits; at most 2**FILTER_BITS of them, packed by 64,
-    come to the driver."""
+    a join. Spark sets the bits; at most 2**size of them, packed by 64, come to
+    the driver."""
     h = F.col(column)
-    bits = F.array(F.shiftrightunsigned(h, 64 - FILTER_BITS), h.bitwiseAND(F.lit((1 << FILTER_BITS) - 1)))
+    bits = F.array(F.shiftrightunsigned(h, 64 - size), h.bitwiseAND(F.lit((1 << size) - 1)))
     bits = hashes.select(F.explode(bits).alias("bit"))
     packed = bits.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("word")).toArrow()
-    found = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    found = np.zeros(1 << (size - 6), np.int64)
     found[packed["at"].to_numpy()] = packed["word"].to_numpy()
     return found.view(np.uint64)
 
 
 def may_hold(filter_: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """False where a hash is surely not in the filter."""
-    found = np.ones(len(hashes), bool)
-    for bit in _bits(hashes):
+    found, size = np.ones(len(hashes), bool), len(filter_).bit_length() + 5
+    for bit in (hashes >> np.uint64(64 - size), hashes & np.uint64((1 << size) - 1)):
         found &= (filter_[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
     return found

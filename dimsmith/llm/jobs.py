@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimsmith.llm import bpe, decontamination, langid, quality, substring_dedup, url_filters, warc
+from dimsmith.llm import bpe, decontamination, langid, near_dedup, quality, substring_dedup, url_filters, warc
 from dimsmith.llm.common import new_folder, stored, table
 
 
@@ -60,3 +60,8 @@ def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the items."""
     return decontamination.overlaps(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their pairs of words."""
+    return near_dedup.near_duplicates(table(spark, source_dir, "documents"), n=2)
