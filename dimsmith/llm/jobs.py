@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimsmith.llm import bpe, decontamination, langid, near_dedup, quality, substring_dedup, url_filters, warc
+from dimsmith.llm import bpe, decontamination, langid, line_dedup, near_dedup, quality, substring_dedup, url_filters, warc
 from dimsmith.llm.common import new_folder, stored, table
 
 
@@ -65,3 +65,8 @@ def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their pairs of words."""
     return near_dedup.near_duplicates(table(spark, source_dir, "documents"), n=2)
+
+
+def without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones."""
+    return line_dedup.remove_lines(table(spark, source_dir, "documents").select("doc_id", "text"))
