@@ -34,6 +34,13 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def runs(word: Column, n: int) -> Column:
+    """A 64-bit hash for each run of ``n`` words of an array, or one for all of
+    them if there are fewer."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(word) - n, F.lit(0)))
+    return F.transform(starts, lambda i: F.xxhash64(*(F.get(word, i + k) for k in range(n))))
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path that no other run uses, in the folder all executors share."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimsmith.llm.common import let, stored, words
+from dimsmith.llm.common import let, runs, stored, words
 
 SHINGLE = 5
 #: The least similarity, in fifths.
@@ -28,16 +28,15 @@ HASH = (1 << 56) - 1
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """The lines that hold a word, with their words and a hash of these."""
+    """The lines that hold a word, without white space around them, and a hash
+    of each."""
     rows = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    rows = rows.select("doc_id", "line", words(F.col("content")).alias("words")).where(F.size("words") > 0)
-    return rows.withColumn("key", F.xxhash64("words"))
+    rows = rows.select("doc_id", "line", F.btrim("content", F.lit(" \t\r\x0b\x0c")).alias("content")).where("content != ''")
+    return rows.withColumn("key", F.xxhash64("content"))
 
 
-def _shingles(word: Column) -> Column:
-    """Hashes of the runs of SHINGLE words, or of the whole line if shorter."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(word) - (SHINGLE - 1), F.lit(1)))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(word, i, SHINGLE)))
+def _shingles(content: Column) -> Column:
+    return let(words(content), lambda w: runs(w, SHINGLE))
 
 
 def _packed(cells: DataFrame, size: int) -> Column:
@@ -57,18 +56,18 @@ def _byte(table: Column, at: Column) -> Column:
 def _commonness(lines: DataFrame) -> Column:
     """For each counter, 32 more than the log2 of how many shingles it has."""
     counter = F.shiftrightunsigned("shingle", 64 - COUNTERS)
-    counts = lines.select(F.explode(_shingles(F.col("words"))).alias("shingle")).groupBy(counter.alias("at")).agg(F.count("*").alias("n"))
+    counts = lines.select(F.explode(_shingles(F.col("content"))).alias("shingle")).groupBy(counter.alias("at")).agg(F.count("*").alias("n"))
     return _packed(counts.select("at", (F.floor(F.log2("n")) + 32).alias("byte")), 1 << COUNTERS)
 
 
-def _ordered(word: Column, commonness: Column) -> Column:
+def _ordered(content: Column, commonness: Column) -> Column:
     """The distinct shingles of a line, rarest first."""
 
     def ranked(h: Column) -> Column:
         level = F.ascii(commonness.substr(F.shiftrightunsigned(h, 64 - COUNTERS).cast("int") + 1, F.lit(1)).cast("string"))
         return F.shiftleft(level.cast("long"), 56).bitwiseOR(h.bitwiseAND(F.lit(HASH)))
 
-    return F.sort_array(F.array_distinct(F.transform(_shingles(word), ranked)))
+    return F.sort_array(F.array_distinct(F.transform(_shingles(content), ranked)))
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     n = F.size("ordered")
     reach = n - F.ceil(n * SIMILAR / 5).cast("int") + 1
     first = F.min(F.struct("doc_id", "line", "n", "prefix")).alias("first")
-    ordered = lines.withColumn("ordered", _ordered(F.col("words"), commonness))
+    ordered = lines.withColumn("ordered", _ordered(F.col("content"), commonness))
     sets = ordered.select("key", "doc_id", "line", n.alias("n"), F.slice("ordered", F.lit(1), reach).alias("prefix")).groupBy("key").agg(first)
     entries = sets.select("key", F.col("first.n").alias("n"), F.posexplode("first.prefix").alias("at", "shingle"))
 
@@ -94,7 +93,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     at, bit = F.shiftrightunsigned("key", 67 - LINE_BITS), F.expr(f"shiftleft(1, int(shiftrightunsigned(key, {64 - LINE_BITS}) & 7))")
     table = _packed(keys.groupBy(at.alias("at")).agg(F.bit_or(bit).alias("byte")), 1 << (LINE_BITS - 3))
     taking_part = _byte(table, at).bitwiseAND(bit) != 0
-    full = lines.where(taking_part).select("key", F.struct("doc_id", "line").alias("place"), F.array_distinct(_shingles(F.col("words"))).alias("set"))
+    full = lines.where(taking_part).select("key", F.struct("doc_id", "line").alias("place"), F.array_distinct(_shingles(F.col("content"))).alias("set"))
     full = stored(full.join(keys, "key", "left_semi").groupBy("key").agg(F.min(F.struct("place", "set")).alias("v")), "line-sets")
     for side in ("a", "b"):
         pairs = pairs.join(full.select(F.col("key").alias(side), F.col("v").alias(f"{side}_line")), side)
@@ -107,7 +106,7 @@ def remove_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with ``text`` less its
     later lines, and with ``n_removed``, their number.
 
-    A line goes if a line before it, by doc_id and place, has the same words or
+    A line goes if a line before it, by doc_id and place, has the same text or
     a similarity of four fifths or more; all lines are judged as they were
     given, kept or not. Lines without a word stay. A NULL text stays NULL, and
     rows without an id stay as they are. Rows that share an id are cut alike. A

@@ -13,7 +13,7 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimsmith.llm.common import let, words
+from dimsmith.llm.common import let, runs, words
 
 WINDOW = 5
 Measures = dict[str, Column]
@@ -21,8 +21,6 @@ Measures = dict[str, Column]
 
 def _repeated_words(word: Column) -> Column:
     """Words inside windows of ``WINDOW`` words that occur at least twice."""
-    starts = F.when(F.size(word) >= WINDOW, F.sequence(F.lit(1), F.size(word) - (WINDOW - 1))).otherwise(F.array().cast("array<int>"))
-
     def covered(places: Column) -> Column:
         """Words under windows that begin at these ordered places."""
         gaps = F.transform(places, lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get(places, i + 1) - p, F.lit(WINDOW))))
@@ -39,7 +37,7 @@ def _repeated_words(word: Column) -> Column:
         pairs = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("place")))
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(F.sort_array(pairs), repeated))
 
-    return let(F.transform(starts, lambda i: F.xxhash64(F.slice(word, i, WINDOW))), over)
+    return F.when(F.size(word) < WINDOW, 0).otherwise(let(runs(word, WINDOW), over))
 
 
 def measures(text: Column) -> Measures:
