@@ -21,8 +21,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Every document, its text and length less the lines of earlier ones."""
-    cut = line_dedup.remove_lines(docs)
+    """The documents less the lines of earlier ones; one of which no word is
+    left goes."""
+    cut = line_dedup.remove_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]") | (F.col("n_removed") == 0))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
