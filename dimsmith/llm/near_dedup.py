@@ -26,8 +26,8 @@ from dimsmith.llm.hashing import WordHasher, hash_filter, may_hold
 KEPT, LISTED = 64, 28
 #: Sets that differ and are 0.8 alike share this many shingles at least.
 SHARED = 4
-#: How far below the threshold an estimate may lie (five standard errors).
-SLACK = 0.25
+#: How far below its expectation an estimate may lie: standard errors allowed.
+ERRORS = 5
 #: A retained value is rarer than another if fewer of these counts reach it;
 #: with each, the log2 of the bits in its filter.
 RARITY = ((2, 28), (8, 26), (64, 24), (512, 22), (4096, 20), (32768, 20))
@@ -146,6 +146,17 @@ def _sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     return sets.join(wanted, "doc_id", "left_semi")
 
 
+def _least_common(percent: int):
+    """How many listed values two sets a and b have in common, at the least, if
+    they are similar. The rest of the larger sketch is what sets of these sizes
+    may differ in, give or take ERRORS standard errors."""
+    larger = F.greatest("a.n_shingles", "b.n_shingles")
+    same = percent / (100 + percent) * (F.col("a.n_shingles") + F.col("b.n_shingles")) / larger
+    kept = F.least(larger, F.lit(KEPT))
+    differ = kept * (1 - same) + ERRORS * F.sqrt(kept * same * (1 - same))
+    return F.greatest(F.lit(SHARED), F.least(larger, F.lit(LISTED)) - differ)
+
+
 def links(docs: DataFrame, sketches: DataFrame, n: int, percent: int) -> DataFrame:
     """Edges (a, b) that connect the same documents as all pairs with a
     similarity of ``percent`` or more would."""
@@ -156,17 +167,19 @@ def links(docs: DataFrame, sketches: DataFrame, n: int, percent: int) -> DataFra
     bundles = met.groupBy("doc_id").agg(F.max_by("head", F.struct("n", -F.col("head"))).alias("bundle"))
     listed = stored(listed.join(bundles, "doc_id", "left").withColumn("bundle", F.coalesce("bundle", "doc_id")), "bundled")
 
-    across = listed.select("doc_id", "bundle", "listed", F.explode("listed").alias("value"))
+    across = listed.select("doc_id", "bundle", "n_shingles", "listed", F.explode("listed").alias("value"))
     mixed = across.groupBy("value").agg(F.min("bundle").alias("low"), F.max("bundle").alias("high")).where("low < high").select("value")
     across = across.join(mixed, "value")
     a, b = across.alias("a"), across.alias("b")
     common = F.array_intersect("a.listed", "b.listed")
-    once = (F.size(common) >= SHARED) & (F.element_at(common, 1) == F.col("a.value"))
-    pairs = a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.bundle") != F.col("b.bundle")) & once)
+    once = (F.size(common) >= _least_common(percent)) & (F.element_at(common, 1) == F.col("a.value"))
+    sizes_fit = 100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")
+    apart = (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.bundle") != F.col("b.bundle")) & sizes_fit
+    pairs = a.join(b, (F.col("a.value") == F.col("b.value")) & apart & once)
     pairs = pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
     for side in ("a", "b"):
         pairs = pairs.join(listed.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
-    pairs = stored(pairs.where(_estimate("a_sketch", "b_sketch") >= percent / 100 - SLACK).select("a", "b"), "pairs")
+    pairs = stored(pairs.where(_estimate("a_sketch", "b_sketch") >= percent / 100 - ERRORS * (percent / 100 * (1 - percent / 100) / KEPT) ** 0.5).select("a", "b"), "pairs")
 
     sizes = listed.groupBy("bundle").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
     parts = F.greatest(F.ceil(F.col("n") / BLOCK_DOCS), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int")
