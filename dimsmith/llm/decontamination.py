@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from dimsmith.llm.hashing import WordHasher, hash_filter, may_hold, mix
 
@@ -74,7 +75,7 @@ def seeds(df: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame
     return df.select(key, F.explode(found("text")).alias("seed")).select(key, "seed.*")
 
 
-@F.arrow_udf("int")
+@F.arrow_udf(IntegerType())
 def equal_words(ours: pa.Array, theirs: pa.Array) -> pa.Array:
     """The most equal words in COMPARED aligned ones that hold the hit, or in
     the whole item where it is shorter."""

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from dimsmith.llm.components import connected_components
 from dimsmith.llm.common import stored
@@ -120,7 +121,7 @@ def _linked(percent: int):
     return linked
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def _estimate(ours: pa.Array, theirs: pa.Array) -> pa.Array:
     """The similarity of two sets: the share of the smallest hashes of their
     union that both sketches retain."""

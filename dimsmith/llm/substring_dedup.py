@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from dimsmith.llm.common import stored
 from dimsmith.llm.hashing import WordHasher, hash_filter, may_hold
@@ -37,7 +38,7 @@ def encoded(text: pa.Scalar) -> bytes:
     return (text.as_py() or "").encode()
 
 
-@F.arrow_udf("n_words int, whole long, blocks array<long>")
+@F.arrow_udf(StructType().add("n_words", IntegerType()).add("whole", LongType()).add("blocks", ArrayType(LongType())))
 def _cut(texts: pa.Array) -> pa.Array:
     """Number of words, a hash of all of them, and the hashes of the blocks."""
     hasher, rows = WordHasher(), []
@@ -105,7 +106,7 @@ def repeated_runs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return copies, later
 
 
-@F.arrow_udf("n_words long, n_removed long, kept string")
+@F.arrow_udf(StructType().add("n_words", LongType()).add("n_removed", LongType()).add("kept", StringType()))
 def _without(texts: pa.Array, places: pa.Array, copies: pa.Array) -> pa.Array:
     """The words left over, joined by one space."""
     rows = []
