@@ -12,32 +12,22 @@ simply loads again. Nothing is ever deleted, so earlier versions stay readable
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import time
 import uuid
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-def maybe_exists(path: str) -> bool:
-    """False only when ``path`` is a local (or mounted) path that does not
-    exist; other filesystems are probed by the read itself."""
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return os.path.exists(parsed.path if parsed.scheme else path)
-    return True
-
 
 def read_if_exists(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
-    """The Parquet table at ``path`` with schema ``ddl``, or None if absent."""
-    if not maybe_exists(path):
-        return None
+    """The Parquet table at ``path``, on any file system, with schema ``ddl``,
+    or None if the path does not exist."""
     try:
         return spark.read.schema(ddl).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 

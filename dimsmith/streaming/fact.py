@@ -3,8 +3,8 @@
 Each micro-batch resolves the key rows of the arrangement-days its lines fall
 on (only those dates: the date filter reaches the extract scans) from the
 warehouse's current dimensions, whose versions keep every line's own date
-answerable, and appends the fact rows partitioned by report date and batch
-id. A replayed batch overwrites exactly its own partitions (dynamic partition
+answerable, and appends the fact rows partitioned by report date, stream
+and batch. A replayed batch overwrites exactly its own partitions (dynamic partition
 overwrite), so every batch's rows appear once; readers drop the batch column.
 """
 
@@ -16,12 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimsmith.plans.fact import FACT_COLUMNS, arrangement_keys, fact_from_keys
 from dimsmith.plans.warehouse import Warehouse
+from dimsmith.streaming.batches import BatchLabels
 
-BATCH = "batch_id"
+BATCH = "batch"
 
 
 class FactSink:
-    def __init__(self, wh: Warehouse, out: str, layout: str = "columns"):
+    def __init__(self, wh: Warehouse, out: str, checkpoint: str | None = None, layout: str = "columns"):
+        self.label = BatchLabels(wh.spark, checkpoint)
         self.wh = wh
         self.out = out
         self.layout = layout
@@ -36,7 +38,7 @@ class FactSink:
         keys = arrangement_keys(src, None, self.layout).where(F.col("snap_dt").isin(days))
         rows = fact_from_keys(lines.where(F.col("snap_dt").isin(days)), keys, src.ccy_dim)
         (
-            rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            rows.withColumn(BATCH, F.lit(self.label(batch_id)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("rpt_dt_dim_id", BATCH)
@@ -53,6 +55,6 @@ def stream_balance_fact(
     lines: DataFrame, wh: Warehouse, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start appending fact rows of arriving lines to ``out``."""
-    w = lines.writeStream.foreachBatch(FactSink(wh, out)).option("checkpointLocation", checkpoint)
+    w = lines.writeStream.foreachBatch(FactSink(wh, out, checkpoint)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()

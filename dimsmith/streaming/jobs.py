@@ -45,7 +45,7 @@ def stream_state_counts(spark: SparkSession, source_dir: str, max_files_per_trig
     root = _fresh(spark, source_dir, "stream-counts")
     obs = Tables(spark, source_dir).stream("job_obs", max_files_per_trigger)
     runlog_stream.stream_state_counts(obs, root, f"{root}/_checkpoint").awaitTermination()
-    return runlog_stream.SnapshotSink(spark, root, "state_counts", runlog_stream.STATE_COUNTS_DDL).table.current()
+    return runlog_stream.StateCountsSink(spark, root).table.current()
 
 
 def stream_balance_fact(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

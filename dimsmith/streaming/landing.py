@@ -4,7 +4,7 @@ Each micro-batch keeps the rows that satisfy the declared schema's required
 columns (the rest go to a rejects table), removes rows already present in the
 curated partitions it touches (only those partitions are read), appends the
 new distinct rows, and records how many rows it read per extract date. The
-record is written last and carries the batch id, so a batch replayed after a
+record is written last and carries the stream and batch id, so a batch replayed after a
 crash finds its rows already landed and records its counts once.
 """
 
@@ -17,12 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from dimsmith.sources.landing import key_of, landing_summary, read_curated
 from dimsmith.sources.schemas import schema_of
 from dimsmith.sources.sinks import read_if_exists
+from dimsmith.streaming.batches import BatchLabels
 
 LOG_DDL = "tbl_nm string, snap_dt date, raw_rows bigint, batch string"
 
 
 class LandingSink:
-    def __init__(self, spark: SparkSession, name: str, root: str):
+    def __init__(self, spark: SparkSession, name: str, root: str, checkpoint: str | None = None):
+        self.label = BatchLabels(spark, checkpoint)
         self.spark = spark
         self.name = name
         self.root = root.rstrip("/")
@@ -38,7 +40,7 @@ class LandingSink:
         return log if log is not None else self.spark.createDataFrame([], LOG_DDL)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id:012d}"
+        label = self.label(batch_id)
         if self.recorded().where(F.col("batch") == label).limit(1).count():
             return
         ok = F.col(key_of(self.name)).isNotNull() & F.col("snap_dt").isNotNull()
@@ -73,7 +75,7 @@ def stream_extract_landing(
     extract: DataFrame, name: str, root: str, checkpoint: str, available_now: bool = True
 ) -> tuple[StreamingQuery, LandingSink]:
     """Start landing a stream of one extract's files under ``root``."""
-    sink = LandingSink(extract.sparkSession, name, root)
+    sink = LandingSink(extract.sparkSession, name, root, checkpoint)
     w = extract.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start(), sink

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,10 +59,22 @@ def test_run_log_stream_with_restart_and_replay(spark, scratch):
     assert len(sink.table.labels()) == 5
     want = rows_of(runlog.upsert_log(None, obs))
     assert rows_of(sink.table.current()) == want
-    # Replaying committed batches (here with other content) changes nothing.
-    sink(obs.limit(0), 0)
-    sink(obs.orderBy("observed_at").limit(10), 3)
-    assert rows_of(runlog_stream.RunLogSink(spark, root).table.current()) == want
+    # Replaying committed batches changes nothing.
+    replay = runlog_stream.RunLogSink(spark, root, cp)
+    replay(obs, 3)
+    assert len(replay.table.labels()) == 5 and rows_of(replay.table.current()) == want
+
+
+def test_a_second_checkpoint_adds_its_rows(spark, scratch):
+    obs = Tables(spark, ODD).table("job_obs")
+    staged = _feed(obs, f"{scratch}/staged", 2, "ingested_at")
+    for k, part in enumerate(staged):
+        _arrive([part], f"{scratch}/feed{k}")
+        stream = lambda: _stream(spark, f"{scratch}/feed{k}", "job_obs")
+        runlog_stream.stream_run_log(stream(), f"{scratch}/log", f"{scratch}/log-cp{k}").awaitTermination()
+        runlog_stream.stream_state_counts(stream(), f"{scratch}/counts", f"{scratch}/counts-cp{k}").awaitTermination()
+    assert rows_of(runlog_stream.RunLogSink(spark, f"{scratch}/log").table.current()) == rows_of(runlog.upsert_log(None, obs))
+    assert rows_of(runlog_stream.StateCountsSink(spark, f"{scratch}/counts").table.current()) == rows_of(_state_counts(obs))
 
 
 def test_late_observation_never_replaces_newer(spark, scratch):
@@ -85,20 +98,26 @@ def test_batch_status_stream(spark, scratch):
     assert rows_of(got) == rows_of(runlog.batch_done(obs).select("etl_dt", "jobs", "finished_jobs", "done"))
 
 
-def test_state_counts_stream_counts_redeliveries_once(spark, scratch):
+def _state_counts(obs: DataFrame) -> DataFrame:
+    return obs.dropDuplicates(["obs_id"]).groupBy("job_nm", "state").agg(
+        F.count(F.lit(1)).alias("observations"), F.max("observed_at").alias("last_observed_at")
+    )
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_state_counts_stream_counts_redeliveries_once(spark, scratch, newest_first):
     obs = Tables(spark, ODD).table("job_obs")
     assert obs.count() > obs.select("obs_id").distinct().count()
     staged = _feed(obs, f"{scratch}/staged", 4, "ingested_at")
+    staged = staged[::-1] if newest_first else staged
     watched, root, cp = f"{scratch}/feed", f"{scratch}/counts", f"{scratch}/cp"
     _arrive(staged[:2], watched)
     runlog_stream.stream_state_counts(_stream(spark, watched, "job_obs"), root, cp).awaitTermination()
     _arrive(staged[2:], watched)
     runlog_stream.stream_state_counts(_stream(spark, watched, "job_obs"), root, cp).awaitTermination()
-    got = runlog_stream.SnapshotSink(spark, root, "state_counts", runlog_stream.STATE_COUNTS_DDL).table.current()
-    want = obs.dropDuplicates(["obs_id"]).groupBy("job_nm", "state").agg(
-        F.count(F.lit(1)).alias("observations"), F.max("observed_at").alias("last_observed_at")
-    )
-    assert rows_of(got) == rows_of(want)
+    sink = runlog_stream.StateCountsSink(spark, root, cp)
+    sink(obs, 0)
+    assert rows_of(sink.table.current()) == rows_of(_state_counts(obs))
 
 
 def test_fact_stream_equals_backfill(spark, scratch):
@@ -114,7 +133,7 @@ def test_fact_stream_equals_backfill(spark, scratch):
     assert rows_of(fact_stream.read_fact(spark, out)) == rows_of(wh.fact())
     # A replayed batch rewrites its own rows only (batch 0 read the first file).
     first = sorted(f for f in os.listdir(watched) if f.startswith("part1-"))[0]
-    fact_stream.FactSink(wh, out)(spark.read.parquet(f"{watched}/{first}"), 0)
+    fact_stream.FactSink(wh, out, cp)(spark.read.parquet(f"{watched}/{first}"), 0)
     assert rows_of(fact_stream.read_fact(spark, out)) == rows_of(wh.fact())
 
 
