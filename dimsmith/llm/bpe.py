@@ -12,16 +12,17 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from array import array
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How texts are cut before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The same for Spark, where \s only stands for ASCII white space.
+SPACES = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+SPARK_PATTERN = PATTERN.replace(r"\S", f"[^{SPACES}]").replace(r"[^\s", f"[^{SPACES}").replace(r"\s", f"[{SPACES}]")
 #: Pieces a Python worker remembers before it starts afresh.
 REMEMBERED = 400_000
 #: Pieces of more bytes are merged through a heap.
@@ -96,23 +97,27 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
     shared = docs.sparkSession.sparkContext.broadcast((ranks, {}))
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        (table, known), cut = shared.value, regex.compile(PATTERN).findall
-        flat, ends = array("i"), np.zeros(len(texts) + 1, np.int64)
-        for row, value in enumerate(texts, 1):
-            for piece in cut(value.as_py() or ""):
-                found = known.get(piece)
-                if found is None:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    found = merge(piece.encode(), table)
-                    if len(piece) <= LONG_PIECE:
-                        known[piece] = found
-                flat.extend(found)
-            ends[row] = len(flat)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
-
-    return docs.withColumn(ids, encoded(text))
+    def encoded(rows: pa.Array) -> pa.Array:
+        table, known = shared.value
+        pieces = rows.flatten().dictionary_encode()
+        merged = []
+        for piece in pieces.dictionary.to_pylist():
+            found = known.get(piece)
+            if found is None:
+                if len(known) >= REMEMBERED:
+                    known.clear()
+                found = merge(piece.encode(), table)
+                if len(piece) <= LONG_PIECE:
+                    known[piece] = found
+            merged.append(found)
+        ids = pa.array(merged, pa.list_(pa.int32())).take(pieces.indices)
+        # A text ends where its last piece ends.
+        ends = np.concatenate(([0], np.cumsum(rows.value_lengths().to_numpy())))
+        ends = np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy())))[ends]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.flatten())
+
+    cut = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPARK_PATTERN), F.lit(0))
+    return docs.withColumn(ids, encoded(cut))
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", data: str = "decoded") -> DataFrame:

@@ -106,3 +106,11 @@ def test_texts_without_letters_have_no_language(spark):
     got = {r.doc_id: r for r in langid.identify(docs, *langid.train(docs)).collect()}
     assert (got[3].lang_pred, got[4].lang_pred, got[3].score) == ("und", "und", 0.0)
     assert {r.lang_pred for r in langid.identify(docs, *langid.train(docs.limit(0))).collect()} == {"und"}
+
+
+def test_pieces_are_cut_alike_in_every_script(spark):
+    ranks = bpe.read_ranks(bpe.ranks_path())
+    encoder = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["a  b 　c", "it's 12½ ١x  \n\n y ", "漢字かな 한국어", "é 😀😀 \x1c\x1d​.", "\x85  _'ll", "<|endoftext|> $$$"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.text: r.token_ids for r in bpe.encode(rows, ranks).collect()} == {t: encoder.encode_ordinary(t) for t in texts}
