@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimsmith.llm.common import let, stored
+
 END = "\r\n\r\n"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORD = pa.schema(
@@ -33,13 +35,15 @@ BATCH_BYTES = 8 << 20
 
 def sha1_base32(data: Column) -> Column:
     """The SHA-1 of binary data or text in upper-case base32."""
-    digest = F.sha1(data)
 
-    def four(group: Column) -> Column:
-        number = F.conv(digest.substr(group * 5 + 1, F.lit(5)), 16, 10).cast("int")
+    def four(number: Column) -> Column:
         return F.concat(*(F.lit(BASE32).substr(F.shiftright(number, k).bitwiseAND(31) + 1, F.lit(1)) for k in (15, 10, 5, 0)))
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), four), "")
+    def spelled(digest: Column) -> Column:
+        numbers = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.conv(digest.substr(i * 5 + 1, F.lit(5)), 16, 10).cast("int"))
+        return F.array_join(F.transform(numbers, four), "")
+
+    return let(F.sha1(data), spelled)
 
 
 def _record_id(kind: str, page_id: Column) -> Column:
@@ -73,6 +77,8 @@ def write_archives(
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), payload.alias("payload"))
     digested = rows.select("page_id", F.sha1("payload").alias("sha1")).where(F.octet_length("payload") >= revisit_from_bytes)
     shared = digested.groupBy("sha1").agg(F.max("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # As a written table its size is known, and Spark only moves the pages if it is large.
+    shared = stored(shared, "shared-payloads")
     revisit = F.coalesce(F.col("page_id") < F.col("first_id"), F.lit(False)) & (F.octet_length("payload") >= revisit_from_bytes)
     rows = (
         rows.withColumn("sha1", F.sha1("payload"))
