@@ -70,36 +70,56 @@ def _ordered(content: Column, commonness: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(_shingles(content), ranked)))
 
 
+def _fits(a: str, b: str) -> Column:
+    """Whether sizes, and the places of a shingle that two lines share, leave
+    room for a similarity of SIMILAR fifths."""
+    (n, at), (m, to) = ((F.col(f"{side}.n"), F.col(f"{side}.at")) for side in (a, b))
+    most = F.least(n - at, m - to)  # shared from here on; places start at 0
+    return (5 * F.least(n, m) >= SIMILAR * F.greatest(n, m)) & ((5 + SIMILAR) * most >= SIMILAR * (n + m))
+
+
+def _confirmed(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``key`` of each line that is similar to an earlier one of ``pairs``
+    (earlier, later), on full sets of shingles."""
+    pairs = stored(pairs.distinct(), "line-pairs")
+    keys = pairs.select(F.explode(F.array("earlier", "later")).alias("key")).distinct()
+    at, bit = F.shiftrightunsigned("key", 67 - LINE_BITS), F.expr(f"shiftleft(1, int(shiftrightunsigned(key, {64 - LINE_BITS}) & 7))")
+    table = _packed(keys.groupBy(at.alias("at")).agg(F.bit_or(bit).alias("byte")), 1 << (LINE_BITS - 3))
+    taking_part = lines.where(_byte(table, at).bitwiseAND(bit) != 0).select("key", "content")
+    full = taking_part.join(keys, "key", "left_semi").dropDuplicates(["key"])
+    full = stored(full.select("key", F.array_distinct(_shingles(F.col("content"))).alias("set")), "line-sets")
+    for side in ("earlier", "later"):
+        pairs = pairs.join(full.select(F.col("key").alias(side), F.col("set").alias(f"{side}_set")), side)
+    shared = F.size(F.array_intersect("earlier_set", "later_set"))
+    similar = (5 + SIMILAR) * shared >= SIMILAR * (F.size("earlier_set") + F.size("later_set"))
+    return pairs.where(similar).select(F.col("later").alias("key")).distinct()
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """The keys of lines that an earlier, different line is similar to."""
+    """The keys of lines that an earlier, different line is similar to.
+
+    Lines first meet only the earliest line of their size that has one of their
+    shingles. Those similar to it are settled, so that the many variants of a
+    line don't all meet each other; the others meet every earlier line."""
     commonness = _commonness(lines)
     n = F.size("ordered")
     reach = n - F.ceil(n * SIMILAR / 5).cast("int") + 1
-    first = F.min(F.struct("doc_id", "line", "n", "prefix")).alias("first")
     ordered = lines.withColumn("ordered", _ordered(F.col("content"), commonness))
-    sets = ordered.select("key", "doc_id", "line", n.alias("n"), F.slice("ordered", F.lit(1), reach).alias("prefix")).groupBy("key").agg(first)
-    entries = sets.select("key", F.col("first.n").alias("n"), F.posexplode("first.prefix").alias("at", "shingle"))
-
-    a, b = entries.alias("a"), entries.alias("b")
-    size_fits = 5 * F.col("a.n") >= SIMILAR * F.col("b.n")
-    most = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))  # shared from here on; places start at 0
-    place_fits = (5 + SIMILAR) * most >= SIMILAR * (F.col("a.n") + F.col("b.n"))
-    # The smaller line comes first, so that each pair meets once.
-    smaller = (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.key") < F.col("b.key")))
-    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & smaller & size_fits & place_fits)
-    pairs = stored(met.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct(), "line-pairs")
-
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    at, bit = F.shiftrightunsigned("key", 67 - LINE_BITS), F.expr(f"shiftleft(1, int(shiftrightunsigned(key, {64 - LINE_BITS}) & 7))")
-    table = _packed(keys.groupBy(at.alias("at")).agg(F.bit_or(bit).alias("byte")), 1 << (LINE_BITS - 3))
-    taking_part = _byte(table, at).bitwiseAND(bit) != 0
-    full = lines.where(taking_part).select("key", F.struct("doc_id", "line").alias("place"), F.array_distinct(_shingles(F.col("content"))).alias("set"))
-    full = stored(full.join(keys, "key", "left_semi").groupBy("key").agg(F.min(F.struct("place", "set")).alias("v")), "line-sets")
-    for side in ("a", "b"):
-        pairs = pairs.join(full.select(F.col("key").alias(side), F.col("v").alias(f"{side}_line")), side)
-    shared = F.size(F.array_intersect("a_line.set", "b_line.set"))
-    similar = pairs.where((5 + SIMILAR) * shared >= SIMILAR * (F.size("a_line.set") + F.size("b_line.set")))
-    return similar.select(F.when(F.col("a_line.place") < F.col("b_line.place"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()
+    sets = ordered.select("key", "doc_id", "line", n.alias("n"), F.slice("ordered", F.lit(1), reach).alias("prefix"))
+    sets = stored(sets.groupBy("key").agg(F.min(F.struct("doc_id", "line", "n", "prefix")).alias("first")), "line-prefixes")
+    place = F.struct("first.doc_id", "first.line").alias("place")
+    entries = sets.select("key", place, F.col("first.n").alias("n"), F.posexplode("first.prefix").alias("at", "shingle"))
+
+    heads = entries.groupBy("shingle", "n").agg(F.min(F.struct("place", "key", "at")).alias("head"), F.count("*").alias("met")).where("met > 1")
+    heads = stored(heads.select("shingle", "n", "head.*"), "line-heads")
+    a, b = heads.alias("a"), entries.alias("b")
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.n") == F.col("b.n")) & (F.col("a.key") != F.col("b.key")) & _fits("a", "b"))
+    pair = F.col("a.key").alias("earlier"), F.col("b.key").alias("later")
+    settled = stored(_confirmed(lines, met.select(*pair)), "settled-lines")
+
+    a, b = entries.alias("a"), entries.join(settled, "key", "left_anti").alias("b")
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.place") < F.col("b.place")) & _fits("a", "b"))
+    return settled.union(_confirmed(lines, met.select(*pair)))
 
 
 def remove_lines(docs: DataFrame, text: str = "text") -> DataFrame:
