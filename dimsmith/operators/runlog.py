@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimsmith.functions.expr import log_time
+
 # Status codes of the run log, by job state.
 RUNNING_STATES = ("RUNNING",)  # logged, code 0, not finished
 FAILED_STATES = ("FAILED", "ERROR", "TIMEOUT")  # logged, code -1, finished
@@ -76,8 +78,9 @@ def _order(*cols: str) -> Column:
 
 def log_launches(obs: DataFrame) -> DataFrame:
     """One launch row per run: status 0 whatever the state, end time equal to
-    start time, and the state of the run's earliest observation."""
-    first = unique_observations(obs).groupBy("run_id").agg(
+    start time, both to the second, and the state of the run's earliest
+    observation. Repeats of an observation change nothing."""
+    first = obs.groupBy("run_id").agg(
         F.min_by(F.struct("job_nm", "etl_dt", "start_time", "state"), _order("observed_at", "obs_id")).alias("f")
     )
     return first.select(
@@ -86,8 +89,8 @@ def log_launches(obs: DataFrame) -> DataFrame:
         "run_id",
         F.lit(0).cast("int").alias("status_code"),
         F.col("f.etl_dt").alias("log_dt"),
-        F.col("f.start_time").alias("start_time"),
-        F.col("f.start_time").alias("end_time"),
+        log_time("f.start_time").alias("start_time"),
+        log_time("f.start_time").alias("end_time"),
         F.col("f.state").alias("state"),
     )
 
@@ -126,7 +129,7 @@ def upsert_log(log: DataFrame | None, obs: DataFrame) -> DataFrame:
 
 def latest_per_job(obs: DataFrame, by: tuple[str, ...] = ("etl_dt",)) -> DataFrame:
     """Latest observation of any state per job and date, with its finished flag."""
-    best = unique_observations(obs).groupBy(*by, "job_nm").agg(
+    best = obs.groupBy(*by, "job_nm").agg(
         F.max_by(F.struct("state", "observed_at", "obs_id"), _order("observed_at", "obs_id")).alias("b")
     )
     return best.select(*by, "job_nm", "b.state", "b.observed_at", "b.obs_id", is_finished("b.state").alias("finished"))
@@ -177,9 +180,8 @@ def run_state_transitions(obs: DataFrame, bucket: str = "minute") -> DataFrame:
 
 def job_run_durations(obs: DataFrame) -> DataFrame:
     """Per run: first finished observation, its state, and seconds from start."""
-    o = unique_observations(obs)
     fin = F.when(is_finished(), F.struct("observed_at", "obs_id", "state"))
-    agg = o.groupBy("run_id").agg(
+    agg = obs.groupBy("run_id").agg(
         F.min_by(F.struct("job_nm", "etl_dt", "start_time"), _order("observed_at", "obs_id")).alias("r"),
         F.min(fin).alias("f"),
     )
@@ -196,8 +198,7 @@ def job_run_durations(obs: DataFrame) -> DataFrame:
 
 def job_failure_summary(obs: DataFrame) -> DataFrame:
     """Per job: runs, failed, succeeded and unfinished runs, retried dates."""
-    o = unique_observations(obs)
-    runs = o.groupBy("job_nm", "etl_dt", "run_id").agg(
+    runs = obs.groupBy("job_nm", "etl_dt", "run_id").agg(
         F.max(F.col("state").isin(*FAILED_STATES)).alias("failed"),
         F.max(F.col("state") == "SUCCEEDED").alias("succeeded"),
         F.max(is_finished()).alias("finished"),
@@ -225,8 +226,7 @@ def batch_completion_time(obs: DataFrame) -> DataFrame:
     over the date's distinct times finds the first moment all are finished."""
     from pyspark.sql import Window
 
-    o = unique_observations(obs)
-    per_tick = o.groupBy("etl_dt", "job_nm", "observed_at").agg(
+    per_tick = obs.groupBy("etl_dt", "job_nm", "observed_at").agg(
         F.max_by(is_finished(), F.col("obs_id")).alias("fin")
     )
     wj = Window.partitionBy("etl_dt", "job_nm").orderBy("observed_at")
@@ -236,7 +236,7 @@ def batch_completion_time(obs: DataFrame) -> DataFrame:
     ticks = delta.groupBy("etl_dt", "observed_at").agg(F.sum("d").alias("d"))
     wd = Window.partitionBy("etl_dt").orderBy("observed_at").rowsBetween(Window.unboundedPreceding, 0)
     running = ticks.withColumn("finished_jobs", F.sum("d").over(wd))
-    jobs = o.groupBy("etl_dt").agg(F.count_distinct("job_nm").alias("jobs"))
+    jobs = obs.groupBy("etl_dt").agg(F.count_distinct("job_nm").alias("jobs"))
     done = running.join(jobs, "etl_dt").where(F.col("finished_jobs") == F.col("jobs"))
     first_done = done.groupBy("etl_dt").agg(F.min("observed_at").alias("done_at"))
     return jobs.join(first_done, "etl_dt", "left").select("etl_dt", "jobs", "done_at")
@@ -245,9 +245,8 @@ def batch_completion_time(obs: DataFrame) -> DataFrame:
 def stuck_runs(obs: DataFrame, silence_hours: int = 2) -> DataFrame:
     """Runs whose latest observation is RUNNING and older than the feed's
     newest observation by more than ``silence_hours``."""
-    o = unique_observations(obs)
-    newest = o.select(F.max("observed_at")).scalar()
-    latest = o.groupBy("run_id").agg(
+    newest = obs.select(F.max("observed_at")).scalar()
+    latest = obs.groupBy("run_id").agg(
         F.max_by(F.struct("job_nm", "etl_dt", "observed_at", "state"), _order("observed_at", "obs_id")).alias("l")
     )
     cutoff = newest - F.make_dt_interval(F.lit(0), F.lit(silence_hours))
@@ -268,8 +267,7 @@ def late_observations(obs: DataFrame, bucket: str = "minute") -> DataFrame:
     bucket, so no window holds more than one bucket of one run."""
     from pyspark.sql import Window
 
-    o = unique_observations(obs)
-    per_arrival = o.groupBy("run_id", "ingested_at").agg(F.max("observed_at").alias("__mo")).withColumn(
+    per_arrival = obs.groupBy("run_id", "ingested_at").agg(F.max("observed_at").alias("__mo")).withColumn(
         "__b", F.date_trunc(bucket, "ingested_at")
     )
     w = Window.partitionBy("run_id", "__b").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
@@ -281,8 +279,8 @@ def late_observations(obs: DataFrame, bucket: str = "minute") -> DataFrame:
     seen = inside.join(before, ["run_id", "__b"]).select(
         "run_id", "ingested_at", F.greatest("__in", "__before").alias("__seen")
     )
-    j = o.join(seen, ["run_id", "ingested_at"])
-    return j.where(F.col("__seen") > F.col("observed_at")).select(
+    late = obs.join(seen, ["run_id", "ingested_at"]).where(F.col("__seen") > F.col("observed_at"))
+    return unique_observations(late).select(
         "obs_id",
         "run_id",
         "observed_at",

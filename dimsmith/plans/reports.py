@@ -40,8 +40,7 @@ def links_on_days(days: DataFrame, links: DataFrame, key: str) -> DataFrame:
 # ---- balance lines -----------------------------------------------------------
 def orphan_lines(lines: DataFrame, ar: DataFrame) -> DataFrame:
     """Balance lines whose arrangement has no row in the same day's extract."""
-    known = ar.select("ar_id", "snap_dt").distinct()
-    return lines.join(known, ["ar_id", "snap_dt"], "left_anti").select(
+    return lines.join(ar.select("ar_id", "snap_dt"), ["ar_id", "snap_dt"], "left_anti").select(
         "smy_id", "ar_id", "ccy_id", "cls_bal_lcy", "snap_dt"
     )
 

@@ -167,9 +167,13 @@ class VersionedTable:
 def replace_partition(df: DataFrame, table_path: str, column: str, value: object) -> None:
     """Replace one partition of a partitioned Parquet table: the partition's old
     rows are removed even when ``df`` is empty, other partitions are untouched,
-    and a row that belongs to another partition fails the write."""
+    and a row that belongs to another partition fails the write. The new rows
+    are worked out into a staging table beside the table first, so that a load
+    that fails leaves the partition as it was."""
     wrong = F.col(column).isNull() | (F.col(column) != F.lit(value))
     checked = df.where(
         F.when(wrong, F.raise_error(F.lit(f"row outside partition {column}={value}"))).otherwise(F.lit(True))
     ).drop(column)
-    checked.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{column}={value}")
+    table = table_path.rstrip("/")
+    staged = truncate_load(checked, f"{table}_staging/{column}={value}")
+    staged.write.mode("overwrite").parquet(f"{table}/{column}={value}")

@@ -62,3 +62,10 @@ def test_bucketed_windows_do_not_change_results(spark, small_dir, bucket):
     o = Tables(spark, small_dir).table("job_obs")
     assert_same(runlog.run_state_transitions(o, bucket), small_dir, load("run_state_transitions"))
     assert_same(runlog.late_observations(o, bucket), small_dir, load("late_observations"))
+
+
+def test_launch_times_are_kept_to_the_second(spark):
+    rows = "(1L, 'j', date'2022-10-01', 'r', timestamp_ntz'2022-10-01 01:02:03.987', timestamp_ntz'2022-10-01 01:02:04', 'STARTING')"
+    obs = spark.sql(f"select * from values {rows}, {rows} as t(obs_id, job_nm, etl_dt, run_id, start_time, observed_at, state)")
+    (launch,) = runlog.log_launches(obs).collect()
+    assert launch.start_time == launch.end_time == dt.datetime(2022, 10, 1, 1, 2, 3)

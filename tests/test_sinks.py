@@ -28,9 +28,10 @@ def test_replace_partition_rerun_empty_and_neighbours(spark, scratch):
 def test_replace_partition_rejects_foreign_rows(spark, scratch):
     t = f"{scratch}/fact"
     replace_partition(spark.createDataFrame([(3, 2)], DDL), t, "p", 2)
+    replace_partition(spark.createDataFrame([(4, 1)], DDL), t, "p", 1)
     with pytest.raises((Py4JJavaError, PySparkException)):
         replace_partition(spark.createDataFrame([(1, 1), (9, 2)], DDL), t, "p", 1)
-    assert (3, 2) in read(spark, t)
+    assert sorted(read(spark, t)) == [(3, 2), (4, 1)]
 
 
 def test_versioned_table_publishes_only_complete_writes(spark, scratch):
