@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from dimsmith.llm.hashing import WordHasher, hash_filter, may_hold, mix
+from dimsmith.llm.hashing import WORD_FACTOR, WordHasher, hash_filter, may_hold, mix
 
-# Positions that count are 1. Whichever single position holds a changed word,
-# one of the masks skips it.
-MASKS = ("111011011", "110110111", "011101110", "101111101")
+# Positions that count are 1. Whichever two of COMPARED words are changed, one
+# of the masks fits somewhere among them and skips the changed ones; so does one
+# among SPAN words with a single changed word.
+MASKS = ("111011011", "110110111", "011101110", "101111101", "111001111", "111010111")
 SPAN = 9
+#: What each mask multiplies the words at its positions with before it adds them.
+FACTORS = np.array([[pow(WORD_FACTOR, k + 1, 1 << 64) * int(used) for k, used in enumerate(mask)] for mask in MASKS], np.uint64)
 #: Words compared around a hit, and how many of them must be equal.
 COMPARED, EQUAL = 13, 11
 #: Anything but letters and digits parts words; case doesn't count.
@@ -48,20 +51,14 @@ def seeds(df: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame
         side = COMPARED - 1
         for text in texts:
             words = hasher.words(PARTING.sub(" ", text.as_py() or "").lower().encode())
-            size = len(words) - SPAN + 1
-            hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for number, mask in enumerate(MASKS if size > 0 else ()):
-                total = np.full(size, number + 1, np.uint64)
-                for k in (k for k, used in enumerate(mask) if used == "1"):
-                    total = total * np.uint64(0x9E3779B97F4A7C15) + words[k : k + size]
-                total = mix(total)
-                kept = np.arange(size) if shared.value is None else np.flatnonzero(may_hold(shared.value, total))
-                hashes.append(total[kept])
-                places.append(kept)
-            place = np.concatenate(places)
+            hashes, place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            if len(words) >= SPAN:
+                hashes = mix(FACTORS @ np.lib.stride_tricks.sliding_window_view(words, SPAN).T).reshape(-1)
+                kept = np.arange(len(hashes)) if shared.value is None else np.flatnonzero(may_hold(shared.value, hashes))
+                hashes, place = hashes[kept], kept % (len(words) - SPAN + 1)
             padded = np.concatenate((np.zeros(side, np.uint32), (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.zeros(side, np.uint32)))
             around = padded[place[:, None] + np.arange(SPAN + 2 * side)] if len(place) else np.zeros((0, SPAN + 2 * side), np.uint32)
-            rows.append((np.concatenate(hashes).view(np.int64), place.astype(np.int32), around.view(np.int32)))
+            rows.append((hashes.view(np.int64), place.astype(np.int32), around.view(np.int32)))
         width = SPAN + 2 * side
         around = pa.ListArray.from_arrays(
             pa.array(np.arange(sum(len(r[1]) for r in rows) + 1, dtype=np.int32) * width),

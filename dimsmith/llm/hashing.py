@@ -73,7 +73,9 @@ def hash_filter(hashes: DataFrame, column: str, size: int = FILTER_BITS) -> np.n
 
 def may_hold(filter_: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """False where a hash is surely not in the filter."""
-    found, size = np.ones(len(hashes), bool), len(filter_).bit_length() + 5
-    for bit in (hashes >> np.uint64(64 - size), hashes & np.uint64((1 << size) - 1)):
-        found &= (filter_[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+    size = len(filter_).bit_length() + 5
+    is_set = lambda bit: (filter_[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+    found = is_set(hashes >> np.uint64(64 - size))
+    first = np.flatnonzero(found)  # mostly few, and each look into the filter costs
+    found[first] = is_set(hashes[first] & np.uint64((1 << size) - 1))
     return found

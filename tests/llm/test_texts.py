@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import combinations
 
 import pytest
 import tiktoken
@@ -92,6 +93,17 @@ def test_benchmark_passages_with_a_changed_word_are_found(spark):
     assert decontamination.overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_any_two_changed_words_of_a_short_passage_are_skipped(spark):
+    item = [f"item{k}" for k in range(15)]
+    docs = []
+    for changed in combinations(range(decontamination.COMPARED), decontamination.COMPARED - decontamination.EQUAL):
+        passage = [f"new{k}" if k in changed else item[k + 1] for k in range(decontamination.COMPARED)]
+        docs.append((len(docs), " ".join(["before", *passage, "after"])))
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.equal) for r in found} == {(i, 1, decontamination.EQUAL) for i, _ in docs}
+
+
 def test_held_out_languages(spark, small_dir):
     from dimsmith.llm import jobs
 
