@@ -3,7 +3,9 @@
 Listed rules decide first. Where no rule fits, the host's standing in the link
 graph does: trust flows from hosts whose pages are allowed along their links
 (personalised PageRank), and distrust flows backwards, from hosts whose pages
-are blocked to the hosts that link to them.
+are blocked to the hosts that link to them. Trust is shared out among the hosts
+that a host links to. Distrust isn't: it depends on where a host's own links
+lead, however many others link there too.
 """
 
 from __future__ import annotations
@@ -60,21 +62,23 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, rounds: int = 60) -> DataFrame:
     """Standing of each host (host, trust, distrust) from its own seed (host,
     trust, distrust) and the links. A host passes on ``damping`` of its
-    trust in shares to the hosts it links to, and ``damping`` of its distrust
-    in shares to the hosts that link to it. Ends when no host changes by more
-    than ``tolerance``."""
-    both = links.select("source", "target", "n", F.lit("trust").alias("kind")).union(
-        links.select("target", "source", "n", F.lit("distrust").alias("kind"))
-    )
-    total = both.groupBy("source", "kind").agg(F.sum("n").alias("total"))
-    flows = both.join(total, ["source", "kind"]).select(F.col("source").alias("host"), "kind", "target", (F.col("n") / F.col("total")).alias("share"))
+    trust in shares to the hosts it links to. Its distrust is its seed or, if
+    that is more, ``damping`` of the mean distrust of the hosts it links to,
+    each counted by its links. Ends when no host changes by more than
+    ``tolerance``."""
+    total = links.groupBy("source").agg(F.sum("n").alias("total"))
+    flow = lambda kind, host, target: F.struct(F.col(host).alias("host"), F.lit(kind).alias("kind"), F.col(target).alias("target"), (F.col("n") / F.col("total")).alias("share"))
+    flows = links.join(total, "source").select(F.inline(F.array(flow("trust", "source", "target"), flow("distrust", "target", "source"))))
     flows = stored(flows, "link-flows")
     own = stored(seeds.unpivot("host", ["trust", "distrust"], "kind", "score"), "link-seeds")
     scores = own
     if not flows.isEmpty():
         for _ in range(rounds):
-            moved = flows.join(scores, ["host", "kind"]).select(F.col("target").alias("host"), "kind", (F.col("share") * F.col("score") * damping).alias("score"))
-            after = stored(own.unionByName(moved).groupBy("host", "kind").agg(F.sum("score").alias("score")), "link-scores")
+            moved = flows.join(scores, ["host", "kind"]).select(F.col("target").alias("host"), "kind", (F.col("share") * F.col("score") * damping).alias("moved"))
+            both = own.unionByName(moved, allowMissingColumns=True).groupBy("host", "kind")
+            both = both.agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("seed"), F.coalesce(F.sum("moved"), F.lit(0.0)).alias("moved"))
+            score = F.when(F.col("kind") == "trust", F.col("seed") + F.col("moved")).otherwise(F.greatest("seed", "moved"))
+            after = stored(both.select("host", "kind", score.alias("score")), "link-scores")
             change = after.join(scores.withColumnRenamed("score", "old"), ["host", "kind"], "left")
             change = change.agg(F.max(F.abs(F.col("score") - F.coalesce("old", F.lit(0.0))))).first()[0]
             scores = after

@@ -48,3 +48,22 @@ def test_trust_and_distrust_flow_along_links(spark):
     assert (got[6].host, got[6].path, got[9].rule) == ("", "", None)
     assert got[2].trust > got[5].trust == 0
     assert url_filters.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
+    link = lambda *hosts: "".join(f'<a href="http://{h}/">' for h in hosts)
+    farm = {f"farm{i}.org": link("bad.net") for i in range(20)}
+    others = {
+        "second.org": link("farm1.org", "farm2.org"),  # leads to bad.net by way of others
+        "mostly.org": link("bad.net", "farm1.org", "farm2.org", "fine.org"),
+        "seldom.org": link("bad.net", "fine.org", "plain.org", "seen.org"),
+        "fine.org": link("plain.org"),
+        "plain.org": link("fine.org"),
+        "bad.net": link("fine.org"),
+    }
+    rows = [(i, f"http://{host}/", html) for i, (host, html) in enumerate((farm | others).items())]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.host: r for r in url_filters.judge_urls(pages, url_filters.rule_table(spark, {"bad.net/": "block"})).collect()}
+    assert {host for host, r in got.items() if r.verdict == "block"} == {*farm, "second.org", "mostly.org", "bad.net"}
+    assert all(got[host].distrust == pytest.approx(0.85) for host in farm)
+    assert got["seldom.org"].distrust == pytest.approx(0.85 / 4)
