@@ -23,12 +23,15 @@ from dimsmith.llm.common import stored
 from dimsmith.llm.hashing import WordHasher, hash_filter, may_hold
 
 #: Hashes in a sketch, and how many of them, rarest first, enter lists. At a
-#: similarity of 0.8 some 7 to 13 of 64 differ, give or take 3.
-KEPT, LISTED = 64, 28
+#: similarity of 0.8 some 7 to 13 of 64 differ, give or take 3. Pairs of which
+#: more than LISTED - SHARED differ can be missed: at worst, fewer than one in
+#: 10 million.
+KEPT, LISTED = 64, 36
 #: Sets that differ and are 0.8 alike share this many shingles at least.
 SHARED = 4
 #: How far below its expectation an estimate may lie: standard errors allowed.
-ERRORS = 5
+#: With fewer, estimates would miss more pairs than the lists do.
+ERRORS = 6
 #: A retained value is rarer than another if fewer of these counts reach it;
 #: with each, the log2 of the bits in its filter.
 RARITY = ((2, 28), (8, 26), (64, 24), (512, 22), (4096, 20), (32768, 20))

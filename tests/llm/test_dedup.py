@@ -4,6 +4,7 @@ import pytest
 
 from dimsmith.llm import line_dedup, near_dedup, substring_dedup
 from dimsmith.llm.components import connected_components
+from dimsmith.llm.hashing import WordHasher
 from tests.llm import plain
 
 
@@ -27,6 +28,15 @@ def test_many_near_copies_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, 2).collect()} == plain.components(texts, 2)
 
 
+@pytest.mark.parametrize("more", [25, 31])
+def test_similar_sets_whose_smallest_hashes_differ_most(spark, more):
+    """One set holds the other, and all that it has more comes first."""
+    hasher = WordHasher()
+    words = sorted((f"w{i}" for i in range(5 * more)), key=lambda w: near_dedup.shingles(hasher, w, 1)[0])
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[more:]))], "doc_id long, text string")
+    assert {r.component_id for r in near_dedup.near_duplicates(docs, 1).collect()} == {1}
+
+
 def test_passages_of_earlier_documents_go(docs, texts):
     got = {r.doc_id: r for r in substring_dedup.remove_repeats(docs).collect()}
     left = plain.without_passages(texts, substring_dedup.WINDOW)
