@@ -3,10 +3,22 @@ takes a session and the folder and returns a DataFrame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimsmith.llm import bpe, decontamination, langid, line_dedup, near_dedup, quality, substring_dedup, url_filters, warc
+from dimsmith.llm import (
+    bpe,
+    clustering,
+    decontamination,
+    langid,
+    line_dedup,
+    near_dedup,
+    quality,
+    substring_dedup,
+    toxicity,
+    url_filters,
+    warc,
+)
 from dimsmith.llm.common import new_folder, stored, table
 
 
@@ -70,3 +82,26 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
     return line_dedup.remove_lines(table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def scored_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of three quarters."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = table(spark, source_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    labels = table(spark, source_dir, "labels").where(~held_out)
+    scored = toxicity.score(docs, toxicity.train(docs, labels))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def clustered_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every vector, how far vectors lie from their centroids and
+    a digest of the centroid."""
+    found = stored(clustering.cluster_vectors(table(spark, source_dir, "embeddings")), "clustered-vectors")
+    sums = found.groupBy("cluster", "centroid").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.select(
+        "cluster",
+        "cluster_inertia",
+        F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"),  # one row for each cluster
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return found.drop("centroid").join(F.broadcast(sums), "cluster").select("vec_id", "cluster", "distance", *sums.columns[1:])
