@@ -21,7 +21,6 @@ from dimsmith.operators.runlog import upsert_log
 from dimsmith.operators.scd2 import scd2_changes, scd2_expire, scd2_history
 from dimsmith.plans import audits
 from dimsmith.plans import dimensions as dims
-from dimsmith.plans.fact import FACT_DDL
 from dimsmith.plans.warehouse import Warehouse
 from dimsmith.session import work_dir
 from dimsmith.sources.tables import Tables
@@ -179,10 +178,10 @@ def rerun_balance_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     was unknown). Each date is replaced as a unit, so nothing is duplicated."""
     wh = warehouse(spark, source_dir)
     days = _dates(spark, source_dir)
-    path = f"{_root(spark, source_dir, 'rerun-fact')}/{uuid.uuid4().hex[:8]}"
+    table = wh.new_fact_table("rerun")
     for d in (days[-2], days[-1], days[-2]):
-        wh.load_fact(d, "columns", path)
-    return spark.read.schema(FACT_DDL).parquet(path)
+        wh.load_fact(d, "columns", table)
+    return table.current()
 
 
 def rerun_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """The warehouse: dimensions, the balance fact and the job log, kept in files.
 
 A daily run loads every dimension for the run date (each load writes its change
-set to a staging table, then commits the dimension's next version to a new
-location), then replaces the fact rows of that date. Each job's start and end
-are appended to the warehouse's job observations, from which the run log is
-derived. A run that stopped part-way is resumed by running the same date again:
-jobs already finished for that date are skipped, unfinished ones rerun, and a
-rerun of a finished load changes nothing.
+set to a staging table and checks its keys, then commits the dimension's next
+version to a new location), then replaces the fact rows of that date. Each job's
+start and end are appended to the warehouse's job observations, from which the
+run log is derived. A run that stopped part-way is resumed by running the same
+date again: jobs already finished for that date are skipped, unfinished ones
+rerun, and a rerun of a finished load changes nothing. An earlier date is loaded
+by restating it: later loads are undone, then all dates from it on run again.
 """
 
 from __future__ import annotations
@@ -16,15 +17,18 @@ import threading
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimsmith.operators.scd2 import FINAL, DimensionSpec, check_run_date, scd2_apply_open, scd2_changes
+from dimsmith.operators.scd2 import FINAL, DimensionSpec, check_run_date, new_versions, scd2_apply_open, scd2_changes
 from dimsmith.plans.dimensions import FAMILY_A, DimensionJob
 from dimsmith.plans.fact import FACT_DDL, FactInputs, balance_fact
 from dimsmith.sources.schemas import OTHER
-from dimsmith.sources.sinks import VersionedTable, read_if_exists, replace_partition, truncate_load
+from dimsmith.sources.sinks import PartitionedTable, StagingTable, VersionedTable, data_files, delete_written, read_if_exists
 from dimsmith.sources.tables import Tables
 
 FACT_TABLES = {"columns": "ar_analyis_fct", "rows": "ar_analyis_fct_rows"}
@@ -44,6 +48,11 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.jobs = dict(FAMILY_A if jobs is None else jobs)
         self._dims = {n: VersionedTable(spark, f"{self.root}/dims", n, j.spec.ddl()) for n, j in self.jobs.items()}
+        self._staging = {n: StagingTable(spark, f"{self.root}/staging", f"twt_{n}") for n in self.jobs}
+        self._facts = {
+            layout: PartitionedTable(spark, f"{self.root}/facts", name, FACT_DDL, "rpt_dt_dim_id")
+            for layout, name in FACT_TABLES.items()
+        }
         self._obs_path = f"{self.root}/job_obs"
         self._lock = threading.Lock()
         self._last_obs_id = 0
@@ -52,9 +61,15 @@ class Warehouse:
     def spec(self, name: str) -> DimensionSpec:
         return self.jobs[name].spec
 
-    def dimension(self, name: str) -> DataFrame:
-        """Current contents of a dimension (all versions)."""
-        return self._dims[name].current()
+    def dimension(self, name: str, at: dict[str, int] | None = None) -> DataFrame:
+        """Current contents of a dimension (all versions), or those it had when
+        :meth:`published` returned ``at``."""
+        return self._dims[name].current(at and at[name])
+
+    def published(self) -> dict[str, int]:
+        """The state of every table, to read the warehouse as it is now later on
+        (until old copies expire)."""
+        return {n: t.state() for n, t in [*self._dims.items(), *self._facts.items()]}
 
     def dimension_after(self, name: str, d: _dt.date) -> DataFrame:
         """The dimension as it was after the load of ``d``."""
@@ -63,13 +78,13 @@ class Warehouse:
     def loaded_dates(self, name: str) -> list[str]:
         return self._dims[name].labels()
 
-    def fact_path(self, layout: str = "columns") -> str:
-        return f"{self.root}/facts/{FACT_TABLES[layout]}"
+    def fact(self, layout: str = "columns", at: dict[str, int] | None = None) -> DataFrame:
+        """The fact table (every loaded report date), now or as :meth:`published`."""
+        return self._facts[layout].current(at and at[layout])
 
-    def fact(self, layout: str = "columns") -> DataFrame:
-        """The fact table (every loaded report date)."""
-        fact = read_if_exists(self.spark, self.fact_path(layout), FACT_DDL)
-        return fact if fact is not None else self.spark.createDataFrame([], FACT_DDL)
+    def new_fact_table(self, name: str) -> PartitionedTable:
+        """Another fact table beside the warehouse's own."""
+        return PartitionedTable(self.spark, f"{self.root}/facts", f"{name}-{uuid.uuid4().hex[:8]}", FACT_DDL, "rpt_dt_dim_id")
 
     def job_observations(self) -> DataFrame:
         """Start and end observations of every job this warehouse ran."""
@@ -77,11 +92,6 @@ class Warehouse:
         return obs if obs is not None else self.spark.createDataFrame([], OTHER["job_obs"])
 
     # ---- loading -------------------------------------------------------
-    def staging_path(self, name: str, d: _dt.date) -> str:
-        """A fresh staging location for one load (earlier ones are kept, so a
-        load never deletes files another run wrote)."""
-        return f"{self.root}/staging/twt_{name}/{d.isoformat()}-{uuid.uuid4().hex[:12]}"
-
     def change_set(self, name: str, d: _dt.date, compare: str = "value") -> DataFrame:
         """Change set a load of ``d`` would stage, against the current version."""
         job = self.jobs[name]
@@ -100,10 +110,30 @@ class Warehouse:
             raise ValueError(f"{name}: already loaded for {later[-1]}, cannot load {d} before it")
         open_part = table.snapshot()
         changes = scd2_changes(job.conform(self.tables, d), open_part, job.spec, d)
-        staged = truncate_load(changes, self.staging_path(name, d))
+        staged = self._staging[name].load(changes)
         if staged.isEmpty():
             return  # nothing changed (e.g. a rerun of a loaded date): no new version
-        table.commit(scd2_apply_open(open_part, staged, job.spec, d), d.isoformat(), final_col=FINAL)
+        with ThreadPoolExecutor(max_workers=1) as audit:
+            clashes = audit.submit(self.key_clashes, name, staged)
+            written = table.write(scd2_apply_open(open_part, staged, job.spec, d), d.isoformat(), final_col=FINAL)
+            if clashes.result():
+                raise ValueError(f"{name}: surrogate keys held by several versions: {clashes.result()}")
+        table.publish(written)
+
+    def key_clashes(self, name: str, staged: DataFrame) -> list[int]:
+        """Some surrogate keys of staged versions that another staged or
+        published version has, too (a hash collision). Only the key columns of
+        the published versions are read."""
+        spec = self.spec(name)
+        if not spec.surrogate:
+            return []
+        new = new_versions(staged, spec).groupBy(spec.surrogate).agg(F.min(spec.key).alias("low"), F.max(spec.key).alias("high"), F.max(spec.eff).alias("new_eff"))
+        clash = F.col("low") != F.col("high")
+        if self._dims[name].commits():
+            old = self.dimension(name).select(spec.surrogate, spec.key, spec.eff)
+            new = new.join(old, spec.surrogate, "left")
+            clash = clash | (F.col(spec.key) != F.col("low")) | (F.col(spec.eff) != F.col("new_eff"))
+        return [r[0] for r in new.where(clash).select(spec.surrogate).limit(10).collect()]
 
     def dimension_for(self, name: str, d: _dt.date) -> DataFrame:
         """Versions of a dimension that can be valid on or after ``d``: the
@@ -131,12 +161,27 @@ class Warehouse:
             ccy_dim=dim("ccy_dim"),
         )
 
-    def load_fact(self, d: _dt.date, layout: str = "columns", path: str | None = None) -> None:
-        """Replace the fact rows of report date ``d`` (other dates untouched),
-        in the warehouse's fact table or in the fact table at ``path``."""
+    def load_fact(self, d: _dt.date, layout: str = "columns", table: PartitionedTable | None = None, lines: DataFrame | None = None) -> None:
+        """Replace the fact rows of report date ``d`` as a unit (other dates
+        untouched), in the warehouse's fact table or in ``table``, from the
+        warehouse's balance lines or from a corrected delivery of them."""
         d = check_run_date(d)
-        rows = balance_fact(self.fact_inputs(d), d, layout)
-        replace_partition(rows, path or self.fact_path(layout), "rpt_dt_dim_id", _yyyymmdd(d))
+        src = self.fact_inputs(d)
+        rows = balance_fact(src if lines is None else replace(src, lines=lines), d, layout)
+        (table or self._facts[layout]).replace(rows, _yyyymmdd(d))
+
+    def reload_facts(self, dates: list[_dt.date], lines: DataFrame, layout: str = "columns", table: PartitionedTable | None = None) -> dict[_dt.date, BaseException | None]:
+        """Reload several dates from corrected balance lines. A date whose load
+        fails keeps its old rows and the others go on; returns each date with
+        its error, if any."""
+        outcome: dict[_dt.date, BaseException | None] = {}
+        for d in sorted(check_run_date(x) for x in dates):
+            try:
+                self.load_fact(d, layout, table, lines)
+                outcome[d] = None
+            except (PySparkException, Py4JJavaError) as exc:
+                outcome[d] = exc
+        return outcome
 
     def fact_rows_of(self, d: _dt.date, layout: str = "columns") -> DataFrame:
         d = check_run_date(d)
@@ -217,6 +262,32 @@ class Warehouse:
         self._run_jobs(d, facts, parallel)
         return None
 
+    def restate(self, d: _dt.date, layouts: tuple[str, ...] = ("columns",)) -> None:
+        """Run the batch again for ``d`` and every later extract date, as if their
+        first runs had never been: dimensions go back to how they stood before
+        ``d``, then each date loads, in order. Facts of earlier dates are left
+        alone; what was published before stays readable (:meth:`published`)."""
+        d = check_run_date(d)
+        days = [x for x in self.tables.snap_dates() if x >= d]
+        for table in self._dims.values():
+            table.undo(d.isoformat())
+        for table in self._facts.values():
+            for gone in [c.label for c in table.commits() if c.label >= str(_yyyymmdd(d)) and c.label not in {str(_yyyymmdd(x)) for x in days}]:
+                table.replace(self.spark.createDataFrame([], FACT_DDL), int(gone))
+        for day in days:
+            self.run_day(day, layouts, rerun=True)
+
+    def expire(self) -> dict[str, tuple[int, int]]:
+        """Delete copies that reading the current tables doesn't need: replaced
+        versions, staging tables and what loads that never finished have left.
+        Returns the data files of each table before and after."""
+        tables = {**self._dims, **{FACT_TABLES[layout]: t for layout, t in self._facts.items()}}
+        before = {n: data_files(self.spark, t.path) for n, t in tables.items()}
+        for table in tables.values():
+            table.expire()
+        delete_written(self.spark, f"{self.root}/staging", set())
+        return {n: (before[n], data_files(self.spark, t.path)) for n, t in tables.items()}
+
     def fork(self, name: str, d: _dt.date, root: str) -> "Warehouse":
         """A new warehouse under ``root`` whose ``name`` dimension starts from
         the version committed by the load of ``d`` here (shared, not copied:
@@ -239,15 +310,13 @@ class Warehouse:
             raise ValueError(f"surrogate keys held by several versions: {[tuple(r) for r in clashes]}")
 
     def backfill(self, dates: list[_dt.date] | None = None, layouts: tuple[str, ...] = ("columns",)) -> "Warehouse":
-        """Load every extract date in ascending order, dimensions before facts,
-        then verify that surrogate keys are unique."""
+        """Load every extract date in ascending order, dimensions before facts."""
         days = sorted(self.tables.snap_dates() if dates is None else [check_run_date(x) for x in dates])
         with ThreadPoolExecutor(max_workers=1) as facts:
             pending = [self.run_day(d, layouts, fact_runner=facts) for d in days]
             for f in pending:
                 if f is not None:
                     f.result()
-        self.verify_surrogate_keys()
         return self
 
 
