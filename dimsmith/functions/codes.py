@@ -10,6 +10,7 @@ import hashlib
 
 # The classification strings the warehouse jobs follow.
 IP_X_OU = "CL|IP_X_IP_TP|IP_X_OU"  # party -> primary organisation unit
+IP_X_GUARANTOR = "CL|IP_X_IP_TP|IP_X_GUARANTOR"  # party -> party that guarantees for it
 IP_X_LO = "CL|IP_X_CL_TP|IP_X_LO_TP"  # party -> location classification
 MASTER_PRODUCT = "CL|AR_X_PD_TP|MASTER_PRODUCT"  # arrangement -> master product
 AR_X_CST = "CL|AR_X_IP_TP|AR_X_CST"  # arrangement -> holder (customer)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimsmith.functions.expr import MAX_DATE, date_key, fingerprint, whole_units
+from dimsmith.plans.reports import holder_links
 from dimsmith.plans.quality import overlap_pairs
 
 
@@ -193,3 +194,52 @@ def resolve_account_keys(ar_day: DataFrame, ac_ar_dim: DataFrame, d: _dt.date) -
     v = ac_ar_dim.where((F.col("eff_dt") <= F.lit(d)) & (F.lit(d) < F.col("end_dt"))).select("ac_nbr", "ac_ar_dim_id")
     j = arr.join(v, arr["unq_id_in_src_stm"] == v["ac_nbr"], "left")
     return j.select("ar_id", "ac_ar_dim_id")
+
+
+def fact_skew_profile(lines: DataFrame, arx_ip: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per report date, the share of balance lines and of fact rows that the
+    largest arrangement and the largest customer hold."""
+    per = lines.groupBy("ar_id", "snap_dt").agg(F.count("*").alias("n"))
+    out = per.groupBy("snap_dt").agg(F.sum("n").alias("lines"), F.max("n").alias("ar_lines"))
+    held = per.join(holder_links(per.select("ar_id", "snap_dt"), arx_ip), ["ar_id", "snap_dt"])
+    held = held.groupBy("ip_id", "snap_dt").agg(F.sum("n").alias("n")).groupBy("snap_dt").agg(F.max("n").alias("cst_lines"))
+    out = out.join(held, "snap_dt", "left").withColumn("rpt_dt_dim_id", date_key("snap_dt"))
+    for key, most in (("acg_ar_dim_id", "ar_rows"), ("cst_dim_id", "cst_rows")):
+        rows = fact.groupBy("rpt_dt_dim_id", key).agg(F.count("*").alias("n")).groupBy("rpt_dt_dim_id")
+        total = [F.sum("n").alias("fct_rows")] if most == "ar_rows" else []
+        out = out.join(rows.agg(*total, F.max(F.when(F.col(key).isNotNull(), F.col("n"))).alias(most)), "rpt_dt_dim_id", "left")
+    share = lambda most, of: (F.coalesce(most, F.lit(0)) / F.nullif(F.col(of), F.lit(0))).cast("double")
+    return out.na.fill(0, ["fct_rows"]).select(
+        "rpt_dt_dim_id",
+        "lines",
+        "fct_rows",
+        share("ar_lines", "lines").alias("ar_line_share"),
+        share("cst_lines", "lines").alias("cst_line_share"),
+        share("ar_rows", "fct_rows").alias("ar_row_share"),
+        share("cst_rows", "fct_rows").alias("cst_row_share"),
+    )
+
+
+def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that only one of two states of a dimension has, compared exactly and
+    null-safely on all columns: ``change`` is ``removed`` or ``added``."""
+    after = after.select(before.columns)
+    removed = before.exceptAll(after).withColumn("change", F.lit("removed"))
+    return removed.unionByName(after.exceptAll(before).withColumn("change", F.lit("added")))
+
+
+def published_and_restated(published: DataFrame, restated: DataFrame) -> DataFrame:
+    """Totals per report date and customer type (:func:`balance_by_customer_type`)
+    as first published, beside those after a restatement."""
+    side = lambda totals, name: totals.select(
+        F.col("rpt_dt_dim_id").alias(f"{name}_dt"), F.col("cst_tp").alias(f"{name}_tp"), F.col("fct_rows").alias(f"{name}_rows"), F.col("bal_lcy").alias(f"{name}_lcy")
+    )
+    same = (F.col("published_dt") == F.col("restated_dt")) & F.col("published_tp").eqNullSafe(F.col("restated_tp"))
+    both = side(published, "published").join(side(restated, "restated"), same, "full")
+    return both.select(
+        F.coalesce("published_dt", "restated_dt").alias("rpt_dt_dim_id"),
+        F.coalesce("published_tp", "restated_tp").alias("cst_tp"),
+        *(F.coalesce(f"{name}_rows", F.lit(0)).alias(f"{name}_rows") for name in ("published", "restated")),
+        "published_lcy",
+        "restated_lcy",
+    )

@@ -7,8 +7,9 @@ left match (a miss gives a NULL key) and several matches give one row each.
 Plan shape: the per-arrangement key rows are built first, each path joined on
 its own key, and all of them end keyed by ``(ar_id, snap_dt)``; the balance
 lines are joined to them last, on the same key, so the large line table is
-shuffled once. Adaptive execution splits the partition of an arrangement that
-holds a large share of the lines (the skew-join rule). The currency lookup,
+shuffled once. The key rows are dealt anew for that join: only then can adaptive
+execution split the lines of an arrangement that holds a large share of them
+(the skew-join rule) and copy its few key rows. The currency lookup,
 where a few codes carry every line, is broadcast after a bounded row count
 and never shuffle-joined on the currency id unless it is too large.
 """
@@ -158,11 +159,12 @@ def fact_from_keys(lines: DataFrame, keys: DataFrame, ccy_dim: DataFrame, day: _
     # their count is checked small, never shuffle-joined on the currency id.
     ccy = broadcast_if_small(_dim_keys(ccy_dim, "ccy_id", "ccy_dim_id", day))
     lines = _code_to_key(lines, "ccy_id", ccy, "ccy_dim_id")
+    # A join that reuses the partitioning the keys come with can't be split; dealt
+    # by all their columns, they are shuffled for it like the lines.
+    keys = keys.repartition(*keys.columns)
     if day is None:
         keyed = lines.join(keys, ["ar_id", "snap_dt"], "inner")
     else:
-        # Both sides hold one date: join on the arrangement alone, which keeps
-        # the key rows' existing partitioning (no second shuffle of them).
         keyed = lines.where(F.col("snap_dt") == F.lit(day)).join(
             keys.where(F.col("snap_dt") == F.lit(day)).drop("snap_dt"), ["ar_id"], "inner"
         )

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from dimsmith.operators.runlog import upsert_log
 from dimsmith.operators.scd2 import scd2_changes, scd2_expire, scd2_history
-from dimsmith.plans import audits
+from dimsmith.plans import audits, exposure
 from dimsmith.plans import dimensions as dims
-from dimsmith.plans.warehouse import Warehouse
+from dimsmith.plans.monthly import MonthlyBalances
+from dimsmith.plans.warehouse import FACT_TABLES, Warehouse
 from dimsmith.session import work_dir
 from dimsmith.sources.tables import Tables
 
@@ -184,6 +185,23 @@ def rerun_balance_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return table.current()
 
 
+def reload_corrected(wh: Warehouse, dates: list[_dt.date], corrected: DataFrame, again: list[_dt.date]) -> DataFrame:
+    """Load ``dates`` into a fact table of their own, then reload those of
+    ``again`` from corrected balance lines. Per date: whether its rows were
+    ``replaced``, or stay because its reload ``failed`` or there was ``none``,
+    and what the table holds afterwards."""
+    table = wh.new_fact_table("corrected")
+    for d in dates:
+        wh.load_fact(d, table=table)
+    errors = wh.reload_facts(again, corrected, table=table)
+    reload = {d: "none" if d not in errors else "failed" if errors[d] else "replaced" for d in dates}
+    outcome = wh.spark.createDataFrame([(d.year * 10000 + d.month * 100 + d.day, r) for d, r in reload.items()], "rpt_dt_dim_id int, reload string")
+    held = table.current().groupBy("rpt_dt_dim_id").agg(
+        F.count("*").alias("fct_rows"), F.sum(F.col("cls_bal_lcy").cast("decimal(28,0)")).cast("decimal(38,0)").alias("bal_lcy")
+    )
+    return outcome.join(held, "rpt_dt_dim_id", "left").na.fill(0, ["fct_rows"])
+
+
 def rerun_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the customer dimension through the day before the last extract
     date, then load that day again: the rerun detects no change."""
@@ -307,6 +325,58 @@ def row_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.row_fingerprints(rows, "cst_id", list(dims.CST_DIM.tracked))
 
 
+def fact_skew_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shares of lines and fact rows of the largest arrangement and customer."""
+    t = Tables(spark, source_dir)
+    return audits.fact_skew_profile(t.table("ar_tvr_smy"), t.table("arx_ip_rltnp"), warehouse(spark, source_dir).fact())
+
+
+def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One wide row for each customer of the last extract date."""
+    t = Tables(spark, source_dir)
+    raw = [t.table(n) for n in ("ar", "arx_ip_rltnp", "arx_pd_rltnp", "ar_tvr_smy")]
+    d = last_date(spark, source_dir)
+    return exposure.customer_profile(t.table("cst"), warehouse(spark, source_dir).dimension("cst_dim"), *raw, d)
+
+
+def monthly_balance_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly balances per account and currency over every extract date."""
+    t = Tables(spark, source_dir)
+    monthly = MonthlyBalances(spark, f"{_root(spark, source_dir, 'monthly')}/{uuid.uuid4().hex[:8]}")
+    monthly.load(_dates(spark, source_dir), t.table("ar_tvr_smy"), t.table("ar"))
+    return monthly.fact()
+
+
+# ---- upkeep ------------------------------------------------------------------------
+def own_warehouse(spark: SparkSession, tables: Tables, purpose: str) -> Warehouse:
+    """A warehouse of its own, for jobs that change or expire what is stored."""
+    return Warehouse(spark, tables, f"{_root(spark, tables.root, purpose)}/{uuid.uuid4().hex[:8]}").backfill()
+
+
+def dim_load_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows staged, versions closed, and open versions kept and written by the
+    load of each dimension and date, as counted by the loads themselves."""
+    ddl = "dim_nm string, load_dt date, rows_staged bigint, versions_closed bigint, open_versions bigint, open_rewritten bigint"
+    return spark.createDataFrame(warehouse(spark, source_dir).load_costs(), ddl)
+
+
+def expire_old_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build a warehouse, delete every stored copy that its current tables don't
+    need, and count what is left in each."""
+    wh = own_warehouse(spark, Tables(spark, source_dir), "expiry")
+    files = wh.expire()
+    out = None
+    for stored, (before, after) in files.items():
+        if stored == FACT_TABLES["rows"]:
+            continue
+        fact = stored == FACT_TABLES["columns"]
+        rows = (wh.fact() if fact else wh.dimension(stored)).agg(F.count("*").alias("rows_kept"))
+        name = "balance_fact" if fact else stored
+        part = rows.select(F.lit(name).alias("tbl_nm"), "rows_kept", *(F.lit(n).cast("long").alias(c) for n, c in ((before, "files_before"), (after, "files_after"))))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # ---- dated family ------------------------------------------------------------------
 def dated_dimension(
     spark: SparkSession, source_dir: str, name: str, location_links: DataFrame | None = None

@@ -53,11 +53,11 @@ def over_fact(name: str, fact: str = "balance_fact_all_dates") -> str:
 
 STATEMENTS = {
     **{n: (lambda n=n: over_fact(n)) for n in (
-        "fact_reconciliation", "unresolved_fact_keys", "balance_by_unit_currency", "balance_by_customer_type")},
+        "fact_reconciliation", "unresolved_fact_keys", "balance_by_unit_currency", "balance_by_customer_type", "fact_skew_profile")},
     **{n: (lambda n=n: with_dimensions(load(n))) for n in (
         "replay_dimension_history", "surrogate_key_check", "vanished_keys", "balance_point_in_time",
         "customer_history_timeline", "resolve_account_keys", "current_versions", "dim_as_of", "attribute_change_log",
-        "dim_change_set", "expire_versions", "rerun_dim_load", "hash_change_set")},
+        "dim_change_set", "expire_versions", "rerun_dim_load", "hash_change_set", "customer_profile")},
     "load_ccy_dim_dated": lambda: load("dated_ccy_dim_history"),
     "load_ou_dim_dated": lambda: load("dated_ou_dim_history"),
     "load_balance_fact": lambda: with_dimensions(fact_of_last_date(load("balance_fact_all_dates"))),

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimsmith.plans import quality, reports
+from dimsmith.plans import exposure, quality, reports
 from dimsmith.session import work_dir
 from dimsmith.sources import landing
 from dimsmith.sources.schemas import EXTRACTS
@@ -185,3 +185,24 @@ def land_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     shared work folder; returns rows read, kept, repeated and keys per date."""
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
     return landing.land_snapshots(_t(spark, source_dir), f"{work_dir(spark)}/curated-{tag}/{uuid.uuid4().hex[:8]}")
+
+
+def connected_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balances and loans of parties that guarantee for each other, on the last
+    extract date."""
+    t = _t(spark, source_dir)
+    folder = f"{work_dir(spark)}/exposure-{uuid.uuid4().hex}"
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    raw = [t.table(n) for n in ("ipx_ip_rltnp", "arx_ip_rltnp", "ar", "ar_tvr_smy")]
+    return exposure.connected_exposure(*raw, _day(t), store)
+
+
+def unit_balance_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each unit's balance change from day to day, by cause."""
+    t = _t(spark, source_dir)
+    return exposure.unit_rollforward(t.table("ar_tvr_smy"), t.table("ar"), t.table("arx_ip_rltnp"), t.snap_dates())

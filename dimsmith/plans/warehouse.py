@@ -13,6 +13,7 @@ by restating it: later loads are undone, then all dates from it on run again.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import threading
 import time
 import uuid
@@ -21,9 +22,10 @@ from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dimsmith.functions.expr import MAX_DATE
 from dimsmith.operators.scd2 import FINAL, DimensionSpec, check_run_date, new_versions, scd2_apply_open, scd2_changes
 from dimsmith.plans.dimensions import FAMILY_A, DimensionJob
 from dimsmith.plans.fact import FACT_DDL, FactInputs, balance_fact
@@ -35,6 +37,15 @@ FACT_TABLES = {"columns": "ar_analyis_fct", "rows": "ar_analyis_fct_rows"}
 FACT_JOB = "ld_balance_fact"
 
 
+def without_values(rows: DataFrame, erased: DataFrame, key: str) -> DataFrame:
+    """``rows`` with NULL in the columns that ``erased`` (key, columns) lists for
+    their key."""
+    gone = erased.groupBy(key).agg(F.collect_set("columns").alias("__gone"))
+    found = rows.join(gone, key, "left")
+    kept = lambda c: F.when(F.array_contains("__gone", c), None).otherwise(F.col(c)).alias(c)
+    return found.select(*(F.col(c) if c == key else kept(c) for c in rows.columns))
+
+
 def _yyyymmdd(d: _dt.date) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
@@ -95,7 +106,7 @@ class Warehouse:
     def change_set(self, name: str, d: _dt.date, compare: str = "value") -> DataFrame:
         """Change set a load of ``d`` would stage, against the current version."""
         job = self.jobs[name]
-        return scd2_changes(job.conform(self.tables, d), self.dimension(name), job.spec, d, compare)
+        return scd2_changes(self.source(name, d), self.dimension(name), job.spec, d, compare)
 
     def load_dimension(self, name: str, d: _dt.date) -> None:
         """Type-2 load of one dimension for ``d``: stage the change set, then
@@ -109,16 +120,41 @@ class Warehouse:
         if later:
             raise ValueError(f"{name}: already loaded for {later[-1]}, cannot load {d} before it")
         open_part = table.snapshot()
-        changes = scd2_changes(job.conform(self.tables, d), open_part, job.spec, d)
-        staged = self._staging[name].load(changes)
-        if staged.isEmpty():
+        changes = scd2_changes(self.source(name, d), open_part, job.spec, d)
+        rows_staged, rows_written = Observation(), Observation()
+        staged = self._staging[name].load(changes.observe(rows_staged, F.count("*").alias("staged")))
+        if not rows_staged.get["staged"]:
             return  # nothing changed (e.g. a rerun of a loaded date): no new version
+        versions = scd2_apply_open(open_part, staged, job.spec, d).observe(
+            rows_written, F.count_if(FINAL).alias("closed"), F.count_if(~F.col(FINAL)).alias("open")
+        )
         with ThreadPoolExecutor(max_workers=1) as audit:
             clashes = audit.submit(self.key_clashes, name, staged)
-            written = table.write(scd2_apply_open(open_part, staged, job.spec, d), d.isoformat(), final_col=FINAL)
+            written = table.write(versions, d.isoformat(), final_col=FINAL)
             if clashes.result():
                 raise ValueError(f"{name}: surrogate keys held by several versions: {clashes.result()}")
-        table.publish(written)
+        table.publish(written, note=json.dumps(rows_staged.get | rows_written.get))
+
+    def source(self, name: str, d: _dt.date) -> DataFrame:
+        """The rows a load of ``d`` compares with the dimension, without erased values."""
+        job = self.jobs[name]
+        rows = job.conform(self.tables, d)
+        erased = read_if_exists(self.spark, self._erased_path(name), f"{job.spec.key} string, columns string")
+        return rows if erased is None else without_values(rows, erased, job.spec.key)
+
+    def load_costs(self) -> list[tuple[str, _dt.date, int, int, int, int]]:
+        """For each dimension and extract date since its first load: rows staged,
+        versions closed, open versions afterwards, and open versions written.
+        The counts were taken by the loads themselves."""
+        out = []
+        for name, table in self._dims.items():
+            notes = {c.label: json.loads(c.note) for c in table.commits() if c.note}
+            kept = 0
+            for day in self.tables.snap_dates():
+                note = notes.get(day.isoformat(), {"staged": 0, "closed": 0, "open": 0})
+                kept = note["open"] or kept
+                out.append((name, day, note["staged"], note["closed"], kept, note["open"]))
+        return out
 
     def key_clashes(self, name: str, staged: DataFrame) -> list[int]:
         """Some surrogate keys of staged versions that another staged or
@@ -277,6 +313,24 @@ class Warehouse:
         for day in days:
             self.run_day(day, layouts, rerun=True)
 
+    def _erased_path(self, name: str) -> str:
+        return f"{self.root}/erased/{name}"
+
+    def erase(self, name: str, keys: DataFrame, columns: tuple[str, ...]) -> None:
+        """Erase the values of ``columns`` from every version of the given keys of
+        a dimension. Versions, surrogate keys and dates stay as they are. The
+        keys are remembered, so that later loads bring nothing back, and copies
+        that still hold the values are deleted."""
+        spec, table = self.spec(name), self._dims[name]
+        asked = keys.select(F.col(spec.key), F.explode(F.array(*map(F.lit, columns))).alias("columns"))
+        asked.distinct().write.mode("append").parquet(self._erased_path(name))
+        erased = self.spark.read.schema(f"{spec.key} string, columns string").parquet(self._erased_path(name))
+        versions = without_values(self.dimension(name), erased, spec.key).withColumn(FINAL, F.col(spec.end) < F.lit(MAX_DATE))
+        if table.labels():
+            table.publish(table.write(versions, table.labels()[-1], final_col=FINAL), rewritten=True)
+        table.expire()
+        delete_written(self.spark, f"{self.root}/staging", set())
+
     def expire(self) -> dict[str, tuple[int, int]]:
         """Delete copies that reading the current tables doesn't need: replaced
         versions, staging tables and what loads that never finished have left.

@@ -85,17 +85,18 @@ class StagingTable:
 class Commit:
     """A row of a commit log. ``kind`` says what it does to the rows before it:
     nothing (``commit``), voids those with this label or a later one (``undo``),
-    or voids all of them (``base``)."""
+    or voids all of them (``base``). ``note`` is whatever the load had to say."""
 
     label: str
     location: str | None
     seq: int
     segment: str | None = None
     kind: str = "commit"
+    note: str | None = None
 
 
 COMMIT_SCHEMA = (
-    "tbl_nm string, label string, location string, segment string, seq bigint, committed_at timestamp_ntz, kind string"
+    "tbl_nm string, label string, location string, segment string, seq bigint, committed_at timestamp_ntz, kind string, note string"
 )
 
 
@@ -124,7 +125,7 @@ class VersionedTable:
         if self._entries is None:
             log = read_if_exists(self.spark, self._log, COMMIT_SCHEMA, recursiveFileLookup="true")
             rows = log.collect() if log is not None else []
-            found = (Commit(r.label, r.location, r.seq, r.segment, r.kind or "commit") for r in rows)
+            found = (Commit(r.label, r.location, r.seq, r.segment, r.kind or "commit", r.note) for r in rows)
             self._entries = sorted(found, key=lambda c: c.seq)
         return list(self._entries)
 
@@ -146,14 +147,17 @@ class VersionedTable:
         entries = self.entries()
         return entries[-1].seq if entries else 0
 
-    def _append(self, rows: list[tuple[str, str | None, str | None]], kinds: list[str] | None = None) -> list[Commit]:
+    def _append(
+        self, rows: list[tuple[str, str | None, str | None]], kinds: list[str] | None = None, notes: list[str | None] | None = None
+    ) -> list[Commit]:
         """Append ``(label, location, segment)`` rows in one file, so that all
         of them count or none."""
         seq = max(time.time_ns(), self.state() + 1)
-        kinds = kinds or ["commit"] * len(rows)
-        new = [Commit(label, loc, seq + i, seg, kind) for i, ((label, loc, seg), kind) in enumerate(zip(rows, kinds))]
+        kinds, notes = kinds or ["commit"] * len(rows), notes or [None] * len(rows)
+        entries = enumerate(zip(rows, kinds, notes))
+        new = [Commit(label, loc, seq + i, seg, kind, note) for i, ((label, loc, seg), kind, note) in entries]
         now = _dt.datetime.now().replace(microsecond=0)
-        data = [(self.name, c.label, c.location, c.segment, c.seq, now, c.kind) for c in new]
+        data = [(self.name, c.label, c.location, c.segment, c.seq, now, c.kind, c.note) for c in new]
         _WRITTEN.add(f"{self._log}/{seq}")
         self.spark.createDataFrame(data, COMMIT_SCHEMA).coalesce(1).write.parquet(f"{self._log}/{seq}")
         self._entries = [*self.entries(), *new]
@@ -186,10 +190,10 @@ class VersionedTable:
         _WRITTEN.update(parts)
         return label, *(p if any(f"/{final_col}={p.rpartition('=')[2]}/" in f for f in files) else None for p in parts)
 
-    def publish(self, written: tuple[str, str | None, str | None], rewritten: bool = False) -> Commit:
+    def publish(self, written: tuple[str, str | None, str | None], rewritten: bool = False, note: str | None = None) -> Commit:
         """Make written data the next version; ``rewritten`` data is a version
         without any earlier segment."""
-        return self._append([written], ["base" if rewritten else "commit"])[-1]
+        return self._append([written], ["base" if rewritten else "commit"], [note])[-1]
 
     def commit(self, df: DataFrame, label: str, final_col: str | None = None) -> Commit:
         """Write ``df`` and publish it with one commit-log row, written last."""
@@ -255,7 +259,7 @@ class VersionedTable:
         live = self.commits()
         last = {c.label.rpartition("-")[0]: c for c in live}
         return [
-            Commit(c.label, c.location if c is live[-1] else None, c.seq, c.segment)
+            Commit(c.label, c.location if c is live[-1] else None, c.seq, c.segment, note=c.note)
             for c in live
             if c.segment or c is live[-1] or last[c.label.rpartition("-")[0]] is c
         ]
@@ -267,7 +271,7 @@ class VersionedTable:
         needed = self._needed()
         if needed and len(needed) < len(self.entries()):
             rows = [(c.label, c.location, c.segment) for c in needed]
-            self._entries = self._append(rows, ["base"] + ["commit"] * (len(rows) - 1))
+            self._entries = self._append(rows, ["base"] + ["commit"] * (len(rows) - 1), [c.note for c in needed])
         logs = {f"{self._log}/{c.seq}" for c in self.entries()}
         delete_written(self.spark, self.path, logs | {p for c in needed for p in (c.location, c.segment) if p})
 

@@ -3,6 +3,9 @@ column pruning reach the Parquet scans."""
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
+
 import pytest
 
 from dimsmith.plans import jobs, report_jobs, runlog_jobs
@@ -54,12 +57,15 @@ def test_top_k_limits_before_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_hot_arrangement_partition_is_split(spark):
-    """The clearing arrangement holds about a tenth of the lines. With the
-    skew thresholds scaled down to the test's size (and broadcasts off, as for
-    large sides), adaptive execution splits its partition in the fact join."""
+@pytest.mark.parametrize("streamed", [False, True])
+def test_lines_of_a_hot_arrangement_are_split(spark, scratch, streamed):
+    """The clearing arrangement holds about a tenth of the lines, which come in
+    16 files as from many map tasks. With the skew thresholds scaled down to the
+    test's size (and broadcasts off, as for large sides), adaptive execution
+    splits its partition in the join of the lines with their keys."""
     wh = jobs.warehouse(spark, data_dir("sf0.01"))
     d = wh.tables.snap_dates()[-1]
+    wh.tables.table("ar_tvr_smy").repartition(16).write.parquet(f"{scratch}/lines")
     conf = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -67,6 +73,7 @@ def test_hot_arrangement_partition_is_split(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
         "spark.sql.shuffle.partitions": "64",
+        "spark.sql.files.openCostInBytes": "128m",  # a task for each file
         # Splitting works on map outputs; keep them apart as many map tasks would.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
@@ -74,8 +81,10 @@ def test_hot_arrangement_partition_is_split(spark):
     try:
         for k, v in conf.items():
             spark.conf.set(k, v)
-        plan = executed(balance_fact(wh.fact_inputs(d), d))
+        lines = spark.read.parquet(f"{scratch}/lines")
+        plan = executed(balance_fact(replace(wh.fact_inputs(d), lines=lines), None if streamed else d))
     finally:
         for k, v in old.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-    assert "skew=true" in plan
+    joins = re.findall(r"SortMergeJoin\(skew=true\) \[ar_id#\d+[^\]]*\], \[ar_id#\d+[^\]]*\], Inner", plan)
+    assert joins, [line for line in plan.splitlines() if "SortMergeJoin" in line]

@@ -29,6 +29,8 @@ REPORTS = [
     "snapshot_diff",
     "lifecycle_transitions",
     "unit_reassignments",
+    "connected_exposure",
+    "unit_balance_rollforward",
 ]
 RUNLOG = [
     "classify_states",

@@ -31,6 +31,9 @@ QUERIES = [
     "expire_versions",
     "rerun_dim_load",
     "hash_change_set",
+    "fact_skew_profile",
+    "customer_profile",
+    "monthly_balance_fact",
 ]
 
 
