@@ -166,21 +166,25 @@ def conform_cst_dated(t: Tables, d: _dt.date, location_links: DataFrame) -> Data
 
 @dataclass(frozen=True)
 class DimensionJob:
+    """A dimension, how a date's source rows are made, and the extract whose
+    dates it is loaded for."""
+
     spec: DimensionSpec
     conform: Callable[[Tables, _dt.date], DataFrame]
+    extract: str = "ou"
 
 
 # The dimensions the balance fact reads, in load order.
 FAMILY_A = {
     "ou_dim": DimensionJob(OU_DIM, conform_ou),
-    "ccy_dim": DimensionJob(CCY_DIM, conform_ccy),
-    "pd_dim": DimensionJob(PD_DIM, conform_pd),
-    "rsc_dim": DimensionJob(RSC_DIM, conform_rsc),
-    "cst_dim": DimensionJob(CST_DIM, conform_cst),
-    "ac_ar_dim": DimensionJob(AC_AR_DIM, conform_ac_ar),
+    "ccy_dim": DimensionJob(CCY_DIM, conform_ccy, "ccy"),
+    "pd_dim": DimensionJob(PD_DIM, conform_pd, "pd"),
+    "rsc_dim": DimensionJob(RSC_DIM, conform_rsc, "ri"),
+    "cst_dim": DimensionJob(CST_DIM, conform_cst, "cst"),
+    "ac_ar_dim": DimensionJob(AC_AR_DIM, conform_ac_ar, "ar"),
 }
 
 DATED = {
-    "ccy_dim_dated": DimensionJob(CCY_DIM_DATED, conform_ccy_dated),
+    "ccy_dim_dated": DimensionJob(CCY_DIM_DATED, conform_ccy_dated, "ccy"),
     "ou_dim_dated": DimensionJob(OU_DIM_DATED, conform_ou_dated),
 }

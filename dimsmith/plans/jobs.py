@@ -24,6 +24,7 @@ from dimsmith.plans import dimensions as dims
 from dimsmith.plans.monthly import MonthlyBalances
 from dimsmith.plans.warehouse import FACT_TABLES, Warehouse
 from dimsmith.session import work_dir
+from dimsmith.sources.sinks import StagingTable
 from dimsmith.sources.tables import Tables
 
 _BUILT: dict[tuple[str, str, str], Warehouse] = {}
@@ -61,34 +62,50 @@ def _dates(spark: SparkSession, source_dir: str) -> list[_dt.date]:
 
 
 # ---- dimension loads ---------------------------------------------------------
-def load_ou_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Organisation unit dimension after the last extract date's load."""
-    return warehouse(spark, source_dir).dimension("ou_dim")
+def loaded_dimension(spark: SparkSession, source_dir: str, name: str, d: _dt.date | None = None) -> DataFrame:
+    """A dimension after the load of ``d`` (default: its last extract date). It
+    is read from this folder's warehouse if that is built; else it alone is
+    loaded, from its own extracts."""
+    app, source = spark.sparkContext.applicationId, os.path.abspath(source_dir)
+    with _BUILD_LOCK:
+        wh = _BUILT.get((app, source, "wh")) or _BUILT.get((app, source, name))
+        if wh is None:
+            job, tables = dims.FAMILY_A[name], Tables(spark, source_dir)
+            wh = Warehouse(spark, tables, f"{_root(spark, source_dir, 'alone')}/{uuid.uuid4().hex[:8]}", {name: job})
+            for day in tables.snap_dates(job.extract):
+                wh.load_dimension(name, day)
+            _BUILT[app, source, name] = wh
+    return wh.dimension(name) if d is None else wh.dimension_after(name, d)
+
 
+def load_ou_dim(spark: SparkSession, source_dir: str, d: _dt.date | None = None) -> DataFrame:
+    """Organisation unit dimension after the load of ``d``, the last extract date by default."""
+    return loaded_dimension(spark, source_dir, "ou_dim", d)
 
-def load_ccy_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Currency dimension after the last extract date's load."""
-    return warehouse(spark, source_dir).dimension("ccy_dim")
 
+def load_ccy_dim(spark: SparkSession, source_dir: str, d: _dt.date | None = None) -> DataFrame:
+    """Currency dimension after the load of ``d``, the last extract date by default."""
+    return loaded_dimension(spark, source_dir, "ccy_dim", d)
 
-def load_pd_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Product dimension after the last extract date's load."""
-    return warehouse(spark, source_dir).dimension("pd_dim")
 
+def load_pd_dim(spark: SparkSession, source_dir: str, d: _dt.date | None = None) -> DataFrame:
+    """Product dimension after the load of ``d``, the last extract date by default."""
+    return loaded_dimension(spark, source_dir, "pd_dim", d)
 
-def load_rsc_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Resource dimension after the last extract date's load."""
-    return warehouse(spark, source_dir).dimension("rsc_dim")
 
+def load_rsc_dim(spark: SparkSession, source_dir: str, d: _dt.date | None = None) -> DataFrame:
+    """Resource dimension after the load of ``d``, the last extract date by default."""
+    return loaded_dimension(spark, source_dir, "rsc_dim", d)
 
-def load_cst_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer dimension after the last extract date's load."""
-    return warehouse(spark, source_dir).dimension("cst_dim")
 
+def load_cst_dim(spark: SparkSession, source_dir: str, d: _dt.date | None = None) -> DataFrame:
+    """Customer dimension after the load of ``d``, the last extract date by default."""
+    return loaded_dimension(spark, source_dir, "cst_dim", d)
 
-def load_ac_ar_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Account dimension after the last extract date's load."""
-    return warehouse(spark, source_dir).dimension("ac_ar_dim")
+
+def load_ac_ar_dim(spark: SparkSession, source_dir: str, d: _dt.date | None = None) -> DataFrame:
+    """Account dimension after the load of ``d``, the last extract date by default."""
+    return loaded_dimension(spark, source_dir, "ac_ar_dim", d)
 
 
 def rebuild_cst_dim(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,14 +134,15 @@ def dim_as_of(spark: SparkSession, source_dir: str, at: _dt.date | None = None)
 
 
 def dim_change_set(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged change set of the last date's product load, against the
-    dimension as committed by the previous date's load."""
+    """Staging table of the last date's product load: its change set against
+    the dimension as committed by the previous date's load."""
     wh = warehouse(spark, source_dir)
     days = _dates(spark, source_dir)
     d, prev = days[-1], days[-2]
     job = wh.jobs["pd_dim"]
     changes = scd2_changes(job.conform(wh.tables, d), wh.dimension_after("pd_dim", prev), job.spec, d)
-    return changes.select("pd_id", "pd_code", "src_stm_id", "eff_dt", "end_dt", "rec_ind")
+    staging = StagingTable(spark, f"{wh.root}/staging", "twt_pd_dim")
+    return staging.load(changes.select("pd_id", "pd_code", "src_stm_id", "eff_dt", "end_dt", "rec_ind"))
 
 
 def hash_change_set(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -386,7 +404,7 @@ def dated_dimension(
     if name == "cst_dim_dated":
         if location_links is None:
             raise ValueError("the dated customer load needs the party-to-location bridge")
-        job = dims.DimensionJob(dims.CST_DIM_DATED, lambda t, d: dims.conform_cst_dated(t, d, location_links))
+        job = dims.DimensionJob(dims.CST_DIM_DATED, lambda t, d: dims.conform_cst_dated(t, d, location_links), "cst")
     else:
         job = dims.DATED[name]
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), name)
@@ -395,7 +413,7 @@ def dated_dimension(
         if wh is None:
             root = f"{_root(spark, source_dir, 'dated')}/{name}-{uuid.uuid4().hex[:8]}"
             wh = Warehouse(spark, Tables(spark, source_dir), root, {name: job})
-            for d in _dates(spark, source_dir):
+            for d in wh.tables.snap_dates(job.extract):
                 wh.load_dimension(name, d)
             if location_links is None:
                 _BUILT[key] = wh

@@ -253,22 +253,23 @@ class VersionedTable:
         return [c.label for c in self.commits()]
 
     # ---- expiry ----------------------------------------------------------
-    def _needed(self) -> list[Commit]:
-        """What the current version is made of: its snapshot, all segments, and
+    def _needed(self, keep: int) -> list[Commit]:
+        """What the latest versions are made of: their snapshots, all segments, and
         the last label of every stream, by which a replayed batch is known."""
         live = self.commits()
+        latest = live[-keep:]
         last = {c.label.rpartition("-")[0]: c for c in live}
         return [
-            Commit(c.label, c.location if c is live[-1] else None, c.seq, c.segment, note=c.note)
+            Commit(c.label, c.location if c in latest else None, c.seq, c.segment, note=c.note)
             for c in live
-            if c.segment or c is live[-1] or last[c.label.rpartition("-")[0]] is c
+            if c.segment or c in latest or last[c.label.rpartition("-")[0]] is c
         ]
 
-    def expire(self) -> None:
+    def expire(self, keep: int = 1) -> None:
         """Delete copies that later loads replaced or that were never published,
-        with their commit records. The current version stays as it is; earlier
-        ones can no longer be read."""
-        needed = self._needed()
+        with their commit records. The latest ``keep`` versions stay as they are;
+        earlier ones can no longer be read."""
+        needed = self._needed(keep)
         if needed and len(needed) < len(self.entries()):
             rows = [(c.label, c.location, c.segment) for c in needed]
             self._entries = self._append(rows, ["base"] + ["commit"] * (len(rows) - 1), [c.note for c in needed])
@@ -289,7 +290,7 @@ class PartitionedTable(VersionedTable):
         latest = {c.label: c for c in super().commits(at)}
         return sorted(latest.values(), key=lambda c: c.seq)
 
-    def _needed(self) -> list[Commit]:
+    def _needed(self, keep: int) -> list[Commit]:
         return self.commits()
 
     def replace(self, df: DataFrame, value: object) -> Commit:

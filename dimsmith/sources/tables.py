@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,17 @@ class SchemaMismatch(ValueError):
     """A stored table does not have its declared columns and types."""
 
 
+def drifted_files(spark: SparkSession, name: str, files: list[str], fmt: str = "parquet", **options: str) -> dict[str, list[str]]:
+    """Files whose stored schema isn't the declared one of a table, with the
+    differences."""
+
+    def problems(file: str) -> list[str]:
+        return mismatches(spark.read.format(fmt).options(**options).load(file).schema, schema_of(name))
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        return {file: found for file, found in zip(files, pool.map(problems, files)) if found}
+
+
 class Tables:
     """Raw tables stored as ``<root>/<name>.parquet`` (file or folder), or by
     any other ``layout`` with ``{root}`` and ``{name}`` placeholders;
@@ -70,12 +82,13 @@ class Tables:
         return reader.load(self.path(name))
 
     def checked(self, name: str) -> DataFrame:
-        """The table after checking the stored schema against the declared one
-        (a footer read, no data scan); raises :class:`SchemaMismatch`."""
-        stored = self.spark.read.format(self.fmt).load(self.path(name))
-        problems = mismatches(stored.schema, schema_of(name))
+        """The table after checking the schema of each of its files against the
+        declared one (footer reads, no data scan); raises :class:`SchemaMismatch`."""
+        files = self.spark.read.format(self.fmt).load(self.path(name)).inputFiles()
+        folder = {} if len(files) == 1 and files[0].endswith(os.path.basename(self.path(name))) else {"basePath": self.path(name)}
+        problems = drifted_files(self.spark, name, files, self.fmt, **folder)
         if problems:
-            raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+            raise SchemaMismatch("; ".join(f"{name}: {file}: {', '.join(found)}" for file, found in sorted(problems.items())[:20]))
         return self.table(name)
 
     def snapshot(self, name: str, d: _dt.date) -> DataFrame:

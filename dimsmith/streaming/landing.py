@@ -1,7 +1,7 @@
 """Extract files landed continuously into curated date-partitioned tables.
 
-Each micro-batch keeps the rows that satisfy the declared schema's required
-columns (the rest go to a rejects table), removes rows already present in the
+Each micro-batch keeps the rows of files that have the declared schema and that
+have a key and a date (the rest go to a rejects table), removes rows already present in the
 curated partitions it touches (only those partitions are read), appends the
 new distinct rows, and records how many rows it read per extract date. The
 record is written last and carries the stream and batch id, so a batch replayed after a
@@ -17,8 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from dimsmith.sources.landing import key_of, landing_summary, read_curated
 from dimsmith.sources.schemas import schema_of
 from dimsmith.sources.sinks import read_if_exists
+from dimsmith.sources.tables import drifted_files
 from dimsmith.streaming.batches import BatchLabels
 
+#: Column with the file that a row comes from.
+FILE = "__file"
 LOG_DDL = "tbl_nm string, snap_dt date, raw_rows bigint, batch string"
 
 
@@ -44,8 +47,11 @@ class LandingSink:
         if self.recorded().where(F.col("batch") == label).limit(1).count():
             return
         ok = F.col(key_of(self.name)).isNotNull() & F.col("snap_dt").isNotNull()
-        batch.where(~ok).write.mode("append").parquet(self.rejects)
-        good = batch.where(ok)
+        if FILE in batch.columns:
+            files = [r[0] for r in batch.select(FILE).distinct().collect()]
+            ok = ok & ~F.col(FILE).isin(list(drifted_files(self.spark, self.name, files)))
+        batch.where(~ok).drop(FILE).write.mode("append").parquet(self.rejects)
+        good = batch.where(ok).drop(FILE)
         counts = good.groupBy("snap_dt").agg(F.count(F.lit(1)).alias("raw_rows"))
         dates = [r[0] for r in counts.select("snap_dt").collect()]
         new = good.distinct()
@@ -76,6 +82,6 @@ def stream_extract_landing(
 ) -> tuple[StreamingQuery, LandingSink]:
     """Start landing a stream of one extract's files under ``root``."""
     sink = LandingSink(extract.sparkSession, name, root, checkpoint)
-    w = extract.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    w = extract.select("*", F.col("_metadata.file_path").alias(FILE)).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start(), sink

@@ -7,6 +7,7 @@ observation cannot move a row backwards. The stored table itself is the state:
 no state store or watermark is needed. Each micro-batch commits a new version
 of the table labelled with its stream and batch id; a replayed batch that is
 already committed is skipped, so a restart after a crash applies every batch once.
+Versions that later batches replaced are deleted now and then.
 """
 
 from __future__ import annotations
@@ -23,6 +24,17 @@ LATEST_DDL = "etl_dt date, job_nm string, state string, observed_at timestamp_nt
 STATUS_DDL = "etl_dt date, jobs bigint, finished_jobs bigint, done boolean"
 
 
+#: A table's replaced versions are deleted when its log has this many rows.
+LOG_ROWS = 50
+
+
+def _commit(table: VersionedTable, rows: DataFrame, label: str) -> None:
+    """Publish the table's next version; the latest few stay for their readers."""
+    table.commit(rows, label)
+    if len(table.entries()) >= LOG_ROWS:
+        table.expire(keep=5)
+
+
 def _start(stream: DataFrame, apply, checkpoint: str, available_now: bool) -> StreamingQuery:
     w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -41,7 +53,7 @@ class RunLogSink:
         if label in self.table.labels():
             return
         prior = self.table.current() if self.table.commits() else None
-        self.table.commit(runlog.upsert_log(prior, batch), label)
+        _commit(self.table, runlog.upsert_log(prior, batch), label)
 
 
 def stream_run_log(observations: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -65,13 +77,13 @@ class BatchStatusSink:
             best = both.groupBy("etl_dt", "job_nm").agg(
                 F.max_by(F.struct("state", "observed_at", "obs_id", "finished"), F.struct("observed_at", "obs_id")).alias("b")
             ).select("etl_dt", "job_nm", "b.*")
-            self.latest.commit(best, label)
+            _commit(self.latest, best, label)
         if label not in self.status.labels():
             latest = self.latest.current()
             status = latest.groupBy("etl_dt").agg(
                 F.count(F.lit(1)).alias("jobs"), F.count_if(F.col("finished")).alias("finished_jobs")
             ).withColumn("done", F.col("jobs") == F.col("finished_jobs"))
-            self.status.commit(status, label)
+            _commit(self.status, status, label)
 
 
 def stream_batch_status(observations: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -117,7 +129,7 @@ class StateCountsSink:
         both = self.table.current().unionByName(counts).groupBy("job_nm", "state").agg(
             F.sum("observations").alias("observations"), F.max("last_observed_at").alias("last_observed_at")
         )
-        self.table.commit(both, label)
+        _commit(self.table, both, label)
 
 
 def stream_state_counts(observations: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -38,3 +38,25 @@ def test_stream_rejects_rows_without_key_or_date(spark, scratch):
     assert rejected.count() == 2 and rejected.where(F.col("ccy_id").isNull()).count() == 1
     summary = sink.summary().collect()
     assert [(r.raw_rows, r.kept_rows, r.dup_rows, r.keys) for r in summary] == [(2, 1, 1, 1)]
+
+
+def with_a_file_without_codes(spark, folder):
+    """Made-up extract files, the second of which lacks a column."""
+    d = dt.date(2022, 10, 1)
+    spark.createDataFrame([("C1", "USD", "Dollar", "S1", d)], schema_of("ccy")).coalesce(1).write.parquet(folder)
+    spark.createDataFrame([("C2", "EUR", "Euro", "S1", d)], schema_of("ccy")).drop("ccy_code").coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_every_file_is_checked(spark, scratch):
+    with_a_file_without_codes(spark, f"{scratch}/raw/ccy.parquet")
+    with pytest.raises(SchemaMismatch, match="ccy_code"):
+        land_snapshots(Tables(spark, f"{scratch}/raw"), f"{scratch}/curated", ["ccy"])
+
+
+def test_stream_rejects_files_without_the_declared_columns(spark, scratch):
+    with_a_file_without_codes(spark, f"{scratch}/feed")
+    stream = spark.readStream.schema(schema_of("ccy")).parquet(f"{scratch}/feed")
+    query, sink = landing.stream_extract_landing(stream, "ccy", f"{scratch}/out", f"{scratch}/cp")
+    query.awaitTermination()
+    assert [r.ccy_id for r in spark.read.schema(schema_of("ccy")).parquet(sink.curated).collect()] == ["C1"]
+    assert [r.ccy_id for r in spark.read.parquet(sink.rejects).collect()] == ["C2"]

@@ -90,3 +90,20 @@ def test_each_load_replaces_the_staging_table(spark, scratch):
     stage = StagingTable(spark, scratch, "stage")
     stage.load(spark.createDataFrame([(1, 1)], DDL))
     assert rows(stage.load(spark.createDataFrame([(2, 2)], DDL))) == [(2, 2)]
+
+
+def test_a_stream_keeps_few_copies_and_knows_replayed_batches(spark, scratch, monkeypatch):
+    from dimsmith.plans.runlog_jobs import _obs
+    from dimsmith.streaming import runlog as stream
+    from tests.conftest import data_dir
+
+    monkeypatch.setattr(stream, "LOG_ROWS", 8)
+    sink, batch = stream.RunLogSink(spark, scratch), _obs(spark, data_dir("sf0.001"))
+    for i in range(12):
+        sink(batch.where(f"obs_id % 12 = {i}"), i)
+    assert len(sink.table.entries()) < 12
+    want = rows(sink.table.current())
+    sink(batch.where("obs_id % 12 = 11"), 11)
+    again = stream.RunLogSink(spark, scratch)
+    again(batch.where("obs_id % 12 = 11"), 11)
+    assert rows(again.table.current()) == want == rows(stream.runlog.upsert_log(None, batch))

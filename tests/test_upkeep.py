@@ -76,6 +76,13 @@ def test_loads_go_on_after_expiry(spark, tables, scratch):
     assert rows_of(wh.dimension("cst_dim")) == rows_of(jobs.warehouse(spark, data_dir("sf0.001")).dimension("cst_dim"))
 
 
+def test_a_dimension_loads_from_its_own_extract_alone(spark, tables, scratch):
+    tables.table("ou").write.parquet(f"{scratch}/ou.parquet")
+    days, whole = tables.snap_dates(), jobs.warehouse(spark, data_dir("sf0.001"))
+    assert rows_of(jobs.load_ou_dim(spark, scratch)) == rows_of(whole.dimension("ou_dim"))
+    assert rows_of(jobs.load_ou_dim(spark, scratch, days[1])) == rows_of(whole.dimension_after("ou_dim", days[1]))
+
+
 def test_keys_that_collide_are_not_published(spark, tables, scratch, monkeypatch):
     days, ccy = tables.snap_dates(), {"ccy_dim": dims.FAMILY_A["ccy_dim"]}
     wh = loaded(spark, tables, scratch, ccy, days[:1])
