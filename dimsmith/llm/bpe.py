@@ -89,10 +89,11 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids", remembered: int = REMEMBERED) -> DataFrame:
     """``docs`` with the token ids of each whole text in column ``ids`` (which
     replaces one of that name). A NULL or empty text has no ids. Strings of
-    special tokens are ordinary text."""
+    special tokens are ordinary text. Each Python worker keeps the ids of up to
+    ``remembered`` pieces, which takes about 250 bytes for each."""
     # Beside the ranks, what each Python worker already knows.
     shared = docs.sparkSession.sparkContext.broadcast((ranks, {}))
 
@@ -104,7 +105,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
         for piece in pieces.dictionary.to_pylist():
             found = known.get(piece)
             if found is None:
-                if len(known) >= REMEMBERED:
+                if len(known) >= remembered:
                     known.clear()
                 found = merge(piece.encode(), table)
                 if len(piece) <= LONG_PIECE:

@@ -25,6 +25,8 @@ COUNTERS = 18
 #: log2 of the bits that tell which lines take part in a comparison: 512 KB.
 LINE_BITS = 22
 HASH = (1 << 56) - 1
+#: Column for the lines that go, named so that no column of a table clashes.
+GONE = "__gone_lines"
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
@@ -137,8 +139,8 @@ def remove_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     similar = similar_lines(lines).withColumn("similar", F.lit(True))
     marked = first.join(similar, "key", "left").where("n > 1 or similar")
     later = keys.join(marked, "key").where(F.coalesce("similar", F.struct("doc_id", "line") > F.col("first")))
-    gone = later.groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone", i))
-    cut = F.when(F.col("gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    removed = F.coalesce(F.size("gone"), F.lit(0))
-    return docs.drop("n_removed").join(gone, "doc_id", "left").withColumns({text: cut, "n_removed": F.greatest(removed, F.lit(0)).cast("long")}).drop("gone")
+    gone = later.groupBy("doc_id").agg(F.collect_set("line").alias(GONE))
+    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(GONE, i))
+    cut = F.when(F.col(GONE).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    removed = F.coalesce(F.size(GONE), F.lit(0))
+    return docs.drop("n_removed").join(gone, "doc_id", "left").withColumns({text: cut, "n_removed": F.greatest(removed, F.lit(0)).cast("long")}).drop(GONE)

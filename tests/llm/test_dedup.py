@@ -50,6 +50,14 @@ def test_similar_later_lines_go(docs, texts):
     assert {r.doc_id: r.text for r in got.collect()} == plain.without_lines(texts)
 
 
+def test_columns_that_the_line_removal_uses_itself(docs, texts):
+    own = ["gone", "key", "line", "content", "similar", "first", "n", "n_removed"]
+    got = line_dedup.remove_lines(docs.selectExpr("doc_id", "text", *(f"'x' as {c}" for c in own)))
+    rows = got.collect()
+    assert {r.doc_id: r.text for r in rows} == plain.without_lines(texts)
+    assert all(r[c] == "x" for r in rows for c in own[:-1])
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
