@@ -40,7 +40,8 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir:
 def token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The token ids of each document, and whether they decode to its text."""
     ranks = bpe.read_ranks(bpe.ranks_path())
-    coded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    # Few remembered pieces: executors still hold memory of the stages before.
+    coded = bpe.decode(bpe.encode(docs, ranks, remembered=50_000), ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("intact"))
 
