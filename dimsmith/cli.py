@@ -1,12 +1,14 @@
 """Command line: run the warehouse from a scheduler (``spark-submit``).
 
     python -m dimsmith run-day  --source DIR --root DIR --date 2022-10-01
+    python -m dimsmith restate  --source DIR --root DIR --date 2022-09-29
     python -m dimsmith backfill --source DIR --root DIR [--from D] [--to D]
     python -m dimsmith land     --source DIR --curated DIR
 
 ``--source`` holds the raw tables, ``--root`` the warehouse (dimensions, fact,
 job log), ``--curated`` the landed extracts. Running a date again resumes it:
-finished jobs are skipped.
+finished jobs are skipped. Restating a date undoes it and every later one, then
+loads them again.
 """
 
 from __future__ import annotations
@@ -25,10 +27,12 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     day = sub.add_parser("run-day", help="load the dimensions, then the fact, of one business date")
     day.add_argument("--date", required=True, type=_dt.date.fromisoformat)
+    again = sub.add_parser("restate", help="run one business date and every later one again")
+    again.add_argument("--date", required=True, type=_dt.date.fromisoformat)
     fill = sub.add_parser("backfill", help="load every extract date in order")
     fill.add_argument("--from", dest="start", type=_dt.date.fromisoformat)
     fill.add_argument("--to", dest="stop", type=_dt.date.fromisoformat)
-    for p in (day, fill):
+    for p in (day, again, fill):
         p.add_argument("--source", required=True)
         p.add_argument("--root", required=True)
         p.add_argument("--layout", default="columns", choices=["columns", "rows"])
@@ -45,6 +49,8 @@ def main(argv: list[str] | None = None) -> None:
     wh = Warehouse(spark, tables, args.root)
     if args.command == "run-day":
         wh.run_day(args.date, layouts=(args.layout,))
+    elif args.command == "restate":
+        wh.restate(args.date, layouts=(args.layout,))
     else:
         days = [d for d in tables.snap_dates() if (not args.start or d >= args.start) and (not args.stop or d <= args.stop)]
         wh.backfill(days, layouts=(args.layout,))

@@ -122,6 +122,9 @@ def test_command_line_run_day_and_resume(spark, scratch):
     runs = wh.job_observations().count()
     main(["run-day", "--source", src, "--root", f"{scratch}/wh", "--date", day.isoformat()])
     assert Warehouse(spark, Tables(spark, src), f"{scratch}/wh").job_observations().count() == runs
+    last = Tables(spark, src).snap_dates()[-1]
+    main(["restate", "--source", src, "--root", f"{scratch}/wh", "--date", last.isoformat()])
+    assert Warehouse(spark, Tables(spark, src), f"{scratch}/wh").fact().select("rpt_dt_dim_id").distinct().count() == 2
 
 
 def test_surrogate_collision_blocks(spark, scratch):
