@@ -171,9 +171,11 @@ def links(docs: DataFrame, sketches: DataFrame, n: int, percent: int) -> DataFra
     bundles = met.groupBy("doc_id").agg(F.max_by("head", F.struct("n", -F.col("head"))).alias("bundle"))
     listed = stored(listed.join(bundles, "doc_id", "left").withColumn("bundle", F.coalesce("bundle", "doc_id")), "bundled")
 
-    across = listed.select("doc_id", "bundle", "n_shingles", "listed", F.explode("listed").alias("value"))
+    # Only values that several bundles share lead to pairs, and only their
+    # documents' lists travel with them.
+    across = listed.select("doc_id", "bundle", F.explode("listed").alias("value"))
     mixed = across.groupBy("value").agg(F.min("bundle").alias("low"), F.max("bundle").alias("high")).where("low < high").select("value")
-    across = across.join(mixed, "value")
+    across = across.select("doc_id", "value").join(mixed, "value").join(listed.select("doc_id", "bundle", "n_shingles", "listed"), "doc_id")
     a, b = across.alias("a"), across.alias("b")
     common = F.array_intersect("a.listed", "b.listed")
     once = (F.size(common) >= _least_common(percent)) & (F.element_at(common, 1) == F.col("a.value"))
