@@ -3,8 +3,9 @@
 Lines are sets of shingles, and similar sets are found by an exact join:
 shingles are ordered by how rare they are in the whole corpus, and two sets
 with a Jaccard similarity of SIMILAR fifths or more must share one among the
-first few of each. Sizes and positions rule out most of what meets, and the
-rest is compared in full. Equal lines are taken together before the join.
+first few of each. Those that only one line has there lead to nothing and are
+left out first. Sizes and positions rule out most of what meets, and the rest
+is compared in full. Equal lines are taken together before the join.
 
 Everything is a DataFrame expression. Shingles, and lines, are told apart by
 56 and 64 bits of their hashes.
@@ -12,10 +13,13 @@ Everything is a DataFrame expression. Shingles, and lines, are told apart by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimsmith.llm.common import let, runs, stored, words
+from dimsmith.llm.common import let, runs, stored
 
 SHINGLE = 5
 #: The least similarity, in fifths.
@@ -24,6 +28,10 @@ SIMILAR = 4
 COUNTERS = 18
 #: log2 of the bits that tell which lines take part in a comparison: 512 KB.
 LINE_BITS = 22
+#: The log2 of the most lines that are counted together for one shingle.
+COUNTED = 20
+#: White space that lines can hold.
+SPACES = " \t\r\x0b\x0c"
 HASH = (1 << 56) - 1
 #: Column for the lines that go, named so that no column of a table clashes.
 GONE = "__gone_lines"
@@ -33,12 +41,21 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
     """The lines that hold a word, without white space around them, and a hash
     of each."""
     rows = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    rows = rows.select("doc_id", "line", F.btrim("content", F.lit(" \t\r\x0b\x0c")).alias("content")).where("content != ''")
+    # Trimming takes longer than looking whether there is anything to trim.
+    padded = reduce(or_, (F.startswith("content", F.lit(c)) | F.endswith("content", F.lit(c)) for c in SPACES))
+    trimmed = F.when(padded, F.btrim("content", F.lit(SPACES))).otherwise(F.col("content"))
+    rows = rows.select("doc_id", "line", trimmed.alias("content")).where("content != ''")
     return rows.withColumn("key", F.xxhash64("content"))
 
 
+def _words(content: Column) -> Column:
+    """The words of a line; a split at one plain character needs no pattern."""
+    spaced = reduce(lambda text, c: F.replace(text, F.lit(c), F.lit(" ")), SPACES[1:], content)
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def _shingles(content: Column) -> Column:
-    return let(words(content), lambda w: runs(w, SHINGLE))
+    return let(_words(content), lambda w: runs(w, SHINGLE))
 
 
 def _packed(cells: DataFrame, size: int) -> Column:
@@ -57,8 +74,11 @@ def _byte(table: Column, at: Column) -> Column:
 
 def _commonness(lines: DataFrame) -> Column:
     """For each counter, 32 more than the log2 of how many shingles it has."""
-    counter = F.shiftrightunsigned("shingle", 64 - COUNTERS)
-    counts = lines.select(F.explode(_shingles(F.col("content"))).alias("shingle")).groupBy(counter.alias("at")).agg(F.count("*").alias("n"))
+    # One row for each shingle: hashed in compiled code, unlike those of an array.
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE, F.lit(0)))).alias("start")
+    shingle = F.xxhash64(*(F.get("words", F.col("start") + k) for k in range(SHINGLE)))
+    rows = lines.select(_words(F.col("content")).alias("words")).select("words", starts)
+    counts = rows.groupBy(F.shiftrightunsigned(shingle, 64 - COUNTERS).alias("at")).agg(F.count("*").alias("n"))
     return _packed(counts.select("at", (F.floor(F.log2("n")) + 32).alias("byte")), 1 << COUNTERS)
 
 
@@ -97,6 +117,15 @@ def _confirmed(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.where(similar).select(F.col("later").alias("key")).distinct()
 
 
+def _shared(entries: DataFrame) -> DataFrame:
+    """The ``entries`` (shingle, key and others) whose shingle another line has
+    too. A shingle's first byte bounds how many lines have it; those of too many
+    lines to count in one task stay uncounted."""
+    common = F.shiftright("shingle", 56) - 32 >= COUNTED
+    group = Window.partitionBy("shingle", F.when(common, F.col("key")).otherwise(0))
+    return entries.withColumn("met", F.count("*").over(group)).where((F.col("met") > 1) | common).drop("met")
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
     """The keys of lines that an earlier, different line is similar to.
 
@@ -109,8 +138,9 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     ordered = lines.withColumn("ordered", _ordered(F.col("content"), commonness))
     sets = ordered.select("key", "doc_id", "line", n.alias("n"), F.slice("ordered", F.lit(1), reach).alias("prefix"))
     sets = stored(sets.groupBy("key").agg(F.min(F.struct("doc_id", "line", "n", "prefix")).alias("first")), "line-prefixes")
-    place = F.struct("first.doc_id", "first.line").alias("place")
-    entries = sets.select("key", place, F.col("first.n").alias("n"), F.posexplode("first.prefix").alias("at", "shingle"))
+    entries = _shared(sets.select("key", F.col("first.n").alias("n"), F.posexplode("first.prefix").alias("at", "shingle")))
+    places = sets.select("key", F.struct("first.doc_id", "first.line").alias("place"))
+    entries = stored(entries.join(places, "key"), "line-entries")
 
     heads = entries.groupBy("shingle", "n").agg(F.min(F.struct("place", "key", "at")).alias("head"), F.count("*").alias("met")).where("met > 1")
     heads = stored(heads.select("shingle", "n", "head.*"), "line-heads")
