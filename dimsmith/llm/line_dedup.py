@@ -59,13 +59,14 @@ def _shingles(content: Column) -> Column:
 
 
 def _packed(cells: DataFrame, size: int) -> Column:
-    """A literal of ``size`` bytes from cells (at, byte); others are 0."""
+    """A value of ``size`` bytes from cells (at, byte); others are 0. It is read
+    from a stored row, as a literal would fill each plan's description."""
     zeros = cells.sparkSession.range(size).select(F.col("id").alias("at"), F.lit(0).alias("byte"))
     dense = cells.select(F.col("at").cast("long"), F.col("byte").cast("int")).union(zeros).groupBy("at").agg(F.max("byte").alias("byte"))
     parts = dense.groupBy(F.shiftright("at", 10).alias("part")).agg(F.array_sort(F.collect_list(F.struct("at", "byte"))).alias("cells"))
     text = F.array_join(F.transform("cells.byte", lambda b: F.lpad(F.hex(b), 2, "0")), "")
     joined = parts.select("part", text.alias("text")).agg(F.array_sort(F.collect_list(F.struct("part", "text"))).alias("parts"))
-    return F.lit(bytes(joined.select(F.unhex(F.array_join("parts.text", ""))).first()[0]))
+    return stored(joined.select(F.unhex(F.array_join("parts.text", "")).alias("bytes")), "line-table").scalar()
 
 
 def _byte(table: Column, at: Column) -> Column:
@@ -135,7 +136,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     commonness = _commonness(lines)
     n = F.size("ordered")
     reach = n - F.ceil(n * SIMILAR / 5).cast("int") + 1
-    ordered = lines.withColumn("ordered", _ordered(F.col("content"), commonness))
+    ordered = lines.withColumn("commonness", commonness).withColumn("ordered", _ordered(F.col("content"), F.col("commonness")))
     sets = ordered.select("key", "doc_id", "line", n.alias("n"), F.slice("ordered", F.lit(1), reach).alias("prefix"))
     sets = stored(sets.groupBy("key").agg(F.min(F.struct("doc_id", "line", "n", "prefix")).alias("first")), "line-prefixes")
     entries = _shared(sets.select("key", F.col("first.n").alias("n"), F.posexplode("first.prefix").alias("at", "shingle")))
