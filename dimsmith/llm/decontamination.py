@@ -5,7 +5,8 @@ Spaced seeds find the places: each mask hashes the words at its selected
 positions among ``SPAN`` and ignores the others, so that a run with a changed
 word still has the hash of the benchmark's run under the masks that skip it.
 Hashes of both sides are joined, and around each hit the words on both sides
-are compared one by one.
+are compared one by one. Items too short for a mask have one hash of all their
+words instead, which documents hold only where those words stand unchanged.
 """
 
 from __future__ import annotations
@@ -29,20 +30,30 @@ SPAN = 9
 FACTORS = np.array([[pow(WORD_FACTOR, k + 1, 1 << 64) * int(used) for k, used in enumerate(mask)] for mask in MASKS], np.uint64)
 #: Words compared around a hit, and how many of them must be equal.
 COMPARED, EQUAL = 13, 11
+#: Items of fewer words match nothing: any text may hold them by chance.
+SHORTEST = 3
 #: Anything but letters and digits parts words; case doesn't count.
 PARTING = re.compile(r"[\W_]+")
-HITS = "array<struct<hash:long,place:int,around:array<int>>>"
+#: Scripts written without spaces, in which each character counts as a word:
+#: Thai and Lao, Burmese, Khmer, kana, Han.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+HITS = "array<struct<hash:long,place:int,n:int,around:array<int>>>"
 
 
-def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    ends = np.cumsum([0] + [len(v) for v in values]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*values, np.zeros(0, kind.to_pandas_dtype())]), kind))
+def plain_words(text: str | None) -> bytes:
+    """A text as lower-case words with spaces between them."""
+    text = PARTING.sub(" ", text or "").lower()
+    return (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).encode()
 
 
-def seeds(df: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame:
-    """For each text of ``df`` (key, text), the seed hashes at each place, with
-    the words around it; with ``known``, only hashes that filter may hold. Places
-    before and after the text have word 0."""
+def seeds(df: DataFrame, key: str, known: np.ndarray | None = None, lengths: tuple[int, ...] = ()) -> DataFrame:
+    """For each text of ``df`` (key, text), the hashes at each place, with the
+    number of words ``n`` they span and the words around them. Places before and
+    after the text have word 0.
+
+    Without ``known``, a text of SHORTEST to SPAN - 1 words has one hash of all of
+    them. With it, only hashes that filter may hold are returned, and runs of as
+    many words as ``lengths`` names have hashes too, each where it first stands."""
     shared = df.sparkSession.sparkContext.broadcast(known)
 
     @F.arrow_udf(HITS)
@@ -50,23 +61,29 @@ def seeds(df: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame
         hasher, rows = WordHasher(), []
         side = COMPARED - 1
         for text in texts:
-            words = hasher.words(PARTING.sub(" ", text.as_py() or "").lower().encode())
-            hashes, place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            words = hasher.words(plain_words(text.as_py()))
+            hits = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), SPAN)]
             if len(words) >= SPAN:
                 hashes = mix(FACTORS @ np.lib.stride_tricks.sliding_window_view(words, SPAN).T).reshape(-1)
                 kept = np.arange(len(hashes)) if shared.value is None else np.flatnonzero(may_hold(shared.value, hashes))
-                hashes, place = hashes[kept], kept % (len(words) - SPAN + 1)
-            padded = np.concatenate((np.zeros(side, np.uint32), (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.zeros(side, np.uint32)))
-            around = padded[place[:, None] + np.arange(SPAN + 2 * side)] if len(place) else np.zeros((0, SPAN + 2 * side), np.uint32)
-            rows.append((hashes.view(np.int64), place.astype(np.int32), around.view(np.int32)))
-        width = SPAN + 2 * side
+                hits.append((hashes[kept], kept % (len(words) - SPAN + 1), SPAN))
+            elif shared.value is None and len(words) >= SHORTEST:
+                hits.append((hasher.runs(words, len(words)), np.zeros(1, np.int64), len(words)))
+            for n in lengths:
+                hashes, place = np.unique(hasher.runs(words, n), return_index=True)
+                kept = may_hold(shared.value, hashes)
+                hits.append((hashes[kept], place[kept], n))
+            hashes, place = (np.concatenate([hit[i] for hit in hits]) for i in (0, 1))
+            spanned = np.repeat([hit[2] for hit in hits], [len(hit[0]) for hit in hits])
+            padded = np.concatenate((np.zeros(side, np.uint32), (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.zeros(side + SPAN, np.uint32)))
+            around = padded[place[:, None] + np.arange(SPAN + 2 * side)]
+            rows.append((hashes.view(np.int64), place.astype(np.int32), spanned.astype(np.int32), around.view(np.int32)))
         around = pa.ListArray.from_arrays(
-            pa.array(np.arange(sum(len(r[1]) for r in rows) + 1, dtype=np.int32) * width),
-            pa.array(np.concatenate([r[2].reshape(-1) for r in rows] + [np.zeros(0, np.int32)])),
-        )
-        inner = pa.StructArray.from_arrays(
-            [_lists([r[0] for r in rows], pa.int64()).values, _lists([r[1] for r in rows], pa.int32()).values, around], ["hash", "place", "around"]
+            pa.array(np.arange(sum(len(r[1]) for r in rows) + 1, dtype=np.int32) * (SPAN + 2 * side)),
+            pa.array(np.concatenate([r[3].reshape(-1) for r in rows] + [np.zeros(0, np.int32)])),
         )
+        column = lambda i, kind: pa.array(np.concatenate([*(r[i] for r in rows), np.zeros(0, kind)]))
+        inner = pa.StructArray.from_arrays([column(0, np.int64), column(1, np.int32), column(2, np.int32), around], ["hash", "place", "n", "around"])
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(r[1]) for r in rows]).astype(np.int32)), inner)
 
     return df.select(key, F.explode(found("text")).alias("seed")).select(key, "seed.*")
@@ -92,11 +109,14 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``equal``, the most equal words among COMPARED aligned ones.
 
     A document and an item overlap where at least EQUAL of COMPARED aligned
-    words are equal, or that share of an item's words if it has fewer. Items of
-    fewer than SPAN words are too common to tell and match nothing, as do NULL
-    texts. Repeated rows add nothing; other columns are ignored."""
+    words are equal, or that share of an item's words if it has fewer. Of an item
+    of fewer than SPAN words, all words must be there in order. Items of fewer than
+    SHORTEST words match nothing, as do NULL and empty texts; texts of any length
+    are searched whole. An empty table on either side gives no rows. Repeated rows
+    add nothing; other columns are ignored."""
     items = seeds(benchmark.select("item_id", "text"), "item_id")
-    hits = seeds(docs.select("doc_id", "text"), "doc_id", hash_filter(items, "hash"))
+    lengths = tuple(sorted(r.n for r in items.where(F.col("n") < SPAN).select("n").distinct().collect()))
+    hits = seeds(docs.select("doc_id", "text"), "doc_id", hash_filter(items, "hash"), lengths)
     items = items.select("item_id", "hash", F.col("around").alias("theirs"))
     met = hits.join(items, "hash").select("doc_id", "item_id", "place", equal_words("around", "theirs").alias("equal"))
     return met.where(F.col("equal") >= EQUAL).groupBy("doc_id", "item_id").agg(F.min("place").alias("place"), F.max("equal").alias("equal"))

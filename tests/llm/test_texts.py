@@ -104,6 +104,34 @@ def test_any_two_changed_words_of_a_short_passage_are_skipped(spark):
     assert {(r.doc_id, r.item_id, r.equal) for r in found} == {(i, 1, decontamination.EQUAL) for i, _ in docs}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [
+        (1, "What colour has the sky today?"),
+        (2, "日本の首都はどこですか"),
+        (3, "長い質問の例として富士山の高さは何メートルですか"),
+        (4, "two words"),
+        (5, "กรุงเทพ"),
+        (6, "what colour is it"),
+    ]
+    rows = [
+        (1, "He asked: what COLOUR has the sky today"),
+        (2, "what colour has the sea today"),
+        (3, "問い:日本の首都はどこですか。答え:東京"),
+        (4, "日本の昔の首都はどこですか"),
+        (5, "さて長い質問の例として富士山の広さは何メートルですかと聞いた"),
+        (6, "only two words here"),
+        (7, "กรุงเทพ"),
+        (8, " ".join(["what colour is it"] * 500 + [f"w{i}" for i in range(20_000)])),
+        (9, "what colour"),
+    ]
+    docs = spark.createDataFrame([(*r, "x", 0) for r in rows], "doc_id long, text string, hash string, place int")
+    benchmark = spark.createDataFrame([(*r, "x") for r in items], "item_id long, text string, doc_id string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.overlaps(docs, benchmark).collect()}
+    assert got == {(1, 1), (3, 2), (5, 3), (7, 5), (8, 6)}
+    left = decontamination.remove_contaminated(docs, benchmark)
+    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {2, 4, 6, 9}
+
+
 def test_held_out_languages(spark, small_dir):
     from dimsmith.llm import jobs
 
