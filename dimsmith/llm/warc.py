@@ -201,13 +201,20 @@ def assemble(records: DataFrame) -> DataFrame:
 
 def captured_pages(captures: DataFrame) -> DataFrame:
     """The pages behind assembled captures: a revisit has the length and digest
-    of the payload it refers to, and that page's id."""
+    of the payload it refers to, and that page's id. Without its response in the
+    archives, a revisit has neither. No captures give no pages; responses that
+    share a record id count as the one with the largest page id."""
     page_id = F.regexp_extract(F.element_at("metadata", 1)["text"], r"page-id: (-?\d+)", 1)
-    pages = captures.withColumn("page_id", F.nullif(page_id, F.lit("")).cast("long"))
-    originals = pages.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(
-        F.max(F.struct("page_id", "payload_bytes", "payload_digest")).alias("original")
+    # A response stands for itself, so that responses spread over tasks by their own ids.
+    payload_of = F.when(F.col("record_type") == "revisit", F.col("refers_to")).otherwise(F.col("record_id"))
+    pages = captures.select(
+        F.nullif(page_id, F.lit("")).cast("long").alias("page_id"), "record_type", "payload_bytes", "payload_digest", payload_of.alias("payload_of")
     )
-    resolved = lambda name: F.when(F.col("record_type") == "revisit", F.col(f"original.{name}")).otherwise(F.col(name)).alias(name)
-    return pages.join(originals, "refers_to", "left").select(
-        "page_id", resolved("payload_bytes"), resolved("payload_digest"), "record_type", F.col("original.page_id").alias("refers_to")
+    originals = pages.where("record_type = 'response'").groupBy("payload_of").agg(F.max(F.struct("page_id", "payload_bytes", "payload_digest")).alias("original"))
+    # Read back from a table, this side lets Spark split the revisits of one response.
+    originals = stored(originals, "archived-payloads")
+    revisit = F.col("record_type") == "revisit"
+    resolved = lambda name: F.when(revisit, F.col(f"original.{name}")).otherwise(F.col(name)).alias(name)
+    return pages.join(originals, "payload_of", "left").select(
+        "page_id", resolved("payload_bytes"), resolved("payload_digest"), "record_type", F.when(revisit, F.col("original.page_id")).alias("refers_to")
     )

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimsmith.llm import url_filters, warc
 from dimsmith.llm.common import new_folder
@@ -67,3 +69,49 @@ def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
     assert {host for host, r in got.items() if r.verdict == "block"} == {*farm, "second.org", "mostly.org", "bad.net"}
     assert all(got[host].distrust == pytest.approx(0.85) for host in farm)
     assert got["seldom.org"].distrust == pytest.approx(0.85 / 4)
+
+
+def test_trusted_links_excuse_no_host_that_only_links_to_blocked_ones(spark):
+    link = lambda *hosts: "".join(f'<a href="http://{h}/">' for h in hosts)
+    good = {f"good{i}.com": link("farm.org", "mixed.org") for i in range(30)}
+    others = {"farm.org": link("bad.net"), "mixed.org": link("bad.net", "bad.net/2", "worse.net", "fine.org"), "alike.org": link("bad.net", "worse.net", "fine.org")}
+    rows = [(i, f"http://{host}/", html) for i, (host, html) in enumerate((good | others | {"bad.net": "", "worse.net": "", "fine.org": ""}).items())]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = url_filters.rule_table(spark, {"com/": "allow", "net/": "block"})
+    got = {r.host: r for r in url_filters.judge_urls(pages, rules).collect()}
+    assert got["farm.org"].trust > 10 and got["mixed.org"].trust > 10
+    assert {host for host, r in got.items() if r.verdict == "block"} == {"farm.org", "alike.org", "bad.net", "worse.net"}
+
+
+def test_standing_equals_plain_iteration(spark):
+    rng = random.Random(3)
+    hosts = [f"h{i}" for i in range(25)]
+    links = {(a, b): rng.randint(1, 4) for a in hosts for b in rng.sample(hosts, 3) if a != b}
+    seeds = {h: (float(i % 5 == 0), float(i % 7 == 1)) for i, h in enumerate(hosts)}
+    total = {h: sum(n for (a, _), n in links.items() if a == h) for h in hosts}
+    trust, distrust = ({h: s[k] for h, s in seeds.items()} for k in (0, 1))
+    for _ in range(200):
+        trust = {h: seeds[h][0] + sum(0.85 * n / total[a] * trust[a] for (a, b), n in links.items() if b == h) for h in hosts}
+        distrust = {h: max(seeds[h][1], sum(0.85 * n / total[h] * distrust[b] for (a, b), n in links.items() if a == h)) for h in hosts}
+    got = url_filters.propagate(
+        spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double"),
+        spark.createDataFrame([(a, b, n) for (a, b), n in links.items()], "source string, target string, n long"),
+    )
+    for r in got.collect():
+        assert (r.trust, r.distrust) == (pytest.approx(trust[r.host], abs=5e-3), pytest.approx(distrust[r.host], abs=5e-3))
+
+
+def test_captures_spread_over_tasks(spark):
+    rows = [(i, f"http://a/{i}", "same" if i % 3 == 0 else f"own {i}") for i in range(300)]
+    folder = new_folder(spark, "archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        pages = warc.captured_pages(warc.assemble(warc.read_records(spark, folder)))
+        sizes = [r["count"] for r in pages.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 300 and max(sizes) < 200
