@@ -43,7 +43,11 @@ HITS = "array<struct<hash:long,place:int,n:int,around:array<int>>>"
 def plain_words(text: str | None) -> bytes:
     """A text as lower-case words with spaces between them."""
     text = PARTING.sub(" ", text or "").lower()
-    return (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).encode()
+    data = text.encode()
+    # These scripts begin where UTF-8 needs three bytes, the first from 0xE0 on.
+    if text.isascii() or np.frombuffer(data, np.uint8).max() < 0xE0:
+        return data
+    return UNSPACED.sub(r" \g<0> ", text).encode()
 
 
 def seeds(df: DataFrame, key: str, known: np.ndarray | None = None, lengths: tuple[int, ...] = ()) -> DataFrame:
