@@ -171,11 +171,15 @@ def links(docs: DataFrame, sketches: DataFrame, n: int, percent: int) -> DataFra
     bundles = met.groupBy("doc_id").agg(F.max_by("head", F.struct("n", -F.col("head"))).alias("bundle"))
     listed = stored(listed.join(bundles, "doc_id", "left").withColumn("bundle", F.coalesce("bundle", "doc_id")), "bundled")
 
-    # Only values that several bundles share lead to pairs, and only their
-    # documents' lists travel with them.
+    # Pairs across bundles only have values in common that several bundles list.
     across = listed.select("doc_id", "bundle", F.explode("listed").alias("value"))
-    mixed = across.groupBy("value").agg(F.min("bundle").alias("low"), F.max("bundle").alias("high")).where("low < high").select("value")
-    across = across.select("doc_id", "value").join(mixed, "value").join(listed.select("doc_id", "bundle", "n_shingles", "listed"), "doc_id")
+    mixed = across.groupBy("value").agg(F.min("bundle").alias("low"), F.max("bundle").alias("high"), F.count("*").alias("n")).where("low < high")
+    shared = across.select("doc_id", "value").join(mixed.select("value", "n"), "value").groupBy("doc_id")
+    shared = shared.agg(F.sort_array(F.collect_list(F.struct("n", "value")))["value"].alias("listed")).where(F.size("listed") >= SHARED)
+    shared = stored(shared.join(listed.select("doc_id", "bundle", "n_shingles"), "doc_id"), "shared")
+    # All lists have one order, rarest first, so that SHARED common values leave
+    # one before the last SHARED - 1 of either list.
+    across = shared.withColumn("value", F.explode(F.slice("listed", F.lit(1), F.size("listed") - (SHARED - 1))))
     a, b = across.alias("a"), across.alias("b")
     common = F.array_intersect("a.listed", "b.listed")
     once = (F.size(common) >= _least_common(percent)) & (F.element_at(common, 1) == F.col("a.value"))
