@@ -61,8 +61,8 @@ def _sketches(n: int):
 
 
 def _listed(sketches: DataFrame) -> DataFrame:
-    """``sketches`` with ``listed``: the rarest retained values, without those
-    that no other document has."""
+    """The stored rows of ``sketches`` with ``listed``: the rarest retained
+    values, without those that no other document has; rows with none are left out."""
     counts = sketches.select(F.explode("sketch").alias("value")).groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     counts = stored(counts, "retained")
     filters = sketches.sparkSession.sparkContext.broadcast([hash_filter(counts.where(F.col("n") >= least), "value", size) for least, size in RARITY])
@@ -79,7 +79,9 @@ def _listed(sketches: DataFrame) -> DataFrame:
             at += size
         return pa.array(rows, pa.list_(pa.int64()))
 
-    return sketches.withColumn("listed", rarest("sketch"))
+    found = stored(sketches.withColumn("listed", rarest("sketch")).where(F.size("listed") > 0), "listed")
+    filters.destroy()  # nothing reads it once the rows are stored
+    return found
 
 
 def alike(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -137,7 +139,7 @@ def _estimate(ours: pa.Array, theirs: pa.Array) -> pa.Array:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """The full shingle sets (doc_id, hashes) of the wanted documents."""
+    """The stored full shingle sets (doc_id, hashes) of the wanted documents."""
     ids = docs.sparkSession.sparkContext.broadcast(hash_filter(wanted.select(F.xxhash64("doc_id").alias("id")), "id", 26))
 
     @F.arrow_udf("array<long>")
@@ -147,7 +149,9 @@ def _sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
         return pa.array([shingles(hasher, t.as_py(), n).view(np.int64) if m else None for t, m in zip(texts, may)], pa.list_(pa.int64()))
 
     sets = docs.select("doc_id", full("text", F.xxhash64("doc_id")).alias("hashes")).where("hashes is not null")
-    return sets.join(wanted, "doc_id", "left_semi")
+    found = stored(sets.join(wanted, "doc_id", "left_semi"), "sets")
+    ids.destroy()
+    return found
 
 
 def _least_common(percent: int):
@@ -164,7 +168,7 @@ def _least_common(percent: int):
 def links(docs: DataFrame, sketches: DataFrame, n: int, percent: int) -> DataFrame:
     """Edges (a, b) that connect the same documents as all pairs with a
     similarity of ``percent`` or more would."""
-    listed = stored(_listed(sketches).where(F.size("listed") > 0), "listed")
+    listed = _listed(sketches)
     entries = listed.select("doc_id", F.explode("listed").alias("value"))
     heads = entries.groupBy("value").agg(F.min("doc_id").alias("head"))
     met = entries.join(heads, "value").groupBy("doc_id", "head").agg(F.count("*").alias("n")).where(F.col("n") >= SHARED)
@@ -195,7 +199,7 @@ def links(docs: DataFrame, sketches: DataFrame, n: int, percent: int) -> DataFra
     parts = F.greatest(F.ceil(F.col("n") / BLOCK_DOCS), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int")
     members = listed.select("doc_id", "bundle").join(sizes.select("bundle", parts.alias("parts")), "bundle")
     wanted = members.select("doc_id").union(pairs.select("a")).union(pairs.select("b")).distinct()
-    sets = stored(_sets(docs, wanted, n), "sets")
+    sets = _sets(docs, wanted, n)
 
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
