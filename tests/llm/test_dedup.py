@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
-from dimsmith.llm import line_dedup, near_dedup, substring_dedup
+from dimsmith.llm import common, line_dedup, near_dedup, substring_dedup
 from dimsmith.llm.components import connected_components
 from dimsmith.llm.hashing import WordHasher
 from tests.llm import plain
@@ -58,6 +60,14 @@ def test_columns_that_the_line_removal_uses_itself(docs, texts):
     assert all(r[c] == "x" for r in rows for c in own[:-1])
 
 
+def test_line_removal_deletes_its_intermediate_rows(docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "new_folder", lambda spark, name: f"{tmp_path}/{name}-{uuid.uuid4().hex}")
+    left = line_dedup.remove_lines(docs)
+    files = [p.relative_to(tmp_path).parts[0] for p in tmp_path.rglob("*.parquet") if p.is_file()]
+    assert {f.rpartition("-")[0] for f in files} == {"gone-lines"}
+    assert left.count() == docs.count()
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
