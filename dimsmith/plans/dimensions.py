@@ -66,7 +66,9 @@ def conform_rsc(t: Tables, d: _dt.date) -> DataFrame:
 
 
 def conform_ac_ar(t: Tables, d: _dt.date) -> DataFrame:
-    return _snap(t, "ar", d).select("ar_id", F.col("unq_id_in_src_stm").alias("ac_nbr"), "ar_tp", "ar_st")
+    rows = _snap(t, "ar", d).select("ar_id", F.col("unq_id_in_src_stm").alias("ac_nbr"), "ar_tp", "ar_st")
+    # Dealt by key as they are; a partial check for differing copies would send each row twice.
+    return rows.repartition("ar_id")
 
 
 def primary_unit_links(bridge: DataFrame, subject: str, target: str, type_col: str, classification: str) -> DataFrame:
@@ -89,7 +91,9 @@ def customer_rows(
     day's units reached by links valid that day. A customer without a party
     row gets a NULL name and unit, as the unit is reached through the party.
     All joins are keyed by (customer, day), so one plan serves a single run
-    date or every date at once."""
+    date or every date at once. For a single one, rows are dealt by customer
+    once, for the joins and for the check of copies that follows."""
+    on = ["cst_id", "snap_dt"] if day is None else ["cst_id"]
     if day is not None:
         # One run date: links are valid on it; the final left join restricts them.
         reached = as_of(links, day).select(F.col("__party").alias("cst_id"), F.lit(day).alias("snap_dt"), "__unit")
@@ -101,11 +105,10 @@ def customer_rows(
             "inner",
         ).select("cst_id", "snap_dt", "__unit")
     unit = ou.select(F.col("ou_id").alias("__unit"), F.col(unit_value).alias("__value"), "snap_dt")
-    units = reached.join(unit, ["__unit", "snap_dt"], "inner").groupBy("cst_id", "snap_dt").agg(
-        F.min("__value").alias("__prim")
-    )
-    party = ip.select(F.col("ip_id").alias("cst_id"), "snap_dt", F.col("ip_nm").alias("cst_nm"), F.lit(True).alias("__has_ip"))
-    out = cst.join(party.dropDuplicates(), ["cst_id", "snap_dt"], "left").join(units, ["cst_id", "snap_dt"], "left")
+    units = reached.join(unit, ["__unit", "snap_dt"], "inner").groupBy(*on).agg(F.min("__value").alias("__prim"))
+    party = ip.withColumnRenamed("ip_id", "cst_id").select(*on, F.col("ip_nm").alias("cst_nm")).repartition(*on).dropDuplicates()
+    party = party.withColumn("__has_ip", F.lit(True))
+    out = cst.join(party, on, "left").join(units, on, "left")
     return out.select(
         "cst_id",
         F.col("unq_id_in_src_stm").alias("cst_code"),

@@ -7,7 +7,7 @@ left match (a miss gives a NULL key) and several matches give one row each.
 Plan shape: the per-arrangement key rows are built first, each path joined on
 its own key, and all of them end keyed by ``(ar_id, snap_dt)``; the balance
 lines are joined to them last, on the same key, so the large line table is
-shuffled once. The key rows are dealt anew for that join: only then can adaptive
+shuffled once. The key rows are dealt anew for that join, once: only then can adaptive
 execution split the lines of an arrangement that holds a large share of them
 (the skew-join rule) and copy its few key rows. The currency lookup,
 where a few codes carry every line, is broadcast after a bounded row count
@@ -89,27 +89,47 @@ def _day_slice(df: DataFrame, day) -> DataFrame:
     return df if day is None else df.where(F.col("snap_dt") == F.lit(day))
 
 
+def _codes(rows: DataFrame, ident: str, code: str, day) -> DataFrame:
+    """The ids of an extract with their codes, each once. They are dealt by code,
+    so that one shuffle serves both this and the lookup by code that follows."""
+    return _day_slice(rows, day).select(ident, code, "snap_dt").repartition(code).distinct()
+
+
+def _with_path(keys: DataFrame, path: DataFrame) -> DataFrame:
+    """Left-join key rows to those of another path of the same arrangement-day.
+    Comparing the lengths, too, changes no match. It has the rows dealt by more
+    than the id, so that the join with the lines deals them once more, like the
+    lines, and can be split."""
+    found = path.select(F.col("ar_id").alias("__p_ar"), F.col("snap_dt").alias("__p_dt"), *(c for c in path.columns if c not in ("ar_id", "snap_dt")))
+    same = (F.length("ar_id") == F.length("__p_ar")) & (F.col("ar_id") == F.col("__p_ar")) & (F.col("snap_dt") == F.col("__p_dt"))
+    return keys.join(found, same, "left").drop("__p_ar", "__p_dt")
+
+
 def _dim_keys(dim: DataFrame, code_col: str, id_col: str, day) -> DataFrame:
-    d = dim if day is None else as_of(dim, day)
-    return d.select(F.col(code_col).alias("__code"), F.col(id_col).alias("__dim_id"), "eff_dt", "end_dt")
+    keys = F.col(code_col).alias("__code"), F.col(id_col).alias("__dim_id")
+    return dim.select(*keys, "eff_dt", "end_dt") if day is None else as_of(dim, day).select(*keys)
 
 
 def _code_to_key(rows: DataFrame, code: str, dim_keys: DataFrame, out: str) -> DataFrame:
     """Left-join rows carrying a business code (and ``snap_dt``) to the
-    dimension versions with that code valid on the row's date."""
-    j = rows.join(dim_keys, (rows[code] == dim_keys["__code"]) & _valid(rows["snap_dt"]), "left")
+    dimension versions with that code valid on the row's date (those of a single
+    date have no period left)."""
+    same = rows[code] == dim_keys["__code"]
+    j = rows.join(dim_keys, same & _valid(rows["snap_dt"]) if "eff_dt" in dim_keys.columns else same, "left")
     return j.drop("__code", "eff_dt", "end_dt").withColumnRenamed("__dim_id", out)
 
 
 def _entity_path(
     link_days: DataFrame, entity: DataFrame, entity_id: str, entity_code: str, dim_keys: DataFrame, out: str
 ) -> DataFrame:
-    """link target -> entity row of the same day (left) -> dimension by code (left)."""
+    """link target -> entity row of the same day (left) -> dimension by code (left).
+    The entities, of which there are fewer than links, get their keys first."""
     ent = entity.select(F.col(entity_id).alias("__eid"), F.col(entity_code).alias("__ecode"), "snap_dt")
+    ent = _code_to_key(ent, "__ecode", dim_keys, out).drop("__ecode")
     j = link_days.join(
         ent, (link_days["__target"] == ent["__eid"]) & (link_days["snap_dt"] == ent["snap_dt"]), "left"
-    ).drop(ent["snap_dt"])
-    return _code_to_key(j, "__ecode", dim_keys, out).drop("__eid", "__ecode")
+    )
+    return j.drop(ent["snap_dt"]).drop("__eid")
 
 
 def arrangement_keys(src: FactInputs, day: _dt.date | None = None, layout: str = "columns") -> DataFrame:
@@ -118,11 +138,11 @@ def arrangement_keys(src: FactInputs, day: _dt.date | None = None, layout: str =
     cst_dim_id, ou_dim_id``."""
     if layout not in LAYOUTS:
         raise ValueError(f"unknown layout {layout!r}")
-    arr = _day_slice(src.ar, day).select("ar_id", "unq_id_in_src_stm", "snap_dt").dropDuplicates()
+    arr = _codes(src.ar, "ar_id", "unq_id_in_src_stm", day)
     keys = ["ar_id", "snap_dt"]
-    pd = _day_slice(src.pd, day).dropDuplicates(["pd_id", "unq_id_in_src_stm", "snap_dt"])
-    cst = _day_slice(src.cst, day).dropDuplicates(["cst_id", "unq_id_in_src_stm", "snap_dt"])
-    ou = _day_slice(src.ou, day).dropDuplicates(["ou_id", "ou_code", "snap_dt"])
+    pd = _codes(src.pd, "pd_id", "unq_id_in_src_stm", day)
+    cst = _codes(src.cst, "cst_id", "unq_id_in_src_stm", day)
+    ou = _codes(src.ou, "ou_id", "ou_code", day)
 
     acg = _code_to_key(arr, "unq_id_in_src_stm", _dim_keys(src.ac_ar_dim, "ac_nbr", "ac_ar_dim_id", day), "acg_ar_dim_id")
     acg = acg.drop("unq_id_in_src_stm")
@@ -130,7 +150,7 @@ def arrangement_keys(src: FactInputs, day: _dt.date | None = None, layout: str =
 
     pd_links = _link_days(ad, _links(src.arx_pd, "arx_pd_rltnp_tp_id", codes.MASTER_PRODUCT, "pd_id", day), day)
     pd_keys = _entity_path(pd_links, pd, "pd_id", "unq_id_in_src_stm", _dim_keys(src.pd_dim, "pd_code", "pd_dim_id", day), "pd_dim_id")
-    out = acg.join(pd_keys.drop("__target"), keys, "left")
+    out = _with_path(acg, pd_keys.drop("__target"))
 
     cst_dim = _dim_keys(src.cst_dim, "cst_code", "cst_dim_id", day)
     ou_dim = _dim_keys(src.ou_dim, "ou_code", "ou_dim_id", day)
@@ -139,14 +159,14 @@ def arrangement_keys(src: FactInputs, day: _dt.date | None = None, layout: str =
         c_keys = _entity_path(c_links, cst, "cst_id", "unq_id_in_src_stm", cst_dim, "cst_dim_id").drop("__target")
         o_links = _link_days(ad, _links(src.arx_ip, "arx_ip_rltnp_tp_id", codes.AR_X_OU, "ip_id", day), day)
         o_keys = _entity_path(o_links, ou, "ou_id", "ou_code", ou_dim, "ou_dim_id").drop("__target")
-        out = out.join(c_keys, keys, "left").join(o_keys, keys, "left")
+        out = _with_path(_with_path(out, c_keys), o_keys)
     else:
         # Each customer or unit link is matched to both the customer and the
         # unit tables, so a customer link has no unit key and the reverse.
         r_links = _link_days(ad, _links(src.arx_ip, "arx_ip_rltnp_tp_id", [codes.AR_X_CST, codes.AR_X_OU], "ip_id", day), day)
         with_cst = _entity_path(r_links, cst, "cst_id", "unq_id_in_src_stm", cst_dim, "cst_dim_id")
         roles = _entity_path(with_cst, ou, "ou_id", "ou_code", ou_dim, "ou_dim_id").drop("__target")
-        out = out.join(roles, keys, "left")
+        out = _with_path(out, roles)
     return out.select(*keys, "acg_ar_dim_id", "pd_dim_id", "cst_dim_id", "ou_dim_id")
 
 
@@ -159,9 +179,6 @@ def fact_from_keys(lines: DataFrame, keys: DataFrame, ccy_dim: DataFrame, day: _
     # their count is checked small, never shuffle-joined on the currency id.
     ccy = broadcast_if_small(_dim_keys(ccy_dim, "ccy_id", "ccy_dim_id", day))
     lines = _code_to_key(lines, "ccy_id", ccy, "ccy_dim_id")
-    # A join that reuses the partitioning the keys come with can't be split; dealt
-    # by all their columns, they are shuffled for it like the lines.
-    keys = keys.repartition(*keys.columns)
     if day is None:
         keyed = lines.join(keys, ["ar_id", "snap_dt"], "inner")
     else:

@@ -52,6 +52,28 @@ def test_daily_fact_pushes_date_and_type_filters(spark):
     assert "ip_nm" not in plan and "pd_nm" not in plan
 
 
+@pytest.fixture
+def large_sides(spark):
+    """Plans as for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, old)
+
+
+def planned(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_daily_fact_shuffles_each_side_once(spark, large_sides):
+    """An extract serves its lookup by code as it was dealt for the removal of
+    copies, and the key rows are dealt once for the join with the lines."""
+    wh = jobs.warehouse(spark, data_dir("sf0.001"))
+    plan = planned(balance_fact(wh.fact_inputs(), wh.tables.snap_dates()[-1]))
+    assert plan.count("Exchange hashpartitioning") <= 20, plan
+
+
 def test_top_k_limits_before_shuffle(spark):
     plan = executed(report_jobs.top_customers_by_balance(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
