@@ -35,6 +35,8 @@ from dimsmith.sources.tables import Tables
 
 FACT_TABLES = {"columns": "ar_analyis_fct", "rows": "ar_analyis_fct_rows"}
 FACT_JOB = "ld_balance_fact"
+#: Change sets of up to so many rows are sent to all tasks.
+FEW_CHANGES = 500_000
 
 
 def without_values(rows: DataFrame, erased: DataFrame, key: str) -> DataFrame:
@@ -125,6 +127,8 @@ class Warehouse:
         staged = self._staging[name].load(changes.observe(rows_staged, F.count("*").alias("staged")))
         if not rows_staged.get["staged"]:
             return  # nothing changed (e.g. a rerun of a loaded date): no new version
+        if rows_staged.get["staged"] <= FEW_CHANGES:
+            staged = F.broadcast(staged)  # the dimension then stays where it is
         versions = scd2_apply_open(open_part, staged, job.spec, d).observe(
             rows_written, F.count_if(FINAL).alias("closed"), F.count_if(~F.col(FINAL)).alias("open")
         )
@@ -164,12 +168,12 @@ class Warehouse:
         if not spec.surrogate:
             return []
         new = new_versions(staged, spec).groupBy(spec.surrogate).agg(F.min(spec.key).alias("low"), F.max(spec.key).alias("high"), F.max(spec.eff).alias("new_eff"))
-        clash = F.col("low") != F.col("high")
+        clashes = new.where("low != high").select(spec.surrogate)
         if self._dims[name].commits():
             old = self.dimension(name).select(spec.surrogate, spec.key, spec.eff)
-            new = new.join(old, spec.surrogate, "left")
-            clash = clash | (F.col(spec.key) != F.col("low")) | (F.col(spec.eff) != F.col("new_eff"))
-        return [r[0] for r in new.where(clash).select(spec.surrogate).limit(10).collect()]
+            other = (F.col(spec.key) != F.col("low")) | (F.col(spec.eff) != F.col("new_eff"))
+            clashes = clashes.union(old.join(new, spec.surrogate).where(other).select(spec.surrogate)).distinct()
+        return [r[0] for r in clashes.limit(10).collect()]
 
     def dimension_for(self, name: str, d: _dt.date) -> DataFrame:
         """Versions of a dimension that can be valid on or after ``d``: the
