@@ -120,21 +120,17 @@ def overlap_pairs(links: DataFrame, group: list[str], eff: str = "eff_dt", end:
     bounded by the number of distinct dates, not by its rows. Empty periods
     never overlap; a NULL end is open-ended.
     """
-    live = links.where(F.col(end).isNull() | (F.col(eff) < F.col(end)))
-    starts = live.groupBy(*group, F.col(eff).alias("__at")).agg(F.count(F.lit(1)).alias("__s"))
-    ends = live.where(F.col(end).isNotNull()).groupBy(*group, F.col(end).alias("__at")).agg(
-        F.count(F.lit(1)).alias("__e")
-    )
-    ev = starts.join(ends, [*group, "__at"], "full").na.fill(0, ["__s", "__e"])
+    live = (F.col(end).isNull() | (F.col(eff) < F.col(end))).cast("long")
+    event = lambda at, starts, ends, rows: F.struct(F.col(at).alias("__at"), starts.alias("__s"), ends.alias("__e"), rows.alias("__n"))
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    events = F.array(event(eff, F.coalesce(live, none), none, one), event(end, none, F.when(F.col(end).isNull(), none).otherwise(F.coalesce(live, none)), none))
+    ev = links.dropna(subset=group).select(*group, F.explode(events).alias("__ev")).select(*group, "__ev.*")
+    ev = ev.groupBy(*group, "__at").agg(*(F.sum(c).alias(c) for c in ("__s", "__e", "__n")))
     w = Window.partitionBy(*group).orderBy("__at").rowsBetween(Window.unboundedPreceding, 0)
     ev = ev.withColumn("__A", F.sum("__s").over(w)).withColumn("__E", F.sum("__e").over(w))
-    per_start = ev.where(F.col("__s") > 0).select(
-        *group,
-        (F.col("__s") * (F.col("__A") - F.col("__E") - 1) - F.col("__s") * (F.col("__s") - 1) / 2).alias("__p"),
-    )
-    pairs = per_start.groupBy(*group).agg(F.sum("__p").cast("long").alias("overlap_pairs"))
-    rows = links.groupBy(*group).agg(F.count(F.lit(1)).alias("link_rows"))
-    return rows.join(pairs, group, "inner")
+    pairs = F.col("__s") * (F.col("__A") - F.col("__E") - 1) - F.col("__s") * (F.col("__s") - 1) / 2
+    per = ev.groupBy(*group).agg(F.sum("__n").alias("link_rows"), F.sum(pairs).cast("long").alias("overlap_pairs"), F.sum("__s").alias("__live"))
+    return per.where("__live > 0").drop("__live")
 
 
 def bridge_overlaps(bridges: dict[str, DataFrame]) -> DataFrame:

@@ -74,6 +74,11 @@ def test_daily_fact_shuffles_each_side_once(spark, large_sides):
     assert plan.count("Exchange hashpartitioning") <= 20, plan
 
 
+def test_overlaps_read_each_table_once(spark, large_sides):
+    plan = planned(report_jobs.bridge_overlaps(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") == 3, plan
+
+
 def test_top_k_limits_before_shuffle(spark):
     plan = executed(report_jobs.top_customers_by_balance(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
