@@ -118,18 +118,16 @@ def rebuild_cst_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def current_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open product versions as the next day's load reads them."""
-    wh = warehouse(spark, source_dir)
     d = last_date(spark, source_dir)
-    dim = wh.dimension("pd_dim")
+    dim = load_pd_dim(spark, source_dir)
     return dim.where((F.col("end_dt") == F.lit(dims.MAX_DATE)) & (F.col("eff_dt") <= F.lit(d)))
 
 
 def dim_as_of(spark: SparkSession, source_dir: str, at: _dt.date | None = None) -> DataFrame:
     """Customer versions valid on ``at`` (default: the third extract date)."""
-    wh = warehouse(spark, source_dir)
     days = _dates(spark, source_dir)
     day = at or days[min(2, len(days) - 1)]
-    dim = wh.dimension("cst_dim")
+    dim = load_cst_dim(spark, source_dir)
     return dim.where((F.col("eff_dt") <= F.lit(day)) & (F.lit(day) < F.col("end_dt")))
 
 
@@ -274,39 +272,36 @@ def surrogate_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def vanished_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open account versions whose arrangement is missing from the last extract."""
-    wh = warehouse(spark, source_dir)
     t = Tables(spark, source_dir)
-    return audits.vanished_keys(wh.dimension("ac_ar_dim"), t.table("ar"), "ar_id", "ac_ar_dim_id", last_date(spark, source_dir))
+    return audits.vanished_keys(load_ac_ar_dim(spark, source_dir), t.table("ar"), "ar_id", "ac_ar_dim_id", last_date(spark, source_dir))
 
 
 def customer_history_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: versions, first and last version start, changes, open."""
-    return audits.history_timeline(warehouse(spark, source_dir).dimension("cst_dim"), "cst_id")
+    return audits.history_timeline(load_cst_dim(spark, source_dir), "cst_id")
 
 
 def dim_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers whose versions overlap, leave gaps, are empty or not once open."""
-    return audits.dim_integrity_check(warehouse(spark, source_dir).dimension("cst_dim"), "cst_id")
+    return audits.dim_integrity_check(load_cst_dim(spark, source_dir), "cst_id")
 
 
 def attribute_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column-level changes between consecutive customer versions."""
-    return audits.attribute_change_log(
-        warehouse(spark, source_dir).dimension("cst_dim"), "cst_id", list(dims.CST_DIM.tracked)
-    )
+    return audits.attribute_change_log(load_cst_dim(spark, source_dir), "cst_id", list(dims.CST_DIM.tracked))
 
 
 def resolve_account_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account key of each arrangement of the last extract date."""
     d = last_date(spark, source_dir)
     ar_day = Tables(spark, source_dir).snapshot("ar", d)
-    return audits.resolve_account_keys(ar_day, warehouse(spark, source_dir).dimension("ac_ar_dim"), d)
+    return audits.resolve_account_keys(ar_day, load_ac_ar_dim(spark, source_dir), d)
 
 
 def balance_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every balance line with the account version valid on its own date."""
     lines = Tables(spark, source_dir).table("ar_tvr_smy")
-    return audits.balance_point_in_time(lines, warehouse(spark, source_dir).dimension("ac_ar_dim"))
+    return audits.balance_point_in_time(lines, load_ac_ar_dim(spark, source_dir))
 
 
 def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

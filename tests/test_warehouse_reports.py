@@ -3,10 +3,13 @@ dimensions and the fact from the raw tables themselves."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from dimsmith.plans import jobs
 from dimsmith.plans.reference_sql import statement
+from tests.conftest import data_dir
 from tests.oracle import assert_same
 
 QUERIES = [
@@ -44,3 +47,11 @@ def test_matches_statement(spark, small_dir, name):
 
 def test_integrity_check_is_clean(spark, small_dir):
     assert jobs.dim_integrity_check(spark, small_dir).count() == 0
+
+
+def test_customer_checks_load_customers_only(spark, scratch):
+    """They need neither the other dimensions nor the fact, nor their tables."""
+    for name in ("cst", "ip", "ipx_ip_rltnp", "ou"):
+        os.symlink(f"{data_dir('sf0.001')}/{name}.parquet", f"{scratch}/{name}.parquet")
+    assert jobs.dim_integrity_check(spark, scratch).count() == 0
+    assert jobs.customer_history_timeline(spark, scratch).count() > 0
