@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimsmith.functions.expr import MAX_DATE, date_key, fingerprint, whole_units
-from dimsmith.plans.reports import holder_links
+from dimsmith.plans.reports import with_holders
 from dimsmith.plans.quality import overlap_pairs
 
 
@@ -198,12 +198,15 @@ def resolve_account_keys(ar_day: DataFrame, ac_ar_dim: DataFrame, d: _dt.date) -
 
 def fact_skew_profile(lines: DataFrame, arx_ip: DataFrame, fact: DataFrame) -> DataFrame:
     """Per report date, the share of balance lines and of fact rows that the
-    largest arrangement and the largest customer hold."""
+    largest arrangement and the largest customer hold. Lines are counted per
+    arrangement and date once: no join leaves out arrangements without a holder or
+    lines without a date, as Spark would then count the others again for it."""
     per = lines.groupBy("ar_id", "snap_dt").agg(F.count("*").alias("n"))
     out = per.groupBy("snap_dt").agg(F.sum("n").alias("lines"), F.max("n").alias("ar_lines"))
-    held = per.join(holder_links(per.select("ar_id", "snap_dt"), arx_ip), ["ar_id", "snap_dt"])
-    held = held.groupBy("ip_id", "snap_dt").agg(F.sum("n").alias("n")).groupBy("snap_dt").agg(F.max("n").alias("cst_lines"))
-    out = out.join(held, "snap_dt", "left").withColumn("rpt_dt_dim_id", date_key("snap_dt"))
+    held = with_holders(per, arx_ip).groupBy("ip_id", "snap_dt").agg(F.sum("n").alias("n"))
+    held = held.groupBy("snap_dt").agg(F.max(F.when(F.col("ip_id").isNotNull(), F.col("n"))).alias("cst_lines"))
+    held = held.withColumnRenamed("snap_dt", "held_dt")
+    out = out.join(held, F.col("snap_dt").eqNullSafe(F.col("held_dt")), "left").withColumn("rpt_dt_dim_id", date_key("snap_dt"))
     for key, most in (("acg_ar_dim_id", "ar_rows"), ("cst_dim_id", "cst_rows")):
         rows = fact.groupBy("rpt_dt_dim_id", key).agg(F.count("*").alias("n")).groupBy("rpt_dt_dim_id")
         total = [F.sum("n").alias("fct_rows")] if most == "ar_rows" else []

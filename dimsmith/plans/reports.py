@@ -99,6 +99,14 @@ def holder_links(days: DataFrame, arx_ip: DataFrame) -> DataFrame:
     return links_on_days(days, links, "ar_id").select("ar_id", "snap_dt", F.col("__t").alias("ip_id")).distinct()
 
 
+def with_holders(days: DataFrame, arx_ip: DataFrame) -> DataFrame:
+    """Rows of arrangement-days, each once for every distinct holder; ``ip_id`` is
+    NULL where there is none."""
+    links = _typed_links(arx_ip, "arx_ip_rltnp_tp_id", codes.AR_X_CST, "ar_id", "ip_id").where(F.col("__t").isNotNull())
+    found = days.join(links, (days["ar_id"] == links["__s"]) & _valid_for(days["snap_dt"]), "left")
+    return found.select(*days.columns, F.col("__t").alias("ip_id")).distinct()
+
+
 def customer_balance_daily(lines: DataFrame, ar: DataFrame, arx_ip: DataFrame) -> DataFrame:
     """Per holder and date: arrangements held, their lines and total local
     balance (each holder credited the full balance of a shared arrangement)."""

@@ -79,6 +79,11 @@ def test_overlaps_read_each_table_once(spark, large_sides):
     assert plan.count("FileScan parquet") == 3, plan
 
 
+def test_skew_profile_counts_lines_once(spark, large_sides):
+    plan = executed(jobs.fact_skew_profile(spark, data_dir("sf0.001"))).partition("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") == 1, plan
+
+
 def test_top_k_limits_before_shuffle(spark):
     plan = executed(report_jobs.top_customers_by_balance(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
