@@ -120,12 +120,15 @@ def _code_to_key(rows: DataFrame, code: str, dim_keys: DataFrame, out: str) -> D
 
 
 def _entity_path(
-    link_days: DataFrame, entity: DataFrame, entity_id: str, entity_code: str, dim_keys: DataFrame, out: str
+    link_days: DataFrame, entity: DataFrame, entity_id: str, entity_code: str, dim_keys: DataFrame, out: str, few: bool = False
 ) -> DataFrame:
     """link target -> entity row of the same day (left) -> dimension by code (left).
-    The entities, of which there are fewer than links, get their keys first."""
+    The entities, of which there are fewer than links, get their keys first. If
+    ``few``, they are broadcast after a bounded row count, so that the links need
+    not be dealt by target, where one unit can hold a tenth of them."""
     ent = entity.select(F.col(entity_id).alias("__eid"), F.col(entity_code).alias("__ecode"), "snap_dt")
     ent = _code_to_key(ent, "__ecode", dim_keys, out).drop("__ecode")
+    ent = broadcast_if_small(ent) if few else ent
     j = link_days.join(
         ent, (link_days["__target"] == ent["__eid"]) & (link_days["snap_dt"] == ent["snap_dt"]), "left"
     )
@@ -149,7 +152,7 @@ def arrangement_keys(src: FactInputs, day: _dt.date | None = None, layout: str =
     ad = arr.select(*keys)
 
     pd_links = _link_days(ad, _links(src.arx_pd, "arx_pd_rltnp_tp_id", codes.MASTER_PRODUCT, "pd_id", day), day)
-    pd_keys = _entity_path(pd_links, pd, "pd_id", "unq_id_in_src_stm", _dim_keys(src.pd_dim, "pd_code", "pd_dim_id", day), "pd_dim_id")
+    pd_keys = _entity_path(pd_links, pd, "pd_id", "unq_id_in_src_stm", _dim_keys(src.pd_dim, "pd_code", "pd_dim_id", day), "pd_dim_id", few=True)
     out = _with_path(acg, pd_keys.drop("__target"))
 
     cst_dim = _dim_keys(src.cst_dim, "cst_code", "cst_dim_id", day)
@@ -158,14 +161,14 @@ def arrangement_keys(src: FactInputs, day: _dt.date | None = None, layout: str =
         c_links = _link_days(ad, _links(src.arx_ip, "arx_ip_rltnp_tp_id", codes.AR_X_CST, "ip_id", day), day)
         c_keys = _entity_path(c_links, cst, "cst_id", "unq_id_in_src_stm", cst_dim, "cst_dim_id").drop("__target")
         o_links = _link_days(ad, _links(src.arx_ip, "arx_ip_rltnp_tp_id", codes.AR_X_OU, "ip_id", day), day)
-        o_keys = _entity_path(o_links, ou, "ou_id", "ou_code", ou_dim, "ou_dim_id").drop("__target")
+        o_keys = _entity_path(o_links, ou, "ou_id", "ou_code", ou_dim, "ou_dim_id", few=True).drop("__target")
         out = _with_path(_with_path(out, c_keys), o_keys)
     else:
         # Each customer or unit link is matched to both the customer and the
         # unit tables, so a customer link has no unit key and the reverse.
         r_links = _link_days(ad, _links(src.arx_ip, "arx_ip_rltnp_tp_id", [codes.AR_X_CST, codes.AR_X_OU], "ip_id", day), day)
         with_cst = _entity_path(r_links, cst, "cst_id", "unq_id_in_src_stm", cst_dim, "cst_dim_id")
-        roles = _entity_path(with_cst, ou, "ou_id", "ou_code", ou_dim, "ou_dim_id").drop("__target")
+        roles = _entity_path(with_cst, ou, "ou_id", "ou_code", ou_dim, "ou_dim_id", few=True).drop("__target")
         out = _with_path(out, roles)
     return out.select(*keys, "acg_ar_dim_id", "pd_dim_id", "cst_dim_id", "ou_dim_id")
 

@@ -74,6 +74,13 @@ def test_daily_fact_shuffles_each_side_once(spark, large_sides):
     assert plan.count("Exchange hashpartitioning") <= 20, plan
 
 
+def test_links_to_products_and_units_are_not_shuffled_by_target(spark, large_sides):
+    """Of the links, only those to customers are; one unit can hold a tenth of them."""
+    wh = jobs.warehouse(spark, data_dir("sf0.001"))
+    plan = planned(balance_fact(wh.fact_inputs(), wh.tables.snap_dates()[-1]))
+    assert len(re.findall(r"Exchange hashpartitioning\(__target#", plan)) == 1, plan
+
+
 def test_overlaps_read_each_table_once(spark, large_sides):
     plan = planned(report_jobs.bridge_overlaps(spark, data_dir("sf0.001")))
     assert plan.count("FileScan parquet") == 3, plan
