@@ -12,14 +12,17 @@ Documents with equal sets are taken together before all this.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from dimsmith.llm.components import connected_components
-from dimsmith.llm.common import stored
+from dimsmith.llm.common import scratch, stored
 from dimsmith.llm.hashing import WordHasher, hash_filter, may_hold
 
 #: Hashes in a sketch, and how many of them, rarest first, enter lists. At a
@@ -32,11 +35,15 @@ SHARED = 4
 #: How far below its expectation an estimate may lie: standard errors allowed.
 #: With fewer, estimates would miss more pairs than the lists do.
 ERRORS = 6
+#: Sizes of sets fall into classes, each reaching this many times as far as the last.
+CLASS = 1.05
 #: A retained value is rarer than another if fewer of these counts reach it;
 #: with each, the log2 of the bits in its filter.
 RARITY = ((2, 28), (8, 26), (64, 24), (512, 22), (4096, 20), (32768, 20))
 #: Documents, and shingles, in a block of a bundle.
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 1 << 20
+#: Stores rows under a name and reads them back.
+Keep = Callable[[DataFrame, str], DataFrame]
 
 
 def shingles(hasher: WordHasher, text: str | None, n: int) -> np.ndarray:
@@ -60,11 +67,11 @@ def _sketches(n: int):
     return sketched
 
 
-def _listed(sketches: DataFrame) -> DataFrame:
-    """The stored rows of ``sketches`` with ``listed``: the rarest retained
+def _listed(sketches: DataFrame, keep: Keep) -> DataFrame:
+    """The stored ids and sizes of ``sketches`` with ``listed``: the rarest retained
     values, without those that no other document has; rows with none are left out."""
     counts = sketches.select(F.explode("sketch").alias("value")).groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    counts = stored(counts, "retained")
+    counts = keep(counts, "retained")
     filters = sketches.sparkSession.sparkContext.broadcast([hash_filter(counts.where(F.col("n") >= least), "value", size) for least, size in RARITY])
 
     @F.arrow_udf("array<long>")
@@ -79,7 +86,7 @@ def _listed(sketches: DataFrame) -> DataFrame:
             at += size
         return pa.array(rows, pa.list_(pa.int64()))
 
-    found = stored(sketches.withColumn("listed", rarest("sketch")).where(F.size("listed") > 0), "listed")
+    found = keep(sketches.select("doc_id", "n_shingles", rarest("sketch").alias("listed")).where(F.size("listed") > 0), "listed")
     filters.destroy()  # nothing reads it once the rows are stored
     return found
 
@@ -138,8 +145,9 @@ def _estimate(ours: pa.Array, theirs: pa.Array) -> pa.Array:
     return pa.array(found, pa.float64())
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """The stored full shingle sets (doc_id, hashes) of the wanted documents."""
+def _sets(docs: DataFrame, wanted: DataFrame, n: int, keep: Keep) -> DataFrame:
+    """The stored full shingle sets (doc_id, hashes) of the wanted documents, and
+    of a few others that pass for one: what is joined to them leaves those out."""
     ids = docs.sparkSession.sparkContext.broadcast(hash_filter(wanted.select(F.xxhash64("doc_id").alias("id")), "id", 26))
 
     @F.arrow_udf("array<long>")
@@ -149,57 +157,90 @@ def _sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
         return pa.array([shingles(hasher, t.as_py(), n).view(np.int64) if m else None for t, m in zip(texts, may)], pa.list_(pa.int64()))
 
     sets = docs.select("doc_id", full("text", F.xxhash64("doc_id")).alias("hashes")).where("hashes is not null")
-    found = stored(sets.join(wanted, "doc_id", "left_semi"), "sets")
+    found = keep(sets, "sets")
     ids.destroy()
     return found
 
 
-def _least_common(percent: int):
-    """How many listed values two sets a and b have in common, at the least, if
-    they are similar. The rest of the larger sketch is what sets of these sizes
-    may differ in, give or take ERRORS standard errors."""
-    larger = F.greatest("a.n_shingles", "b.n_shingles")
-    same = percent / (100 + percent) * (F.col("a.n_shingles") + F.col("b.n_shingles")) / larger
+def _least_common(percent: int, larger: Column, smaller: Column) -> Column:
+    """How many listed values two sets of these sizes have in common, at the
+    least, if they are similar. The rest of the larger sketch is what they may
+    differ in, give or take ERRORS standard errors."""
+    same = percent / (100 + percent) * (larger + smaller) / larger
     kept = F.least(larger, F.lit(KEPT))
     differ = kept * (1 - same) + ERRORS * F.sqrt(kept * same * (1 - same))
     return F.greatest(F.lit(SHARED), F.least(larger, F.lit(LISTED)) - differ)
 
 
-def links(docs: DataFrame, sketches: DataFrame, n: int, percent: int) -> DataFrame:
-    """Edges (a, b) that connect the same documents as all pairs with a
-    similarity of ``percent`` or more would."""
-    listed = _listed(sketches)
+def _shared(listed: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``listed`` that may be similar to one of another bundle, with
+    only the values that can show it, and ``least``, how many of them such a pair
+    has in common. Documents are told apart by the class of their size: the more
+    alike two sizes are, the more values similar sets share."""
+    ratio = 100 / percent
+    reach = math.ceil(math.log(ratio) / math.log(CLASS))
+    size = F.floor(F.log("n_shingles") / math.log(CLASS)).cast("int")
+    entries = listed.select("doc_id", "bundle", "n_shingles", size.alias("size"), F.explode("listed").alias("value"))
+    sizes = entries.groupBy("value", "size").agg(F.min("bundle").alias("low"), F.max("bundle").alias("high"), F.count("*").alias("n"))
+    values = sizes.groupBy("value").agg(F.collect_list(F.struct("size", "low", "high")).alias("sizes"), F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"))
+    values = values.where("low < high").select("value", "n", "sizes")
+
+    # How many classes away the documents of other bundles with a value are.
+    others = F.filter("sizes", lambda s: (F.abs(s["size"] - F.col("size")) <= reach) & ((s["low"] != F.col("bundle")) | (s["high"] != F.col("bundle"))))
+    steps = F.transform(others, lambda s: F.abs(s["size"] - F.col("size")))
+    met = entries.join(values, "value").select("doc_id", "bundle", "n_shingles", F.struct("n", "value", steps.alias("steps")).alias("entry")).where(F.size("entry.steps") > 0)
+    met = met.groupBy("doc_id", "bundle", "n_shingles").agg(F.sort_array(F.collect_list("entry")).alias("entries")).where(F.size("entries") >= SHARED)
+
+    def least(step: int) -> Column:
+        most = min(ratio, CLASS ** (step + 1))
+        n = F.col("n_shingles")
+        return F.least(_least_common(percent, n, n / most), _least_common(percent, n * most, n))
+
+    def enough(step: int) -> Column:
+        found = F.size(F.filter("entries", lambda e: F.array_contains(e["steps"], step)))
+        return F.when(found >= least(step), F.struct(F.lit(step).alias("step"), F.ceil(least(step)).cast("int").alias("least")))
+
+    met = met.withColumn("open", F.array_compact(F.array(*map(enough, range(reach + 1))))).where(F.size("open") > 0)
+    kept = F.filter("entries", lambda e: F.arrays_overlap(e["steps"], F.col("open.step")))
+    return met.select("doc_id", "bundle", "n_shingles", F.transform(kept, lambda e: e["value"]).alias("listed"), F.array_min("open.least").alias("least"))
+
+
+def _candidates(sketches: DataFrame, percent: int, keep: Keep, store: Keep) -> tuple[DataFrame, DataFrame]:
+    """What has to be compared on full sets: the members (doc_id, bundle,
+    n_shingles) of bundles, and pairs (a, b) across them. ``store`` is for these,
+    ``keep`` for what leads to them."""
+    listed = _listed(sketches, keep)
     entries = listed.select("doc_id", F.explode("listed").alias("value"))
     heads = entries.groupBy("value").agg(F.min("doc_id").alias("head"))
     met = entries.join(heads, "value").groupBy("doc_id", "head").agg(F.count("*").alias("n")).where(F.col("n") >= SHARED)
     bundles = met.groupBy("doc_id").agg(F.max_by("head", F.struct("n", -F.col("head"))).alias("bundle"))
-    listed = stored(listed.join(bundles, "doc_id", "left").withColumn("bundle", F.coalesce("bundle", "doc_id")), "bundled")
-
-    # Pairs across bundles only have values in common that several bundles list.
-    across = listed.select("doc_id", "bundle", F.explode("listed").alias("value"))
-    mixed = across.groupBy("value").agg(F.min("bundle").alias("low"), F.max("bundle").alias("high"), F.count("*").alias("n")).where("low < high")
-    shared = across.select("doc_id", "value").join(mixed.select("value", "n"), "value").groupBy("doc_id")
-    shared = shared.agg(F.sort_array(F.collect_list(F.struct("n", "value")))["value"].alias("listed")).where(F.size("listed") >= SHARED)
-    shared = stored(shared.join(listed.select("doc_id", "bundle", "n_shingles"), "doc_id"), "shared")
-    # All lists have one order, rarest first, so that SHARED common values leave
-    # one before the last SHARED - 1 of either list.
-    across = shared.withColumn("value", F.explode(F.slice("listed", F.lit(1), F.size("listed") - (SHARED - 1))))
+    listed = keep(listed.join(bundles, "doc_id", "left").withColumn("bundle", F.coalesce("bundle", "doc_id")), "bundled")
+
+    # All lists have one order, rarest first, so that ``least`` common values leave
+    # one before the last ``least`` - 1 of either list.
+    shared = keep(_shared(listed, percent), "shared")
+    across = shared.withColumn("value", F.explode(F.slice("listed", F.lit(1), F.greatest(F.size("listed") - F.col("least") + 1, F.lit(0)))))
     a, b = across.alias("a"), across.alias("b")
     common = F.array_intersect("a.listed", "b.listed")
-    once = (F.size(common) >= _least_common(percent)) & (F.element_at(common, 1) == F.col("a.value"))
-    sizes_fit = 100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")
-    apart = (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.bundle") != F.col("b.bundle")) & sizes_fit
+    larger, smaller = (f("a.n_shingles", "b.n_shingles") for f in (F.greatest, F.least))
+    once = (F.size(common) >= _least_common(percent, larger, smaller)) & (F.element_at(common, 1) == F.col("a.value"))
+    apart = (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.bundle") != F.col("b.bundle")) & (100 * smaller >= percent * larger)
     pairs = a.join(b, (F.col("a.value") == F.col("b.value")) & apart & once)
-    pairs = pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+    pairs = keep(pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")), "met")
     for side in ("a", "b"):
-        pairs = pairs.join(listed.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
-    pairs = stored(pairs.where(_estimate("a_sketch", "b_sketch") >= percent / 100 - ERRORS * (percent / 100 * (1 - percent / 100) / KEPT) ** 0.5).select("a", "b"), "pairs")
+        pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
+    likely = _estimate("a_sketch", "b_sketch") >= percent / 100 - ERRORS * (percent / 100 * (1 - percent / 100) / KEPT) ** 0.5
+    return store(listed.select("doc_id", "bundle", "n_shingles"), "members"), store(pairs.where(likely).select("a", "b"), "pairs")
 
-    sizes = listed.groupBy("bundle").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
+
+def _links(docs: DataFrame, members: DataFrame, pairs: DataFrame, n: int, percent: int, keep: Keep) -> DataFrame:
+    """Edges (a, b) that connect the same documents as all pairs with a
+    similarity of ``percent`` or more would."""
+    sizes = members.groupBy("bundle").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
     parts = F.greatest(F.ceil(F.col("n") / BLOCK_DOCS), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int")
-    members = listed.select("doc_id", "bundle").join(sizes.select("bundle", parts.alias("parts")), "bundle")
-    wanted = members.select("doc_id").union(pairs.select("a")).union(pairs.select("b")).distinct()
-    sets = _sets(docs, wanted, n)
+    members = members.select("doc_id", "bundle").join(sizes.select("bundle", parts.alias("parts")), "bundle")
+    wanted = members.select("doc_id").union(pairs.select("a")).union(pairs.select("b"))
+    sets = _sets(docs, wanted, n, keep)
 
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
@@ -225,14 +266,20 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     has none and is linked with nothing. Rows that share an id are linked
     alike; rows without an id keep a NULL component. Other columns are
     ignored."""
-    docs = docs.select("doc_id", "text")
-    sketches = stored(docs.select("doc_id", _sketches(n)("text").alias("s")).select("doc_id", "s.*"), "sketches")
-    equal = sketches.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first"))
-    firsts = sketches.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    components = connected_components(links(docs, firsts, n, percent))
+    docs, spark = docs.select("doc_id", "text"), docs.sparkSession
+    with scratch(spark, "candidates") as store:
+        with scratch(spark, "first-sketches") as keep:
+            with scratch(spark, "sketches") as brief:
+                sketches = brief(docs.select("doc_id", _sketches(n)("text").alias("s")).select("doc_id", "s.*"), "all")
+                sizes = stored(sketches.drop("sketch"), "set-sizes")
+                equal = sizes.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first"))
+                firsts = sketches.drop("whole").join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+                firsts = keep(firsts.dropDuplicates(["doc_id"]), "firsts")
+            members, pairs = _candidates(firsts, percent, keep, store)
+        components = connected_components(_links(docs, members, pairs, n, percent, store))
     equal = equal.join(components.withColumnRenamed("node", "first"), "first", "left")
     equal = equal.select("whole", "n_shingles", F.coalesce("component", "first").alias("component"))
-    found = sketches.drop("sketch").join(equal, ["whole", "n_shingles"], "left")
+    found = sizes.join(equal, ["whole", "n_shingles"], "left")
     component = F.coalesce("component", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 

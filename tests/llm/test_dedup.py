@@ -39,6 +39,26 @@ def test_similar_sets_whose_smallest_hashes_differ_most(spark, more):
     assert {r.component_id for r in near_dedup.near_duplicates(docs, 1).collect()} == {1}
 
 
+def test_near_duplicate_search_deletes_its_intermediate_rows(docs, texts, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "new_folder", lambda spark, name: f"{tmp_path}/{name}-{uuid.uuid4().hex}")
+    found = near_dedup.near_duplicates(docs)
+    files = [p.relative_to(tmp_path).parts[0] for p in tmp_path.rglob("*.parquet") if p.is_file()]
+    assert {f.rpartition("-")[0] for f in files} == {"set-sizes", "edges"}
+    assert {r.doc_id: r.component_id for r in found.collect()} == plain.components(texts, 5)
+
+
+def test_chance_matches_of_unlike_documents_are_not_compared(spark):
+    """Documents that share a few rare values with one another, but too few for
+    their sizes, and two that are alike but lie in different bundles."""
+    row = lambda i, bundle, n, values: (i, bundle, n, values)
+    few = [row(i, i, 300, [10 * min(i, j) + max(i, j) for j in range(8) if j != i]) for i in range(8)]
+    alike = [row(i, i, 300 + i, list(range(1000, 1030))) for i in (20, 21)]
+    listed = spark.createDataFrame(few + alike, "doc_id long, bundle long, n_shingles long, listed array<long>")
+    found = near_dedup._shared(listed, 80).collect()
+    assert {r.doc_id: sorted(r.listed) for r in found} == {i: list(range(1000, 1030)) for i in (20, 21)}
+    assert all(r.least > near_dedup.SHARED for r in found)
+
+
 def test_passages_of_earlier_documents_go(docs, texts):
     got = {r.doc_id: r for r in substring_dedup.remove_repeats(docs).collect()}
     left = plain.without_passages(texts, substring_dedup.WINDOW)
