@@ -15,6 +15,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,15 +122,25 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
     return docs.withColumn(ids, encoded(cut))
 
 
+def joined(rows: pa.Array, table: pa.Array) -> pa.Array:
+    """For each list of ids, the bytes of its tokens, which ``table`` holds by id."""
+    tokens = table.take(rows.flatten())
+    if tokens.null_count:
+        raise ValueError("ids without a token")
+    ends = np.concatenate(([0], np.cumsum(rows.value_lengths().fill_null(0).to_numpy())))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens), b"")
+
+
 def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", data: str = "decoded") -> DataFrame:
     """``tokens`` with the bytes that the ids stand for in column ``data``
     (which replaces one of that name); NULL ids give no bytes."""
-    pieces = tokens.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    by_id = {rank: token for token, rank in ranks.items()}
+    table = pa.array([by_id.get(i) for i in range(max(by_id, default=-1) + 1)], pa.binary())
+    shared = tokens.sparkSession.sparkContext.broadcast(table)
 
     @F.arrow_udf("binary")
     def decoded(rows: pa.Array) -> pa.Array:
-        of = pieces.value.__getitem__
-        return pa.array([b"".join(map(of, row.as_py() or ())) for row in rows], pa.binary())
+        return joined(rows, shared.value)
 
     return tokens.withColumn(data, decoded(ids))
 

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -19,6 +21,22 @@ def test_token_ids_are_those_of_the_reference_encoder(docs, texts):
     assert all(bytes(r.decoded).decode() == (texts[r.doc_id] or "") for r in got)
 
 
+def test_tokens_are_joined_without_a_python_object_for_each():
+    table = pa.array([b"a", b"bc", None], pa.binary())
+    rows = pa.array([[0, 1, 1], None, [], [1]], pa.list_(pa.int32()))
+    assert bpe.joined(rows, table).to_pylist() == [b"abcbc", b"", b"", b"bc"]
+    assert bpe.joined(rows.slice(3), table).to_pylist() == [b"bc"]
+    with pytest.raises(ValueError, match="without a token"):
+        bpe.joined(pa.array([[2]], pa.list_(pa.int32())), table)
+
+    many = pa.array([[0, 1] * 500] * 2000, pa.list_(pa.int32()))
+    start = time.process_time()
+    bpe.joined(many, table)
+    middle = time.process_time()
+    many.to_pylist()
+    assert middle - start < time.process_time() - middle
+
+
 @pytest.mark.parametrize("piece", ["a" * 300, "ab" * 400, "é漢" * 90, " " * 99, "thation" * 30])
 def test_long_pieces_merge_alike(piece):
     ranks = bpe.read_ranks(bpe.ranks_path())
