@@ -41,15 +41,18 @@ def _root(spark: SparkSession, source_dir: str, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}-{tag}-{app}"
 
 
-def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse fed by ``source_dir``, loaded through its last extract date."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), "wh")
+def warehouse(spark: SparkSession, source_dir: str, facts: bool = True) -> Warehouse:
+    """The warehouse fed by ``source_dir``, loaded through its last extract date.
+    Jobs that only need its dimensions ask for it without ``facts``; these are
+    added when another job asks for them."""
+    source = spark.sparkContext.applicationId, os.path.abspath(source_dir)
     with _BUILD_LOCK:
-        wh = _BUILT.get(key)
+        whole, dimensions = (_BUILT.get((*source, part)) for part in ("wh", "dims"))
+        wh = whole if facts else whole or dimensions
         if wh is None:
-            wh = Warehouse(spark, Tables(spark, source_dir), _root(spark, source_dir, "warehouse"))
-            wh.backfill()
-            _BUILT[key] = wh
+            wh = dimensions or Warehouse(spark, Tables(spark, source_dir), _root(spark, source_dir, "warehouse"))
+            wh.backfill(layouts=("columns",) if facts else ())
+            _BUILT[*source, "wh" if facts else "dims"] = wh
     return wh
 
 
@@ -68,7 +71,7 @@ def loaded_dimension(spark: SparkSession, source_dir: str, name: str, d: _dt.dat
     loaded, from its own extracts."""
     app, source = spark.sparkContext.applicationId, os.path.abspath(source_dir)
     with _BUILD_LOCK:
-        wh = _BUILT.get((app, source, "wh")) or _BUILT.get((app, source, name))
+        wh = next((_BUILT[app, source, part] for part in ("wh", "dims", name) if (app, source, part) in _BUILT), None)
         if wh is None:
             job, tables = dims.FAMILY_A[name], Tables(spark, source_dir)
             wh = Warehouse(spark, tables, f"{_root(spark, source_dir, 'alone')}/{uuid.uuid4().hex[:8]}", {name: job})
@@ -134,7 +137,7 @@ def dim_as_of(spark: SparkSession, source_dir: str, at: _dt.date | None = None)
 def dim_change_set(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staging table of the last date's product load: its change set against
     the dimension as committed by the previous date's load."""
-    wh = warehouse(spark, source_dir)
+    wh = warehouse(spark, source_dir, facts=False)
     days = _dates(spark, source_dir)
     d, prev = days[-1], days[-2]
     job = wh.jobs["pd_dim"]
@@ -145,7 +148,7 @@ def dim_change_set(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hash_change_set(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer change set of the last date found by fingerprint comparison."""
-    wh = warehouse(spark, source_dir)
+    wh = warehouse(spark, source_dir, facts=False)
     days = _dates(spark, source_dir)
     d, prev = days[-1], days[-2]
     job = wh.jobs["cst_dim"]
@@ -157,7 +160,7 @@ def hash_change_set(spark: SparkSession, source_dir: str) -> DataFrame:
 def expire_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Closing half only of the last date's unit load, applied to the
     dimension as committed by the previous date's load."""
-    wh = warehouse(spark, source_dir)
+    wh = warehouse(spark, source_dir, facts=False)
     days = _dates(spark, source_dir)
     d, prev = days[-1], days[-2]
     job = wh.jobs["ou_dim"]
@@ -193,7 +196,7 @@ def rerun_balance_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Into an empty fact table, load the day before the last extract date,
     then the last date, then the first of them again (a restart whose outcome
     was unknown). Each date is replaced as a unit, so nothing is duplicated."""
-    wh = warehouse(spark, source_dir)
+    wh = warehouse(spark, source_dir, facts=False)
     days = _dates(spark, source_dir)
     table = wh.new_fact_table("rerun")
     for d in (days[-2], days[-1], days[-2]):
@@ -225,7 +228,7 @@ def rerun_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
     root = f"{_root(spark, source_dir, 'rerun-dim')}/{uuid.uuid4().hex[:8]}"
     # The warehouse's own history holds the dimension as committed by each
     # date's load; the rerun starts from the one of the day before the last.
-    wh = warehouse(spark, source_dir).fork("cst_dim", days[-2], root)
+    wh = warehouse(spark, source_dir, facts=False).fork("cst_dim", days[-2], root)
     wh.load_dimension("cst_dim", days[-2])
     return wh.dimension("cst_dim")
 
@@ -249,7 +252,7 @@ def warehouse_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def replay_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Version counts of every dimension rebuilt over all extract dates."""
-    wh = warehouse(spark, source_dir)
+    wh = warehouse(spark, source_dir, facts=False)
     last = last_date(spark, source_dir)
     out = None
     for name in dims.FAMILY_A:
@@ -266,7 +269,7 @@ def replay_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def surrogate_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Surrogate keys held by more than one version in any dimension."""
-    wh = warehouse(spark, source_dir)
+    wh = warehouse(spark, source_dir, facts=False)
     return audits.surrogate_key_check({n: (wh.dimension(n), wh.spec(n).surrogate) for n in dims.FAMILY_A})
 
 
@@ -370,7 +373,7 @@ def dim_load_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows staged, versions closed, and open versions kept and written by the
     load of each dimension and date, as counted by the loads themselves."""
     ddl = "dim_nm string, load_dt date, rows_staged bigint, versions_closed bigint, open_versions bigint, open_rewritten bigint"
-    return spark.createDataFrame(warehouse(spark, source_dir).load_costs(), ddl)
+    return spark.createDataFrame(warehouse(spark, source_dir, facts=False).load_costs(), ddl)
 
 
 def expire_old_copies(spark: SparkSession, source_dir: str) -> DataFrame:

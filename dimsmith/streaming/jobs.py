@@ -50,7 +50,7 @@ def stream_state_counts(spark: SparkSession, source_dir: str, max_files_per_trig
 
 def stream_balance_fact(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Balance fact appended as summary lines arrive, keyed as of each line's date."""
-    wh = warehouse(spark, source_dir)
+    wh = warehouse(spark, source_dir, facts=False)
     root = _fresh(spark, source_dir, "stream-fact")
     lines = Tables(spark, source_dir).stream("ar_tvr_smy", max_files_per_trigger)
     out = f"{root}/ar_analyis_fct"

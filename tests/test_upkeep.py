@@ -14,10 +14,11 @@ from dimsmith.operators.components import connected_groups
 from dimsmith.plans import dimensions as dims
 from dimsmith.plans import jobs
 from dimsmith.plans.monthly import MonthlyBalances
+from dimsmith.plans.reference_sql import statement
 from dimsmith.plans.warehouse import Warehouse
 from dimsmith.sources.tables import Tables
 from tests.conftest import data_dir
-from tests.oracle import rows_of
+from tests.oracle import assert_same, rows_of
 
 CUSTOMERS = {"cst_dim": dims.FAMILY_A["cst_dim"]}
 
@@ -118,6 +119,19 @@ def test_a_failed_reload_keeps_its_date_and_the_others_go_on(spark, tables):
     assert got["replaced"].bal_lcy == got["replaced"].fct_rows > 0
 
 
+def test_facts_are_only_loaded_for_jobs_that_read_them(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "_BUILT", {})
+    monkeypatch.setattr(jobs, "_root", lambda *_: scratch)
+    source = data_dir("sf0.001")
+    assert jobs.rerun_balance_fact(spark, source).count() > 0
+    wh = jobs.warehouse(spark, source, facts=False)
+    assert wh.fact().count() == 0 < wh.dimension("cst_dim").count()
+    versions = wh.published()["cst_dim"]
+    assert jobs.warehouse(spark, source) is wh is jobs.warehouse(spark, source, facts=False)
+    assert wh.published()["cst_dim"] == versions
+    assert_same(wh.fact(), source, statement("backfill_warehouse"))
+
+
 def test_months_are_the_same_in_any_order(spark, small_dir, scratch):
     t = Tables(spark, small_dir)
     days, want = t.snap_dates(), rows_of(jobs.monthly_balance_fact(spark, small_dir))
